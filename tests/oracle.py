@@ -8,6 +8,7 @@ import math
 import os
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 
@@ -21,8 +22,10 @@ def duckdb_frame(sql: str, folder: str) -> pd.DataFrame:
 
 
 def _norm(v):
-    if v is None or v is pd.NaT:
+    if v is None or v is pd.NaT or v is pd.NA:
         return None
+    if isinstance(v, np.generic):
+        v = v.item()
     if isinstance(v, float):
         if math.isnan(v):
             return None
@@ -63,6 +66,10 @@ def spark_frame(df) -> pd.DataFrame:
 def assert_same(spark_df, sql: str, folder: str) -> None:
     expected = duckdb_frame(sql, folder)
     actual = spark_frame(spark_df)
+    for f in spark_df.schema.fields:
+        if f.dataType.typeName() == "date" and f.name in expected.columns:
+            expected[f.name] = expected[f.name].map(
+                lambda v: None if v is None or v is pd.NaT else pd.Timestamp(v).strftime("%Y-%m-%d"))
     assert list(actual.columns) == list(expected.columns), (list(actual.columns), list(expected.columns))
     a, e = rows(actual), rows(expected)
     assert len(a) == len(e), f"{len(a)} rows from Spark, {len(e)} from SQL"
