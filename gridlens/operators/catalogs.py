@@ -142,13 +142,13 @@ def endpoint_sites(docs: DataFrame) -> DataFrame:
     rows = s.select(
         "datetime", "site",
         F.explode(_endpoint_list(v.ddmendpoints)).alias("rse"),
-        F.struct(
-            F.col("site"), v.cloud.alias("cloud"), v.grid_flavour.alias("grid_flavour"),
-            v.state.alias("state"),
-            F.concat_ws(",", v.latitude, v.longitude).alias("position"),
-            v.corepower.alias("corepower"),
-            F.when(F.coalesce(v.rc_tier_level, F.lit(0)) != 0, v.rc_tier_level)
-            .otherwise(v.tier_level).alias("tier"),
+        F.named_struct(
+            F.lit("site"), F.col("site"), F.lit("cloud"), v.cloud,
+            F.lit("grid_flavour"), v.grid_flavour, F.lit("state"), v.state,
+            F.lit("position"), F.concat_ws(",", v.latitude, v.longitude),
+            F.lit("corepower"), v.corepower,
+            F.lit("tier"), F.when(F.coalesce(v.rc_tier_level, F.lit(0)) != 0, v.rc_tier_level)
+            .otherwise(v.tier_level),
         ).alias("attrs"),
     ).filter(F.col("rse").isNotNull())
     first = rows.groupBy("datetime", "rse").agg(F.min_by("attrs", "site").alias("a"))

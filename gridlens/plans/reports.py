@@ -114,3 +114,49 @@ def running_slots_by_activity(spark: SparkSession, folder: str) -> DataFrame:
     s = Tables(spark, folder).slot_samples
     start, end = _bounds(s, "timestamp")
     return queues.running_slots_by_activity(s, start, end)
+
+
+def _written(df: DataFrame, period_col: str, columns: list[str], keys: list[str] | None = None) -> DataFrame:
+    """Write a periodic table through the period sink and read it back."""
+    from gridlens.sources.sinks import replace_period, scratch_path
+    path = scratch_path(df.sparkSession, "table")
+    replace_period(df, path, period_col, keys)
+    back = df.sparkSession.read.parquet(path)
+    return back.select(*[F.col(c).cast(df.schema[c].dataType).alias(c) for c in columns])
+
+
+def daily_queue_catalog_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily queue catalogue per queue and data endpoint, every day with a document."""
+    cat = catalogs.queue_catalog(Tables(spark, folder).feed_documents)
+    return _written(cat, "datetime", cat.columns)
+
+
+def daily_storage_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily storage measures per endpoint, every day with a document."""
+    st = catalogs.storage_snapshot(Tables(spark, folder).feed_documents)
+    return _written(st, "datetime", st.columns)
+
+
+def queue_architectures(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily first architecture per queue."""
+    return catalogs.queue_architectures(Tables(spark, folder).feed_documents)
+
+
+def site_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily site positions, tiers and capacities."""
+    return catalogs.site_catalog(Tables(spark, folder).feed_documents)
+
+
+def endpoint_sites(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily storage endpoint to first listing site."""
+    return catalogs.endpoint_sites(Tables(spark, folder).feed_documents)
+
+
+def site_distances(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily directed site closeness."""
+    return catalogs.site_distances(Tables(spark, folder).feed_documents)
+
+
+def conference_papers(spark: SparkSession, folder: str) -> DataFrame:
+    """Papers per conference with conference details."""
+    return catalogs.conference_papers(Tables(spark, folder).feed_documents)
