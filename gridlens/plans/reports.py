@@ -13,8 +13,10 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridlens.operators import catalogs, queues
+from gridlens.operators import catalogs, forecast, popularity, queues, ranking, replicas, tasks
 from gridlens.operators.catalogs import enrich_queues
+from gridlens.operators.jobs import JOB_COLUMNS, consolidate_jobs, job_input_volume
+from gridlens.sources import landing, sinks
 from gridlens.sources.tables import Tables
 
 
@@ -160,3 +162,217 @@ def site_distances(spark: SparkSession, folder: str) -> DataFrame:
 def conference_papers(spark: SparkSession, folder: str) -> DataFrame:
     """Papers per conference with conference details."""
     return catalogs.conference_papers(Tables(spark, folder).feed_documents)
+
+
+def _last_day(df: DataFrame, col: str):
+    """The UTC date of the newest value of a time or date column."""
+    return df.agg(F.to_date(F.max(col)).alias("d")).first()["d"]
+
+
+def _first_day(df: DataFrame, col: str):
+    return df.agg(F.to_date(F.min(col)).alias("d")).first()["d"]
+
+
+def consolidated_jobs(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per job, the most advanced store winning, written as a table keyed by job."""
+    jobs = consolidate_jobs(Tables(spark, folder).jobs).select(*JOB_COLUMNS)
+    path = sinks.scratch_path(spark, "jobs")
+    jobs.repartition("pandaid").sortWithinPartitions("pandaid").write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path).select(*JOB_COLUMNS)
+
+
+def ingest_job_log(spark: SparkSession, folder: str) -> DataFrame:
+    """Land the job log validated, normalized, without exact repeats, by day."""
+    raw = Tables(spark, folder).job_status_log
+    valid, _ = landing.ingest_job_log(raw, sinks.scratch_path(spark, "job_log"),
+                                      sinks.scratch_path(spark, "job_log_quarantine"))
+    return valid.select("pandaid", "modificationtime", "jobstatus", "computingsite", "prodsourcelabel",
+                        F.col("day").cast("date").alias("day"))
+
+
+def conform_and_append(spark: SparkSession, folder: str) -> DataFrame:
+    """Job CPU figures conformed to declared types and appended to a warehouse table."""
+    jobs = Tables(spark, folder).jobs.select("pandaid", "computingsite", "inputfilebytes",
+                                             "cpuconsumptiontime", "modificationtime")
+    path = sinks.scratch_path(spark, "warehouse")
+    sinks.append_table(sinks.conform(jobs, {"cpuconsumptiontime": "double"}), path)
+    return spark.read.parquet(path)
+
+
+def job_input_volumes(spark: SparkSession, folder: str) -> DataFrame:
+    """Per job: input files and bytes, primary and secondary."""
+    t = Tables(spark, folder)
+    return job_input_volume(consolidate_jobs(t.jobs), t.files)
+
+
+def dataset_name_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    """Parsed fields of every distinct dataset name."""
+    return popularity.dataset_name_catalog(Tables(spark, folder).task_datasets)
+
+
+def task_primary_inputs(spark: SparkSession, folder: str) -> DataFrame:
+    """Human analysis tasks of the whole history with their clean physics primary inputs."""
+    t = Tables(spark, folder)
+    df = tasks.task_inputs(t.tasks, t.task_datasets, "anal", "creationdate", names=("PHYS", "CLEAN"), human=True)
+    return df.select("jeditaskid", "datasetid", "datasetname", "username", "gshare", "status",
+                     "creationdate", "modificationtime")
+
+
+def _usage(t: Tables) -> DataFrame:
+    first, last = _first_day(t.tasks, "creationdate"), _last_day(t.tasks, "creationdate")
+    return popularity.daily_dataset_usage(t.tasks, t.task_datasets, first + timedelta(days=1),
+                                          last + timedelta(days=2))
+
+
+def daily_dataset_usage(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily analysis-task usage of derived datasets, every day, written by day."""
+    u = _usage(Tables(spark, folder))
+    return _written(u, "datetime", u.columns)
+
+
+def group_popularity(spark: SparkSession, folder: str) -> DataFrame:
+    """Weekly group popularity up to the day after the newest task."""
+    t = Tables(spark, folder)
+    day = _last_day(t.tasks, "creationdate") + timedelta(days=1)
+    return popularity.group_popularity(t.tasks, t.task_datasets, day, 7)
+
+
+def popularity_lifetime(spark: SparkSession, folder: str) -> DataFrame:
+    """Lifetime popularity per dataset over the whole usage history."""
+    df = popularity.popularity_lifetime(_usage(Tables(spark, folder)))
+    return df.select("datasetname", *popularity.LIFETIME_FIELDS, "n_tasks", "start_usage", "end_usage",
+                     "usage_period")
+
+
+def weekly_popularity_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge the newest usage week into the lifetime table stored from the weeks before."""
+    u = _usage(Tables(spark, folder))
+    last = _last_day(u, "datetime")
+    if last is None:
+        return popularity.lifetime_table(popularity.popularity_lifetime(u))
+    week = last - timedelta(days=last.weekday())
+    stored_path = sinks.scratch_path(spark, "lifetime")
+    stored = popularity.lifetime_table(popularity.popularity_lifetime(u.filter(F.col("datetime") < F.lit(week))))
+    stored.write.mode("overwrite").parquet(stored_path)
+    merged = popularity.popularity_increment(spark.read.parquet(stored_path), u, week)
+    out_path = sinks.scratch_path(spark, "lifetime")
+    merged.write.mode("overwrite").parquet(out_path)
+    return spark.read.parquet(out_path).select(*popularity.UPSERT_COLUMNS)
+
+
+def _grid(t: Tables) -> DataFrame:
+    return popularity.weekly_usage_grid(_usage(t), format_short="DAOD")
+
+
+def weekly_usage_grid(spark: SparkSession, folder: str) -> DataFrame:
+    """Derived-format datasets x weeks with their weekly task counts."""
+    return _grid(Tables(spark, folder))
+
+
+def _sequences(t: Tables):
+    g = _grid(t)
+    last = _last_day(g, "week")
+    at = (last or datetime(1970, 1, 5).date()) + timedelta(days=7)
+    return g, popularity.usage_sequences(g, at), at
+
+
+def usage_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Weekly usage sequences of derived-format datasets."""
+    return _sequences(Tables(spark, folder))[1]
+
+
+def usage_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Next-week usage forecast per dataset, upserted into the weekly usage table."""
+    grid, seqs, at = _sequences(Tables(spark, folder))
+    fc = forecast.forecast_usage(seqs, at, trees=300)
+    path = sinks.scratch_path(spark, "forecast")
+    fc.write.mode("overwrite").parquet(path)
+    fc = spark.read.parquet(path)
+    table = sinks.scratch_path(spark, "usage_grid")
+    forecast.upsert_forecast_week(grid, fc).write.mode("overwrite").parquet(table)
+    return fc
+
+
+def datasets_at_queues(spark: SparkSession, folder: str) -> DataFrame:
+    """Dataset use per queue for the day before the end of the job records."""
+    jobs = Tables(spark, folder).jobs
+    return popularity.datasets_at_queues(jobs, _last_day(jobs, "modificationtime") + timedelta(days=1))
+
+
+def _task_users(t: Tables) -> DataFrame:
+    jobs = t.jobs
+    first, last = _first_day(jobs, "modificationtime"), _last_day(jobs, "modificationtime")
+    return popularity.dataset_task_users(jobs, first, last + timedelta(days=1))
+
+
+def dataset_task_users(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily dataset, task, queue and user rows of every day."""
+    return _task_users(Tables(spark, folder))
+
+
+def dataset_replicas(spark: SparkSession, folder: str) -> DataFrame:
+    """Replicas of the datasets used on the newest day of the job records."""
+    t = Tables(spark, folder)
+    day = _last_day(t.jobs, "modificationtime")
+    used = _task_users(t).filter(F.col("datetime") == F.lit(day))
+    return replicas.dataset_replicas(used, t.replicas, t.rules, t.dataset_metadata, day)
+
+
+def replica_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Replica summary per dataset with the endpoint sites of the newest site document."""
+    t = Tables(spark, folder)
+    ep = catalogs.endpoint_sites(t.feed_documents)
+    day = _last_day(ep, "datetime")
+    return replicas.replica_summary(t.replicas, t.dataset_metadata, ep.filter(F.col("datetime") == F.lit(day)))
+
+
+def _snapshots(spark: SparkSession, folder: str) -> DataFrame:
+    log = Tables(spark, folder).job_status_log
+    start, end = _day_bounds(log, "modificationtime")
+    return queues.queue_daily_snapshot(log, start, end)
+
+
+def baseline_deltas(spark: SparkSession, folder: str) -> DataFrame:
+    """Utilization of the newest daily queue snapshot against the week before it."""
+    snaps = _snapshots(spark, folder).select("computingsite", "datetime", "utilization")
+    path = sinks.scratch_path(spark, "snapshots")
+    snaps.write.mode("overwrite").parquet(path)
+    snaps = spark.read.parquet(path)
+    at = _last_day(snaps, "datetime")
+    current = snaps.filter(F.col("datetime") == F.lit(at))
+    return ranking.baseline_deltas(current, snaps, "computingsite", ["utilization"], "datetime", at, 7)
+
+
+def composite_score(spark: SparkSession, folder: str) -> DataFrame:
+    """Composite score of queues on the newest daily snapshot: efficiency up, load down."""
+    snaps = _snapshots(spark, folder)
+    path = sinks.scratch_path(spark, "snapshots")
+    snaps.write.mode("overwrite").parquet(path)
+    snaps = spark.read.parquet(path)
+    day = snaps.filter(F.col("datetime") == F.lit(_last_day(snaps, "datetime")))
+    scored = ranking.composite_score(day, [("efficiency", 1), ("utilization", -1), ("fullness", -1)])
+    return scored.select("computingsite", "datetime", "score")
+
+
+def renumber_attempts(spark: SparkSession, folder: str) -> DataFrame:
+    """Attempt numbers rebuilt from the whole task log."""
+    return tasks.renumber_attempts(Tables(spark, folder).task_status_log)
+
+
+def task_state_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Per task and logged attempt: time in each state."""
+    return tasks.task_state_profile(Tables(spark, folder).task_status_log)
+
+
+def task_tail_fraction(spark: SparkSession, folder: str) -> DataFrame:
+    """Tail fraction of long analysis tasks over the whole task history."""
+    t = Tables(spark, folder)
+    start, end = _bounds(t.tasks, "modificationtime")
+    return tasks.task_tail_fraction(t.tasks, t.jobs, start, end)
+
+
+def task_io_lineage(spark: SparkSession, folder: str) -> DataFrame:
+    """Finished user tasks of the last 90 days with their input and output names."""
+    t = Tables(spark, folder)
+    _, at = _bounds(t.tasks, "modificationtime")
+    return tasks.task_io_lineage(t.tasks, t.task_datasets, at, "%")
