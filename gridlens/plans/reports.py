@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from gridlens.operators import catalogs, forecast, popularity, queues, ranking, replicas, tasks
 from gridlens.operators.catalogs import enrich_queues
-from gridlens.operators.jobs import JOB_COLUMNS, consolidate_jobs, job_input_volume
+from gridlens.operators import jobs as jobops
 from gridlens.sources import landing, sinks
 from gridlens.sources.tables import Tables
 
@@ -173,12 +173,12 @@ def _first_day(df: DataFrame, col: str):
     return df.agg(F.to_date(F.min(col)).alias("d")).first()["d"]
 
 
-def consolidated_jobs(spark: SparkSession, folder: str) -> DataFrame:
+def consolidate_jobs(spark: SparkSession, folder: str) -> DataFrame:
     """One row per job, the most advanced store winning, written as a table keyed by job."""
-    jobs = consolidate_jobs(Tables(spark, folder).jobs).select(*JOB_COLUMNS)
+    jobs = jobops.consolidate_jobs(Tables(spark, folder).jobs).select(*jobops.JOB_COLUMNS)
     path = sinks.scratch_path(spark, "jobs")
     jobs.repartition("pandaid").sortWithinPartitions("pandaid").write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path).select(*JOB_COLUMNS)
+    return spark.read.parquet(path).select(*jobops.JOB_COLUMNS)
 
 
 def ingest_job_log(spark: SparkSession, folder: str) -> DataFrame:
@@ -199,10 +199,10 @@ def conform_and_append(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def job_input_volumes(spark: SparkSession, folder: str) -> DataFrame:
+def job_input_volume(spark: SparkSession, folder: str) -> DataFrame:
     """Per job: input files and bytes, primary and secondary."""
     t = Tables(spark, folder)
-    return job_input_volume(consolidate_jobs(t.jobs), t.files)
+    return jobops.job_input_volume(jobops.consolidate_jobs(t.jobs), t.files)
 
 
 def dataset_name_catalog(spark: SparkSession, folder: str) -> DataFrame:
