@@ -404,3 +404,48 @@ def queue_scorecard(jobs: DataFrame, log: DataFrame, at: datetime, hours: int =
     out = scored.join(wait, "computingsite").join(times, "computingsite")
     return out.select(F.lit(at).cast("timestamp").alias("datetime"), *out.columns,
                       queue_type(F.col("computingsite")).alias("queue_type"))
+
+
+def queue_status_by_cpu_periods(log: DataFrame, jobs: DataFrame, start: datetime, end: datetime,
+                                grain: str = "hour") -> DataFrame:
+    """Per period of [start, end), queue and CPU type: distinct archived jobs by state
+    group (queued = four states, running, transferring, each end state), completed and
+    the three ratios. The job (recent or long archive, recent winning) gives queue and
+    CPU type and must have been archived before the period ends."""
+    from gridlens.operators.queues import _counted, _state_group_counts, _with_completed_and_ratios
+    t = F.col("modificationtime")
+    j = (consolidate_jobs(jobs, stores=("recent", "archive"))
+         .select("pandaid", "computingsite", "cpuconsumptionunit", F.col("modificationtime").alias("archived")))
+    step = F.expr(f"INTERVAL 1 {grain.upper()}")
+    rows = (log.filter((t >= F.lit(start)) & (t < F.lit(end)))
+            .select("pandaid", "jobstatus", F.date_trunc(grain, t).alias("period"))
+            .join(j, "pandaid").filter(F.col("archived") < F.col("period") + step))
+    groups = _counted({"transferring": ("transferring",)})
+    keys = ["period", "computingsite", "cpuconsumptionunit"]
+    counts = _state_group_counts(rows, keys, groups)
+    return _with_completed_and_ratios(counts, keys, list(groups))
+
+
+def queue_utilization_enhanced(utilization: DataFrame, timings: DataFrame, grain: str = "day") -> DataFrame:
+    """Roll per-CPU queue utilization up to a day or hour and join the job timings of
+    the queue that ended in the period.
+
+    ``utilization`` carries ``period`` and the catalogue's site, cloud, tier and
+    resource type; counts are summed and ratios averaged per period, queue, CPU type
+    and those attributes. ``timings`` (job timings) give, per period of their end and
+    queue: mean waiting, execution, total and transferring time, input and output byte
+    totals, distinct tasks and jobs. Periods are half open; the join is inner.
+    """
+    counts = ["queued", "running", "transferring", "finished", "failed", "closed", "cancelled", "completed"]
+    u = utilization.withColumn("period", F.date_trunc(grain, "period"))
+    keys = ["period", "computingsite", "cpuconsumptionunit", "site", "cloud", "tier_level", "cric_resource_type"]
+    rolled = u.groupBy(*keys).agg(
+        *[F.sum(c).cast("long").alias(c) for c in counts],
+        *[round_half_up(F.avg(c), 4).alias(c) for c in ("utilization", "fullness", "efficiency")])
+    tm = timings.withColumn("period", F.date_trunc(grain, "endtime")).groupBy("period", "computingsite").agg(
+        *[round_half_up(F.avg(c), 2).alias(f"avg_{c}") for c in
+          ("waiting_time", "execution_time", "total_time", "transferring_time")],
+        F.sum("inputfilebytes").cast("long").alias("input_bytes"),
+        F.sum("outputfilebytes").cast("long").alias("output_bytes"),
+        F.count_distinct("jeditaskid").alias("tasks"), F.count_distinct("pandaid").alias("jobs"))
+    return rolled.join(tm, ["period", "computingsite"])
