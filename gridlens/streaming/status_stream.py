@@ -34,8 +34,9 @@ def status_counts_stream(log: DataFrame, watermark: str = "3 days", grain: str =
     g = F.lit(None).cast("string")
     for name, states in reversed(list(GROUPS.items())):
         g = F.when(F.col("jobstatus").isin(*states), F.lit(name)).otherwise(g)
-    rows = (log.filter(F.col("prodsourcelabel") == "user").withColumn("g", g).filter(F.col("g").isNotNull())
-            .withWatermark("modificationtime", watermark))
+    # the watermark follows the greatest time of any row read, counted or not
+    rows = (log.withWatermark("modificationtime", watermark)
+            .filter(F.col("prodsourcelabel") == "user").withColumn("g", g).filter(F.col("g").isNotNull()))
     per_job = rows.groupBy(F.window("modificationtime", grain).alias("w"), "computingsite", "pandaid", "g").count()
     counts = per_job.groupBy(F.window(F.window_time("w"), grain).alias("w2"), "computingsite").agg(
         *[F.count(F.when(F.col("g") == n, 1)).alias(n) for n in GROUPS])
