@@ -257,7 +257,8 @@ def enrich_queues(facts: DataFrame, catalog: DataFrame, time_col: str, until,
     ``resource_type`` becomes ``cric_resource_type``. With ``architectures``
     (:func:`queue_architectures`) the architecture columns are added the same way.
     ``until`` is the last day the facts can have. Facts of queues absent from the
-    catalogue keep NULL attributes (``how='inner'`` drops them instead). The
+    catalogue keep NULL attributes (``how='inner'`` drops them instead). A catalogue
+    attribute whose name the facts already use is added as ``queue_<name>``. The
     dimension is small (queues x days); adaptive execution broadcasts it when its
     measured size allows and shuffles otherwise.
     """
@@ -267,6 +268,8 @@ def enrich_queues(facts: DataFrame, catalog: DataFrame, time_col: str, until,
     if architectures is not None:
         dims = dims.join(daily_asof(architectures, "queue", until), ["queue", "day"], "left")
     dims = dims.withColumnRenamed("queue", "_q").withColumnRenamed("day", "_dday")
+    # an attribute the facts already carry keeps both, the queue's prefixed
+    dims = dims.withColumnsRenamed({c: f"queue_{c}" for c in dims.columns if c in facts.columns})
     facts = facts.withColumn("_day", F.to_date(time_col))
     out = facts.join(dims, (F.col(queue_col) == F.col("_q")) & (F.col("_day") == F.col("_dday")), how)
     return out.drop("_q", "_day", "_dday")

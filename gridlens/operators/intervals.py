@@ -57,6 +57,20 @@ def status_intervals(log: DataFrame, states: Iterable[str] | None = None,
     )
 
 
+def lookback_rows(log: DataFrame, start: datetime, end: datetime, lookback: timedelta) -> DataFrame:
+    """The log rows that can be visible in the hours of [start, end).
+
+    Clipping sees, for an hour ``[s, e)``, only changes in ``[s - lookback, e)``, and a
+    next change at or after the range end looks like none. So the interval window over
+    just these rows gives the same clipped rows as over the whole log, while the time
+    predicate reaches the Parquet scan (row-group and day-partition pruning) instead of
+    sitting above a window that would read the whole history.
+    """
+    s0, e0 = hour_range(start, end)
+    t = F.col("modificationtime")
+    return log.filter((t >= F.lit(s0 - lookback)) & (t < F.lit(e0)))
+
+
 def hour_range(start: datetime, end: datetime) -> tuple[datetime, datetime]:
     """Whole hours covering [start, end)."""
     s = start.replace(minute=0, second=0, microsecond=0)

@@ -24,7 +24,7 @@ JOB_COLUMNS = (
 
 
 def consolidate_jobs(jobs: DataFrame, stores: Iterable[str] | None = None,
-                     ids: DataFrame | None = None) -> DataFrame:
+                     ids: DataFrame | None = None, columns: Iterable[str] | None = None) -> DataFrame:
     """One row per ``pandaid``: the copy in the most advanced store wins.
 
     Store precedence is recent, archive, active, waiting, defined. Every column is the
@@ -33,9 +33,14 @@ def consolidate_jobs(jobs: DataFrame, stores: Iterable[str] | None = None,
 
     ``stores`` restricts the copies considered (reports that read only some stores
     filter first); ``ids`` (a DataFrame with ``pandaid``) restricts the jobs by a
-    semi join. The aggregate is partial before its shuffle on ``pandaid``; a job has
+    semi join. ``columns`` names the columns a caller needs: the winning copy is packed
+    into one struct, which the optimizer cannot prune, so naming them keeps the scan to
+    those columns. The aggregate is partial before its shuffle on ``pandaid``; a job has
     at most five copies, so no group is ever large.
     """
+    if columns is not None:
+        keep = ["pandaid", "store", *columns, "inputfilebytes", "outputfilebytes"]
+        jobs = jobs.select(*dict.fromkeys(keep))
     if stores is not None:
         jobs = jobs.filter(F.col("store").isin(*list(stores)))
     if ids is not None:

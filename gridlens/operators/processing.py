@@ -107,7 +107,8 @@ def dataset_queue_daily(tasks: DataFrame, task_datasets: DataFrame, jobs: DataFr
                      states=("finished", "done", "failed"), names=("DAOD", "CLEAN"))
     ti = ti.filter(F.col("endtime").isNotNull()).select(
         "jeditaskid", "datasetname", F.to_date("modificationtime").alias("day"))
-    j = consolidate_jobs(jobs).select("pandaid", "jeditaskid", F.col("proddblock").alias("datasetname"))
+    j = consolidate_jobs(jobs, columns=("jeditaskid", "proddblock")).select(
+        "pandaid", "jeditaskid", F.col("proddblock").alias("datasetname"))
     tj = ti.join(j, ["jeditaskid", "datasetname"])
     rr = _running_rows(log, tj, DAILY_STATES)
     df = tj.join(rr, "pandaid")

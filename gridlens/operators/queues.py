@@ -17,7 +17,7 @@ from gridlens.functions.exprs import mean_half_up, ratio, round_half_up, seconds
 from gridlens.functions.states import (EXECUTING, FINALIZING, JOB_END, NOT_COMPLETED, WAIT4,
                                        WAIT4S, lifecycle_rank)
 from gridlens.operators.intervals import (clip_intervals, collapse_phases, dedupe_log,
-                                          status_intervals)
+                                          lookback_rows, status_intervals)
 from gridlens.operators.jobs import consolidate_jobs
 
 PHASES = ("waiting", "running", "finalizing")
@@ -51,10 +51,11 @@ def queue_workload(log: DataFrame, jobs: DataFrame, start: datetime, end: dateti
     Memory: the median holds each group's distinct durations, and a clipped duration
     is a whole number of seconds within one hour, so at most 3,601 values per group.
     """
-    iv = status_intervals(log)
+    iv = status_intervals(lookback_rows(log, start, end, lookback))
     clipped = clip_intervals(iv, start, end, lookback)
     phases = collapse_phases(clipped)
-    j = consolidate_jobs(jobs).select("pandaid", "resource_type", "actualcorecount", "inputfilebytes")
+    j = consolidate_jobs(jobs, columns=("resource_type", "actualcorecount")).select(
+        "pandaid", "resource_type", "actualcorecount", "inputfilebytes")
     df = phases.join(j, "pandaid", "left").withColumn(
         "bytes", F.coalesce("inputfilebytes", F.lit(0)))
     p = F.col("phase")
@@ -165,7 +166,8 @@ def queue_status_by_cpu(log: DataFrame, jobs: DataFrame, at: datetime, hours: in
     """
     top = at.replace(minute=0, second=0, microsecond=0)
     lo = top - timedelta(hours=hours)
-    j = (consolidate_jobs(jobs, stores=("recent", "archive"))
+    j = (consolidate_jobs(jobs, stores=("recent", "archive"),
+                          columns=("computingsite", "cpuconsumptionunit", "modificationtime"))
          .filter(F.col("modificationtime") < F.lit(top))
          .select("pandaid", "computingsite", "cpuconsumptionunit"))
     rows = (log.filter((F.col("modificationtime") >= F.lit(lo)) & (F.col("modificationtime") < F.lit(top)))
@@ -262,7 +264,8 @@ def queue_occupancy(jobs: DataFrame, at: datetime) -> DataFrame:
     to [1, 2], half up to 2 decimals, 0 when nothing is activated. Highest first.
     """
     t = F.col("modificationtime")
-    j = consolidate_jobs(jobs, stores=("active", "defined")).filter(
+    j = consolidate_jobs(jobs, stores=("active", "defined"),
+                         columns=("jobstatus", "computingsite", "modificationtime")).filter(
         (t >= F.lit(at - timedelta(hours=24))) & (t < F.lit(at)))
     s = F.col("jobstatus")
     c = j.groupBy("computingsite").agg(
@@ -292,7 +295,8 @@ def queue_shares(jobs: DataFrame, at: datetime) -> DataFrame:
     6 decimals, 0 when the total is 0. Highest total share first.
     """
     t = F.col("modificationtime")
-    j = consolidate_jobs(jobs, stores=("defined", "active", "recent", "archive")).filter(
+    j = consolidate_jobs(jobs, stores=("defined", "active", "recent", "archive"),
+                         columns=("prodsourcelabel", "jobstatus", "computingsite", "modificationtime")).filter(
         (F.col("prodsourcelabel") == "user") & (t >= F.lit(at - timedelta(hours=24))) & (t < F.lit(at)))
     s = F.col("jobstatus")
     c = j.groupBy("computingsite").agg(
@@ -314,11 +318,11 @@ def transfers_by_nucleus(log: DataFrame, jobs: DataFrame, start: datetime, end:
     The state filter comes after the interval window, so a transferring row lasts until
     the job's next row of any state. Each job's rows are averaged first.
     """
-    clipped = clip_intervals(status_intervals(log), start, end, lookback)
+    clipped = clip_intervals(status_intervals(lookback_rows(log, start, end, lookback)), start, end, lookback)
     per_job = (clipped.filter(F.col("jobstatus") == "transferring")
                .groupBy("start_time", "end_time", "computingsite", "pandaid")
                .agg(F.avg("duration").alias("d"), F.avg("total_duration").alias("td")))
-    j = consolidate_jobs(jobs).select("pandaid", "nucleus")
+    j = consolidate_jobs(jobs, columns=("nucleus",)).select("pandaid", "nucleus")
     df = per_job.join(j, "pandaid", "left").withColumn(
         "nucleus", F.coalesce("nucleus", F.lit("undefined")))
     return df.groupBy("start_time", "end_time", "computingsite", "nucleus").agg(

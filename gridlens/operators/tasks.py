@@ -119,7 +119,8 @@ def task_tail_fraction(tasks: DataFrame, jobs: DataFrame, start: datetime, end:
     num, den = tail_share
     t = tasks.filter((F.col("tasktype") == "anal") & F.col("status").isin("finished", "done")
                      & (F.col("modificationtime") >= F.lit(start)) & (F.col("modificationtime") < F.lit(end)))
-    j = (consolidate_jobs(jobs, stores=("recent", "archive"))
+    j = (consolidate_jobs(jobs, stores=("recent", "archive"),
+                          columns=("jeditaskid", "proddblock", "starttime", "endtime"))
          .filter(is_phys("proddblock"))
          .select("jeditaskid", "pandaid", "starttime", "endtime")
          .join(t.select("jeditaskid"), "jeditaskid", "left_semi"))

@@ -299,7 +299,9 @@ def long_task_jobs(tasks: DataFrame, jobs: DataFrame, start: datetime, end: date
     t = F.col("modificationtime")
     tk = tasks.filter((F.col("tasktype") == "anal") & F.col("status").isin("finished", "done")
                       & (t >= F.lit(start)) & (t < F.lit(end))).select("jeditaskid")
-    j = (consolidate_jobs(jobs, stores=("recent", "archive"))
+    j = (consolidate_jobs(jobs, stores=("recent", "archive"),
+                          columns=("jeditaskid", "proddblock", "raterbytes", "endtime", "starttime", "computingsite",
+                                   "creationtime"))
          .filter(is_phys("proddblock") & F.col("raterbytes").isNotNull() & F.col("endtime").isNotNull()
                  & F.col("starttime").isNotNull())
          .join(tk, "jeditaskid", "left_semi")

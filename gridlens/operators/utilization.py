@@ -66,7 +66,8 @@ def hour_rows(log: DataFrame, start: datetime, end: datetime,
 
 def _job_volumes(jobs: DataFrame, files: DataFrame | None, phys: bool) -> DataFrame:
     """User jobs with their input volume (the files' bytes when the job's own is 0)."""
-    j = consolidate_jobs(jobs).filter(F.col("prodsourcelabel") == "user")
+    j = consolidate_jobs(jobs, columns=("prodsourcelabel", "proddblock", "creationtime", "starttime",
+                                       "modificationtime")).filter(F.col("prodsourcelabel") == "user")
     if phys:
         j = j.filter(is_phys("proddblock"))
     if files is not None:
@@ -267,8 +268,11 @@ def queue_runtime_weighted(log: DataFrame, start: datetime, end: datetime, hours
     change hour), joined with its own intervals on ``pandaid`` only: the pairs grow with
     the job's own log, never with a queue or a task.
     """
-    user = log.filter(F.col("prodsourcelabel") == "user")
-    iv = status_intervals(user).select("pandaid", "modificationtime", "jobstatus", "computingsite",
+    t = F.col("modificationtime")
+    user = log.filter((F.col("prodsourcelabel") == "user") & (t < F.lit(end)))
+    # only jobs with a change in some window need their history
+    active = user.filter(t >= F.lit(start - timedelta(hours=hours))).select("pandaid").distinct()
+    iv = status_intervals(user.join(active, "pandaid", "left_semi")).select("pandaid", "modificationtime", "jobstatus", "computingsite",
                                        "next_time")
     one_hour = F.expr("INTERVAL 1 HOUR")
     offsets = F.array(*[F.lit(i) for i in range(1, hours + 1)])
@@ -358,7 +362,9 @@ def queue_scorecard(jobs: DataFrame, log: DataFrame, at: datetime, hours: int =
     """
     lo = at - timedelta(hours=hours)
     t = F.col("modificationtime")
-    j = (consolidate_jobs(jobs, stores=("defined", "waiting", "active", "recent"))
+    j = (consolidate_jobs(jobs, stores=("defined", "waiting", "active", "recent"),
+                          columns=("prodsourcelabel", "jobstatus", "computingsite", "creationtime", "starttime",
+                                   "endtime", "modificationtime"))
          .filter((F.col("prodsourcelabel") == "user") & (t >= F.lit(lo)) & (t < F.lit(at)))
          .filter((F.col("store") != "recent") | (F.col("starttime") >= F.lit(lo))))
     s = F.col("jobstatus")
@@ -371,8 +377,9 @@ def queue_scorecard(jobs: DataFrame, log: DataFrame, at: datetime, hours: int =
         "total", F.col("running") + F.col("queued") + F.col("completed") + F.col("transferring")
         + F.col("pending"))
     share_cols = ["running", "queued", "completed", "transferring", "pending", "total"]
-    totals = counts.agg(*[F.sum(c).alias(f"_t_{c}") for c in share_cols])
-    counts = counts.crossJoin(F.broadcast(totals))
+    # the totals are one row: attach them by a broadcast join on a constant key
+    totals = counts.agg(*[F.sum(c).alias(f"_t_{c}") for c in share_cols]).withColumn("_k", F.lit(1))
+    counts = counts.withColumn("_k", F.lit(1)).join(F.broadcast(totals), "_k").drop("_k")
     run1, q10 = F.col("running") + 1, F.col("queued") + 10
     asg, act = F.col("assigned"), F.col("activated")
     num = F.when(asg < act, run1).when(asg > act * 2, run1).otherwise(run1 * act)
@@ -414,7 +421,8 @@ def queue_status_by_cpu_periods(log: DataFrame, jobs: DataFrame, start: datetime
     CPU type and must have been archived before the period ends."""
     from gridlens.operators.queues import _counted, _state_group_counts, _with_completed_and_ratios
     t = F.col("modificationtime")
-    j = (consolidate_jobs(jobs, stores=("recent", "archive"))
+    j = (consolidate_jobs(jobs, stores=("recent", "archive"),
+                          columns=("computingsite", "cpuconsumptionunit", "modificationtime"))
          .select("pandaid", "computingsite", "cpuconsumptionunit", F.col("modificationtime").alias("archived")))
     step = F.expr(f"INTERVAL 1 {grain.upper()}")
     rows = (log.filter((t >= F.lit(start)) & (t < F.lit(end)))
