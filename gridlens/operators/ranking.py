@@ -206,6 +206,19 @@ def queue_weights_load(weighted: DataFrame, at: datetime, current_hours: int = 3
     return df.select(F.lit(top).cast("timestamp").alias("datetime"), *df.columns)
 
 
+def low_band(x: str, q1: str, median: str) -> Column:
+    """1 in (0, q1], 0 in (q1, median], else -1: low values are good."""
+    v = F.col(x)
+    return (F.when((v > 0) & (v <= F.col(q1)), 1)
+            .when((v > F.col(q1)) & (v <= F.col(median)), 0).otherwise(-1))
+
+
+def high_band(x: str, q1: str, median: str) -> Column:
+    """1 from the median up, 0 in [q1, median), else -1: high values are good."""
+    v = F.col(x)
+    return F.when(v >= F.col(median), 1).when(v >= F.col(q1), 0).otherwise(-1)
+
+
 def queue_classes(weighted: DataFrame, at: datetime, recent_hours: int = 4, days: int = 7) -> DataFrame:
     """Classify grid queues by their recent utilization, wait and capacity.
 
@@ -227,18 +240,9 @@ def queue_classes(weighted: DataFrame, at: datetime, recent_hours: int = 4, days
         F.avg(m).alias(f"{m}_mean"), F.percentile(m, 0.25).alias(f"{m}_q1"),
         F.percentile(m, 0.5).alias(f"{m}_median"), F.percentile(m, 0.75).alias(f"{m}_q3"))])
     df = _with_one_row(recent, stats)
-
-    def low_is_good(m: str) -> Column:
-        x = F.col(m)
-        return (F.when((x > 0) & (x <= F.col(f"{m}_q1")), 1)
-                .when((x > F.col(f"{m}_q1")) & (x <= F.col(f"{m}_median")), 0).otherwise(-1))
-
-    cap = F.col("capacity")
-    cap_class = (F.when(cap >= F.col("capacity_median"), 1)
-                 .when(cap >= F.col("capacity_q1"), 0).otherwise(-1))
-    df = (df.withColumn("utilization_class", low_is_good("utilization"))
-          .withColumn("wait_class", low_is_good("mean_wait"))
-          .withColumn("capacity_class", cap_class))
+    df = (df.withColumn("utilization_class", low_band("utilization", "utilization_q1", "utilization_median"))
+          .withColumn("wait_class", low_band("mean_wait", "mean_wait_q1", "mean_wait_median"))
+          .withColumn("capacity_class", high_band("capacity", "capacity_q1", "capacity_median")))
     return df.select(F.lit(top).cast("timestamp").alias("datetime"), *df.columns,
                      F.signum(F.col("utilization_class") + F.col("wait_class")).cast("int").alias("class"))
 

@@ -198,6 +198,7 @@ def _attempt_measures(rows: DataFrame, status: Column) -> DataFrame:
         *[F.coalesce(F.sum(F.when(s == st, F.col("seconds"))), F.lit(0)).cast("long").alias(f"{st}_seconds")
           for st in TASK_TIMED],
         F.max(F.when(s.isin(*TASK_END), F.col("modificationtime"))).alias("completion"),
+        F.sum(F.when(s.isin(*TASK_END), F.col("seconds"))).cast("long").alias("time_before_next_attempt"),
         *[F.max(F.when(s == st, F.lit(1))).alias(f"_has_{st}") for st in STATUS_PRIORITY])
     per = per.withColumn("attempt_start", F.coalesce("scouting_first", "running_first"))
     per = per.withColumn("queue_time", seconds(F.coalesce("ready_first", "defined_first"), "attempt_start"))
@@ -220,7 +221,8 @@ def _ended_analysis(tasks: DataFrame, start: datetime, end: datetime) -> DataFra
 def _measure_columns(extra: list[Column]) -> list[Column]:
     return ["jeditaskid", F.col("attempt").alias("attemptnr"),
             *[F.col(f"{st}_first") for st in ATTEMPT_OPENERS], "attempt_start", "completion",
-            *[F.col(f"{st}_seconds") for st in TASK_TIMED], "queue_time", "status", *extra]
+            *[F.col(f"{st}_seconds") for st in TASK_TIMED], "queue_time", "time_before_next_attempt", "status",
+            *extra]
 
 
 def rerefined_attempts(tasks: DataFrame, task_log: DataFrame, start: datetime, end: datetime) -> DataFrame:
@@ -229,8 +231,9 @@ def rerefined_attempts(tasks: DataFrame, task_log: DataFrame, start: datetime, e
     Attempts are renumbered from the log (each end state closes one). Per attempt:
     first entry to rerefine, defined, ready, scouting and running; ``attempt_start``
     (first scouting, else first running); ``completion`` (the closing end row); seconds
-    per state; ``queue_time`` (first ready, else defined, to the attempt start); and the
-    status by priority: finished, failed, done, broken, aborted, else ``not completed``.
+    per state; ``queue_time`` (first ready, else defined, to the attempt start);
+    ``time_before_next_attempt`` (seconds from the closing end row to the next row, NULL
+    for the last attempt); and the status by priority: finished, failed, done, broken, aborted, else ``not completed``.
     """
     ids = _ended_analysis(tasks, start, end).join(
         task_log.filter(F.col("status") == "rerefine").select("jeditaskid"), "jeditaskid", "left_semi")
