@@ -158,14 +158,23 @@ def queue_status_trailing(log: DataFrame, at: datetime,
     return out.select(F.lit(top).alias("datetime"), *out.columns)
 
 
-def queue_status_by_cpu(log: DataFrame, jobs: DataFrame, at: datetime, hours: int = 1) -> DataFrame:
+def queue_status_by_cpu(log: DataFrame, jobs: DataFrame, at: datetime, hours: int = 1,
+                        minutes: int | None = None) -> DataFrame:
     """Distinct archived jobs per queue and CPU type over ``[H - hours, H)``.
 
+    With ``minutes``, the window is instead the last whole slot of that many minutes
+    counted from the top of ``at``'s hour (at 10:37 with 15 minutes: [10:15, 10:30)).
     Log rows of any label; the job must be in the recent or long archive (one row per
-    job, recent winning) and archived before ``H``. Queue and CPU type are the job's.
+    job, recent winning) and archived before the window ends. Queue and CPU type are
+    the job's.
     """
-    top = at.replace(minute=0, second=0, microsecond=0)
-    lo = top - timedelta(hours=hours)
+    hour = at.replace(minute=0, second=0, microsecond=0)
+    if minutes:
+        top = hour + timedelta(minutes=(at.minute // minutes) * minutes)
+        lo = top - timedelta(minutes=minutes)
+    else:
+        top = hour
+        lo = top - timedelta(hours=hours)
     j = (consolidate_jobs(jobs, stores=("recent", "archive"),
                           columns=("computingsite", "cpuconsumptionunit", "modificationtime"))
          .filter(F.col("modificationtime") < F.lit(top))

@@ -259,3 +259,13 @@ def test_rows_still_match_with_made_up_extra_rows(spark):
 def test_row_helper(spark):
     assert table(spark, "files", [dict(fileid=1)]).collect()[0] == Row(
         fileid=1, pandaid=None, jeditaskid=None, datasetid=None, fsize=None, type=None, dataset=None, proddblock=None)
+
+
+def test_status_by_cpu_minute_slot(spark):
+    rows = [dict(pandaid=p, modificationtime=at(10, m), jobstatus="running", computingsite="Q",
+                 prodsourcelabel="user") for p, m in ((1, 10), (2, 20), (3, 31))]
+    jobs = table(spark, "jobs", [dict(pandaid=p, jeditaskid=1, store="archive", jobstatus="finished",
+                                      computingsite="Q", cpuconsumptionunit="cpu", creationtime=at(9),
+                                      modificationtime=at(10, 29)) for p in (1, 2, 3)])
+    r = queues.queue_status_by_cpu(table(spark, "job_status_log", rows), jobs, at(10, 37), minutes=15).collect()
+    assert len(r) == 1 and r[0].running == 1 and r[0].datetime == at(10, 30)
