@@ -358,3 +358,22 @@ def job_status_intervals(log: DataFrame, states: Iterable[str] | None = None) ->
     return status_intervals(log, states).select(
         "pandaid", "modificationtime", "jobstatus", "computingsite", "prodsourcelabel",
         "prev_time", "next_time", "seconds_from_prev", "seconds_to_next")
+
+
+def running_slots_by_queue(samples: DataFrame, start: datetime, end: datetime) -> DataFrame:
+    """Hourly running slots per queue from monitoring samples in [start, end).
+
+    Samples lie on a 10-minute grid. Per hour and queue: the number of sampling
+    instants with a value, the summed slots over them (missing value = 0) and
+    ``mean_slots`` = that sum over the instants, half up to 2 decimals; samples without
+    a queue are left out. A queue's hourly group holds at most six instants, and the
+    aggregate is partial before its shuffle, so a queue holding a large share of all
+    samples is summed across tasks.
+    """
+    ts = F.col("timestamp")
+    df = samples.filter((ts >= F.lit(start)) & (ts < F.lit(end)) & F.col("computingsite").isNotNull())
+    out = df.groupBy(F.date_trunc("hour", ts).alias("hour"), "computingsite").agg(
+        F.count_distinct("timestamp").alias("samples"),
+        F.sum(F.coalesce("wavg_actualcorecount", F.lit(0.0))).alias("slots"))
+    return out.select("hour", "computingsite", "samples", round_half_up(F.col("slots"), 2).alias("slots"),
+                      round_half_up(F.col("slots") / F.col("samples"), 2).alias("mean_slots"))

@@ -10,7 +10,7 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridlens.operators import catalogs, hourly, utilization
+from gridlens.operators import catalogs, hourly, queues, utilization
 from gridlens.operators.catalogs import enrich_queues
 from gridlens.plans.reports import _bounds
 from gridlens.sources.tables import Tables
@@ -87,3 +87,10 @@ def queue_scorecard(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     _, at = _bounds(t.jobs, "modificationtime")
     return utilization.queue_scorecard(t.jobs, t.job_status_log, at)
+
+
+def running_slots_by_queue(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly mean running slots per queue over all monitoring samples."""
+    s = Tables(spark, folder).slot_samples
+    start, end = _bounds(s, "timestamp")
+    return queues.running_slots_by_queue(s, start, end)

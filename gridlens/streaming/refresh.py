@@ -8,8 +8,8 @@ checkpoint directory, because the write replaces the partitions it reads.
 
 A stream refresh lands each micro-batch of the job log (appended by day), then
 recomputes the closed hours the batch can affect: from the hour of its earliest row
-up to the lookback after its latest row, but never an hour that has not ended by the
-newest time seen. Late rows therefore correct history, and hours without new rows
+(or the first hour not closed before it, if earlier) up to the lookback after its
+latest row, but never an hour that has not ended by the newest time seen. Late rows therefore correct history, and hours without new rows
 whose open intervals still accrue are recomputed too.
 """
 
@@ -84,6 +84,9 @@ def refresh_batch(batch: DataFrame, landed: str, target: str, report: Callable[[
     seen = max(bounds["hi"], newest) if newest is not None else bounds["hi"]
     closed = seen.replace(minute=0, second=0, microsecond=0)
     lo = bounds["lo"].replace(minute=0, second=0, microsecond=0)
+    if newest is not None:
+        # hours that closed with this batch were not computed before it
+        lo = min(lo, newest.replace(minute=0, second=0, microsecond=0))
     hi = min(closed, (bounds["hi"] + lookback).replace(minute=0, second=0, microsecond=0) + timedelta(hours=1))
     if lo < hi:
         spark = batch.sparkSession
