@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridlens.functions.exprs import mean_half_up, ratio, round_half_up, seconds
+from gridlens.functions.frames import with_scalars
 from gridlens.functions.states import (EXECUTING, FINALIZING, JOB_END, NOT_COMPLETED, WAIT4,
                                        WAIT4S, lifecycle_rank)
 from gridlens.operators.intervals import (clip_intervals, collapse_phases, dedupe_log,
@@ -291,9 +292,8 @@ def queue_occupancy(jobs: DataFrame, at: datetime) -> DataFrame:
 
 
 def _one_row_totals(per_key: DataFrame, cols: list[str]) -> DataFrame:
-    """Attach column totals of a per-key aggregate: a one-row aggregate, broadcast."""
-    totals = per_key.agg(*[F.sum(c).alias(f"_t_{c}") for c in cols]).withColumn("_k", F.lit(1))
-    return per_key.withColumn("_k", F.lit(1)).join(F.broadcast(totals), "_k").drop("_k")
+    """Attach column totals of a per-key aggregate (one scalar subquery, no join)."""
+    return with_scalars(per_key, per_key.agg(*[F.sum(c).alias(f"_t_{c}") for c in cols]))
 
 
 def queue_shares(jobs: DataFrame, at: datetime) -> DataFrame:

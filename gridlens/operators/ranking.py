@@ -9,11 +9,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridlens.functions.exprs import round_half_even, round_half_up
+from gridlens.functions.frames import scalar, with_scalars
 
 
 def _with_one_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
-    """Attach the columns of a one-row aggregate to every row (broadcast; its size is 1)."""
-    return df.withColumn("_k", F.lit(1)).join(F.broadcast(one_row.withColumn("_k", F.lit(1))), "_k").drop("_k")
+    """Attach the columns of a one-row aggregate to every row (a scalar subquery)."""
+    return with_scalars(df, one_row)
 
 
 def baseline_deltas(current: DataFrame, history: DataFrame, key: str, metrics: Sequence[str],
@@ -60,7 +61,7 @@ def baselines(current: DataFrame, history: DataFrame, keys: Sequence[str], metri
     time_col < hi``: ``{m}_hist_pq`` and ``{m}_hist``, with the differences baseline -
     current ``{m}_diff_pq`` and ``{m}_diff`` (half up to 4 decimals). Keys without
     history drop out. One grouped aggregate joined on the keys and one one-row
-    aggregate, broadcast.
+    aggregate attached as a scalar subquery.
     """
     keys = list(keys)
     h = history.filter((F.col(time_col) >= F.lit(lo)) & (F.col(time_col) < F.lit(hi)))
@@ -135,8 +136,7 @@ def route_weights(resources: DataFrame, distances: DataFrame, at: date, span: in
     b = baselines(cur, resources, ["computingsite"], ["utilization", "fullness", "mean_wait"], "datetime",
                   at - timedelta(days=span), at)
     d = distances.filter(F.col("datetime") < F.lit(at))
-    newest = d.agg(F.max("datetime").alias("_newest"))
-    edges = (d.join(F.broadcast(newest), F.col("datetime") == F.col("_newest"))
+    edges = (d.filter(F.col("datetime") == scalar(d.agg(F.max("datetime"))))
              .select("src", F.col("dest").alias("site"), "closeness"))
     df = b.join(edges, "site").filter(
         (F.col("difference") > 0) & (F.col("efficiency") >= min_efficiency)
@@ -260,8 +260,7 @@ def placement_candidates(replicas: DataFrame, endpoints: DataFrame, distances: D
     """
     def newest(df: DataFrame) -> DataFrame:
         d = df.filter(F.col("datetime") < F.lit(at))
-        last = d.agg(F.max("datetime").alias("_newest"))
-        return d.join(F.broadcast(last), F.col("datetime") == F.col("_newest")).drop("_newest", "datetime")
+        return d.filter(F.col("datetime") == scalar(d.agg(F.max("datetime")))).drop("datetime")
 
     prim = replicas.filter(F.col("replica_type") == "primary").select("scope", "name", "rse")
     ep = newest(endpoints).select("rse", F.col("site").alias("src"))

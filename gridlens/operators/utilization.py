@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridlens.functions.exprs import mean_half_up, ratio, round_half_up, seconds
+from gridlens.functions.frames import with_scalars
 from gridlens.functions.names import is_phys
 from gridlens.functions.states import (EXECUTING, FINALIZING, JOB_END, NOT_COMPLETED, WAIT4, WAIT5,
                                        WAIT6, WAIT7)
@@ -377,9 +378,7 @@ def queue_scorecard(jobs: DataFrame, log: DataFrame, at: datetime, hours: int =
         "total", F.col("running") + F.col("queued") + F.col("completed") + F.col("transferring")
         + F.col("pending"))
     share_cols = ["running", "queued", "completed", "transferring", "pending", "total"]
-    # the totals are one row: attach them by a broadcast join on a constant key
-    totals = counts.agg(*[F.sum(c).alias(f"_t_{c}") for c in share_cols]).withColumn("_k", F.lit(1))
-    counts = counts.withColumn("_k", F.lit(1)).join(F.broadcast(totals), "_k").drop("_k")
+    counts = with_scalars(counts, counts.agg(*[F.sum(c).alias(f"_t_{c}") for c in share_cols]))
     run1, q10 = F.col("running") + 1, F.col("queued") + 10
     asg, act = F.col("assigned"), F.col("activated")
     num = F.when(asg < act, run1).when(asg > act * 2, run1).otherwise(run1 * act)

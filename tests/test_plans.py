@@ -1,0 +1,29 @@
+"""Physical plans of every report: no Python UDF, no cartesian product or nested-loop
+join, and no window over an unpartitioned input."""
+
+from __future__ import annotations
+
+import re
+
+import pytest
+
+from conftest import data_dir
+from test_reports_run import _reports
+from plans import MODULES
+
+BANNED = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "CartesianProduct", "BroadcastNestedLoopJoin")
+
+
+def _plan(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.mark.parametrize("module,name", _reports())
+def test_plan_is_distributed(spark, module, name):
+    f = next(getattr(m, name) for m in MODULES if m.__name__.endswith(module))
+    plan = _plan(f(spark, data_dir("sf0.001")))
+    for word in BANNED:
+        assert word not in plan, word
+    for line in plan.splitlines():
+        if re.search(r"\bWindow \[", line):
+            assert "], [], [" not in line, line
