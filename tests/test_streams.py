@@ -8,6 +8,8 @@ from __future__ import annotations
 
 import os
 
+import pandas as pd
+import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
@@ -61,3 +63,35 @@ def test_stream_refresh_survives_a_restart(spark, tmp_path):
     direct = report(t.job_status_log, start, newest)
     a, b = rows(spark_frame(stored.select(*direct.columns))), rows(spark_frame(direct))
     assert len(a) == len(b) and a == b
+
+
+def test_stream_refresh_corrects_history_with_late_rows(spark, tmp_path):
+    """Made-up arrival order: the second file holds the newest two days and, arriving
+    late, the older rows of every seventh job."""
+    src = data_dir("sf0.01")
+    t = Tables(spark, src)
+    catalog = catalogs.queue_catalog(t.feed_documents)
+
+    def report(log, start, end):
+        return enrich_queues(queues.queue_workload(log, t.jobs, start, end), catalog, "start_time", end.date())
+
+    log = pq.read_table(os.path.join(src, "job_status_log.parquet")).to_pandas()
+    cut = log["modificationtime"].max() - pd.Timedelta(days=2)
+    late = (log["pandaid"] % 7 == 0) & (log["modificationtime"] < cut)
+    first, second = log[(log["modificationtime"] < cut) & ~late], log[(log["modificationtime"] >= cut) | late]
+    landing = str(tmp_path / "landing")
+    os.makedirs(landing)
+    landed, target, ckpt = str(tmp_path / "landed"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    schema = pq.read_schema(os.path.join(src, "job_status_log.parquet"))
+    for part, piece in ((1, first), (2, second)):
+        pq.write_table(pa.Table.from_pandas(piece, schema=schema, preserve_index=False),
+                       os.path.join(landing, f"log-{part}.parquet"))
+        stream = status_stream.read_log_stream(spark, landing, "log-*.parquet", max_files=1)
+        refresh.stream_refresh(stream, landed, target, ckpt, report)
+    stored = spark.read.parquet(target).drop("day")
+    full = t.job_status_log
+    newest = full.agg(F.max("modificationtime")).first()[0].replace(minute=0, second=0, microsecond=0)
+    start = full.agg(F.min("modificationtime")).first()[0].replace(minute=0, second=0, microsecond=0)
+    direct = report(full, start, newest)
+    a, b = rows(spark_frame(stored.select(*direct.columns))), rows(spark_frame(direct))
+    assert len(a) == len(b) and a == b
