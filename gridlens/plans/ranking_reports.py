@@ -15,22 +15,15 @@ from pyspark.sql import functions as F
 from gridlens.operators import catalogs, processing, ranking, snapshots, utilization
 from gridlens.operators.catalogs import enrich_queues
 from gridlens.operators.replicas import dataset_replicas
-from gridlens.plans.reports import _bounds, _day_bounds, _last_day, _task_users
-from gridlens.plans.timing_reports import _job_timings
-from gridlens.sources import sinks
+from gridlens.plans.periods import day_bounds, hour_bounds, last_day, staged
+from gridlens.plans.reports import dataset_task_users
+from gridlens.plans.timing_reports import job_timings
 from gridlens.sources.tables import Tables
 from gridlens.operators.queues import queue_daily_snapshot
 
 
-def _staged(df: DataFrame) -> DataFrame:
-    """Write a result once to a fresh folder under the checkpoint directory and read it back."""
-    path = sinks.scratch_path(df.sparkSession, "stage")
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
 def _daily_snapshots(t: Tables) -> DataFrame:
-    start, end = _day_bounds(t.job_status_log, "modificationtime")
+    start, end = day_bounds(t.job_status_log, "modificationtime")
     return queue_daily_snapshot(t.job_status_log, start, end)
 
 
@@ -48,24 +41,24 @@ def resource_snapshot(spark: SparkSession, folder: str) -> DataFrame:
 def dataset_access_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """Daily dataset usage rows joined to the day's catalogue and replicas accessed that day."""
     t = Tables(spark, folder)
-    return snapshots.dataset_access_snapshot(_task_users(t), catalogs.queue_catalog(t.feed_documents),
+    return snapshots.dataset_access_snapshot(dataset_task_users(t.spark, t.folder), catalogs.queue_catalog(t.feed_documents),
                                              t.replicas, t.rules, t.dataset_metadata)
 
 
 def replica_usage_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """Each day's used-dataset replicas x queues at their endpoint, with that day's usage."""
     t = Tables(spark, folder)
-    start, end = _bounds(t.tasks, "modificationtime")
+    start, end = hour_bounds(t.tasks, "modificationtime")
     usage = processing.dataset_queue_daily(t.tasks, t.task_datasets, t.jobs, t.job_status_log, start, end)
-    return snapshots.replica_usage_snapshot(_task_users(t), catalogs.queue_catalog(t.feed_documents),
+    return snapshots.replica_usage_snapshot(dataset_task_users(t.spark, t.folder), catalogs.queue_catalog(t.feed_documents),
                                             t.replicas, t.rules, t.dataset_metadata, usage)
 
 
 def _enhanced(t: Tables, grain: str) -> DataFrame:
-    start, end = _bounds(t.job_status_log, "modificationtime")
+    start, end = hour_bounds(t.job_status_log, "modificationtime")
     util = utilization.queue_status_by_cpu_periods(t.job_status_log, t.jobs, start, end, "hour")
     util = enrich_queues(util, catalogs.queue_catalog(t.feed_documents), "period", end.date(), how="inner")
-    return utilization.queue_utilization_enhanced(util, _job_timings(t), grain)
+    return utilization.queue_utilization_enhanced(util, job_timings(t.spark, t.folder), grain)
 
 
 def queue_utilization_enhanced(spark: SparkSession, folder: str) -> DataFrame:
@@ -75,45 +68,45 @@ def queue_utilization_enhanced(spark: SparkSession, folder: str) -> DataFrame:
 
 def _enriched_snapshots(t: Tables) -> DataFrame:
     snaps = _daily_snapshots(t)
-    last = (_day_bounds(t.job_status_log, "modificationtime")[1]).date()
+    last = (day_bounds(t.job_status_log, "modificationtime")[1]).date()
     return enrich_queues(snaps, catalogs.queue_catalog(t.feed_documents), "datetime", last, how="inner")
 
 
 def queue_weights_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Queue weights of the last day of the log against the week before it."""
     t = Tables(spark, folder)
-    snaps = _staged(_enriched_snapshots(t))
-    at = _last_day(snaps, "datetime") + timedelta(days=1)
+    snaps = staged(_enriched_snapshots(t))
+    at = last_day(snaps, "datetime") + timedelta(days=1)
     return ranking.queue_weights_daily(snaps, at)
 
 
 def resource_weights(spark: SparkSession, folder: str) -> DataFrame:
     """Queue and endpoint weights of the last day of the resource snapshots."""
-    res = _staged(_resource_snapshot(Tables(spark, folder)))
-    at = _last_day(res, "datetime") + timedelta(days=1)
+    res = staged(_resource_snapshot(Tables(spark, folder)))
+    at = last_day(res, "datetime") + timedelta(days=1)
     return ranking.resource_weights(res, at)
 
 
 def route_weights(spark: SparkSession, folder: str) -> DataFrame:
     """Route weights from source sites to queues and endpoints on the last resource day."""
     t = Tables(spark, folder)
-    res = _staged(_resource_snapshot(t))
-    at = _last_day(res, "datetime") + timedelta(days=1)
+    res = staged(_resource_snapshot(t))
+    at = last_day(res, "datetime") + timedelta(days=1)
     return ranking.route_weights(res, catalogs.site_distances(t.feed_documents), at)
 
 
 def queue_weights_hourly(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly queue weights per queue and CPU type for the newest hour with job timings."""
     t = Tables(spark, folder)
-    enhanced = _staged(_enhanced(t, "hour"))
-    snaps = _staged(_daily_snapshots(t))
-    _, at = _bounds(enhanced, "period")
+    enhanced = staged(_enhanced(t, "hour"))
+    snaps = staged(_daily_snapshots(t))
+    _, at = hour_bounds(enhanced, "period")
     return ranking.queue_weights_hourly(enhanced, snaps, at)
 
 
 def _weighted(t: Tables, hours: int) -> tuple[DataFrame, object]:
     log = t.job_status_log
-    _, at = _bounds(log, "modificationtime")
+    _, at = hour_bounds(log, "modificationtime")
     w = utilization.queue_runtime_weighted(log, at - timedelta(hours=hours), at, hours=1)
     return w, at
 
@@ -121,7 +114,7 @@ def _weighted(t: Tables, hours: int) -> tuple[DataFrame, object]:
 def queue_weights_load(spark: SparkSession, folder: str) -> DataFrame:
     """Current and historical load weights per queue at the end of the log."""
     w, at = _weighted(Tables(spark, folder), 96)
-    return ranking.queue_weights_load(_staged(w), at)
+    return ranking.queue_weights_load(staged(w), at)
 
 
 def queue_classes(spark: SparkSession, folder: str) -> DataFrame:
@@ -129,7 +122,7 @@ def queue_classes(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     w, at = _weighted(t, 24 * 7)
     w = enrich_queues(w, catalogs.queue_catalog(t.feed_documents), "tstart", at.date(), how="inner")
-    return ranking.queue_classes(_staged(w), at)
+    return ranking.queue_classes(staged(w), at)
 
 
 def placement_candidates(spark: SparkSession, folder: str) -> DataFrame:
@@ -138,7 +131,7 @@ def placement_candidates(spark: SparkSession, folder: str) -> DataFrame:
     names = t.replicas.select(F.col("name").alias("datasetname")).distinct()
     reps = dataset_replicas(names, t.replicas, t.rules, t.dataset_metadata, None)
     docs = t.feed_documents
-    metrics = _staged(_enriched_snapshots(t))
-    at = _last_day(metrics, "datetime") + timedelta(days=1)
+    metrics = staged(_enriched_snapshots(t))
+    at = last_day(metrics, "datetime") + timedelta(days=1)
     return ranking.placement_candidates(reps, catalogs.endpoint_sites(docs), catalogs.site_distances(docs),
                                         metrics, at)

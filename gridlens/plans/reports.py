@@ -17,36 +17,19 @@ from gridlens.operators import catalogs, forecast, popularity, queues, ranking,
 from gridlens.operators.catalogs import enrich_queues
 from gridlens.operators import jobs as jobops
 from gridlens.sources import landing, sinks
+from gridlens.plans.periods import day_bounds, first_day, hour_bounds, last_day, staged
 from gridlens.sources.tables import Tables
 
 
-def _bounds(df: DataFrame, col: str) -> tuple[datetime, datetime]:
-    """First hour and the hour after the newest value of a time column (one small aggregate)."""
-    r = df.agg(F.date_trunc("hour", F.min(col)).alias("lo"),
-               (F.date_trunc("hour", F.max(col)) + F.expr("INTERVAL 1 HOUR")).alias("hi")).first()
-    lo, hi = r["lo"], r["hi"]
-    if lo is None:
-        lo = hi = datetime(1970, 1, 1)
-    return lo, hi
-
-
 def hourly_queue_workload(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly queue workload for every hour of the log, enriched with the queue catalogue."""
     t = Tables(spark, folder)
     log = t.job_status_log
-    start, end = _bounds(log, "modificationtime")
+    start, end = hour_bounds(log, "modificationtime")
     wl = queues.queue_workload(log, t.jobs, start, end)
     return enrich_queues(wl, catalogs.queue_catalog(t.feed_documents), "start_time", end.date())
 
 
-def _day_bounds(df: DataFrame, col: str):
-    """First day and the day after the newest value of a time column."""
-    lo, hi = _bounds(df, col)
-    last = (hi - timedelta(hours=1)).date()
-    return datetime.combine(lo.date(), datetime.min.time()), datetime.combine(
-        last + timedelta(days=1), datetime.min.time())
-
-
 def job_status_intervals(spark: SparkSession, folder: str) -> DataFrame:
     """Every job state change with its previous and next change time."""
     return queues.job_status_intervals(Tables(spark, folder).job_status_log)
@@ -55,21 +38,21 @@ def job_status_intervals(spark: SparkSession, folder: str) -> DataFrame:
 def queue_status_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly distinct user jobs per queue by state over the whole log."""
     log = Tables(spark, folder).job_status_log
-    since, _ = _bounds(log, "modificationtime")
+    since, _ = hour_bounds(log, "modificationtime")
     return queues.queue_status_counts(log, since, "hour")
 
 
 def queue_status_trailing(spark: SparkSession, folder: str) -> DataFrame:
     """Trailing 1, 3, 6, 12 and 24 hour user job counts per queue at the end of the log."""
     log = Tables(spark, folder).job_status_log
-    _, at = _bounds(log, "modificationtime")
+    _, at = hour_bounds(log, "modificationtime")
     return queues.queue_status_trailing(log, at)
 
 
 def queue_status_by_cpu(spark: SparkSession, folder: str) -> DataFrame:
     """Archived jobs per queue and CPU type over the last hour of the log."""
     t = Tables(spark, folder)
-    _, at = _bounds(t.job_status_log, "modificationtime")
+    _, at = hour_bounds(t.job_status_log, "modificationtime")
     return queues.queue_status_by_cpu(t.job_status_log, t.jobs, at, 1)
 
 
@@ -86,35 +69,35 @@ def queue_run_stats(spark: SparkSession, folder: str) -> DataFrame:
 def queue_daily_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """Daily queue snapshot for every day of the log."""
     log = Tables(spark, folder).job_status_log
-    start, end = _day_bounds(log, "modificationtime")
+    start, end = day_bounds(log, "modificationtime")
     return queues.queue_daily_snapshot(log, start, end)
 
 
 def queue_occupancy(spark: SparkSession, folder: str) -> DataFrame:
     """Occupancy per queue at the end of the job records."""
     jobs = Tables(spark, folder).jobs
-    _, at = _bounds(jobs, "modificationtime")
+    _, at = hour_bounds(jobs, "modificationtime")
     return queues.queue_occupancy(jobs, at)
 
 
 def queue_shares(spark: SparkSession, folder: str) -> DataFrame:
     """Queue shares of user jobs at the end of the job records."""
     jobs = Tables(spark, folder).jobs
-    _, at = _bounds(jobs, "modificationtime")
+    _, at = hour_bounds(jobs, "modificationtime")
     return queues.queue_shares(jobs, at)
 
 
 def hourly_transfers_by_nucleus(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly transferring jobs per queue and nucleus for every hour of the log."""
     t = Tables(spark, folder)
-    start, end = _bounds(t.job_status_log, "modificationtime")
+    start, end = hour_bounds(t.job_status_log, "modificationtime")
     return queues.transfers_by_nucleus(t.job_status_log, t.jobs, start, end)
 
 
 def running_slots_by_activity(spark: SparkSession, folder: str) -> DataFrame:
     """Running slots per activity over all monitoring samples."""
     s = Tables(spark, folder).slot_samples
-    start, end = _bounds(s, "timestamp")
+    start, end = hour_bounds(s, "timestamp")
     return queues.running_slots_by_activity(s, start, end)
 
 
@@ -164,15 +147,6 @@ def conference_papers(spark: SparkSession, folder: str) -> DataFrame:
     return catalogs.conference_papers(Tables(spark, folder).feed_documents)
 
 
-def _last_day(df: DataFrame, col: str):
-    """The UTC date of the newest value of a time or date column."""
-    return df.agg(F.to_date(F.max(col)).alias("d")).first()["d"]
-
-
-def _first_day(df: DataFrame, col: str):
-    return df.agg(F.to_date(F.min(col)).alias("d")).first()["d"]
-
-
 def consolidate_jobs(spark: SparkSession, folder: str) -> DataFrame:
     """One row per job, the most advanced store winning, written as a table keyed by job."""
     jobs = jobops.consolidate_jobs(Tables(spark, folder).jobs).select(*jobops.JOB_COLUMNS)
@@ -219,7 +193,7 @@ def task_primary_inputs(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _usage(t: Tables) -> DataFrame:
-    first, last = _first_day(t.tasks, "creationdate"), _last_day(t.tasks, "creationdate")
+    first, last = first_day(t.tasks, "creationdate"), last_day(t.tasks, "creationdate")
     return popularity.daily_dataset_usage(t.tasks, t.task_datasets, first + timedelta(days=1),
                                           last + timedelta(days=2))
 
@@ -233,7 +207,7 @@ def daily_dataset_usage(spark: SparkSession, folder: str) -> DataFrame:
 def group_popularity(spark: SparkSession, folder: str) -> DataFrame:
     """Weekly group popularity up to the day after the newest task."""
     t = Tables(spark, folder)
-    day = _last_day(t.tasks, "creationdate") + timedelta(days=1)
+    day = last_day(t.tasks, "creationdate") + timedelta(days=1)
     return popularity.group_popularity(t.tasks, t.task_datasets, day, 7)
 
 
@@ -247,7 +221,7 @@ def popularity_lifetime(spark: SparkSession, folder: str) -> DataFrame:
 def weekly_popularity_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the newest usage week into the lifetime table stored from the weeks before."""
     u = _usage(Tables(spark, folder))
-    last = _last_day(u, "datetime")
+    last = last_day(u, "datetime")
     if last is None:
         return popularity.lifetime_table(popularity.popularity_lifetime(u))
     week = last - timedelta(days=last.weekday())
@@ -271,7 +245,7 @@ def weekly_usage_grid(spark: SparkSession, folder: str) -> DataFrame:
 
 def _sequences(t: Tables):
     g = _grid(t)
-    last = _last_day(g, "week")
+    last = last_day(g, "week")
     at = (last or datetime(1970, 1, 5).date()) + timedelta(days=7)
     return g, popularity.usage_sequences(g, at), at
 
@@ -296,12 +270,12 @@ def usage_forecast(spark: SparkSession, folder: str) -> DataFrame:
 def datasets_at_queues(spark: SparkSession, folder: str) -> DataFrame:
     """Dataset use per queue for the day before the end of the job records."""
     jobs = Tables(spark, folder).jobs
-    return popularity.datasets_at_queues(jobs, _last_day(jobs, "modificationtime") + timedelta(days=1))
+    return popularity.datasets_at_queues(jobs, last_day(jobs, "modificationtime") + timedelta(days=1))
 
 
 def _task_users(t: Tables) -> DataFrame:
     jobs = t.jobs
-    first, last = _first_day(jobs, "modificationtime"), _last_day(jobs, "modificationtime")
+    first, last = first_day(jobs, "modificationtime"), last_day(jobs, "modificationtime")
     return popularity.dataset_task_users(jobs, first, last + timedelta(days=1))
 
 
@@ -313,7 +287,7 @@ def dataset_task_users(spark: SparkSession, folder: str) -> DataFrame:
 def dataset_replicas(spark: SparkSession, folder: str) -> DataFrame:
     """Replicas of the datasets used on the newest day of the job records."""
     t = Tables(spark, folder)
-    day = _last_day(t.jobs, "modificationtime")
+    day = last_day(t.jobs, "modificationtime")
     used = _task_users(t).filter(F.col("datetime") == F.lit(day))
     return replicas.dataset_replicas(used, t.replicas, t.rules, t.dataset_metadata, day)
 
@@ -322,34 +296,28 @@ def replica_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Replica summary per dataset with the endpoint sites of the newest site document."""
     t = Tables(spark, folder)
     ep = catalogs.endpoint_sites(t.feed_documents)
-    day = _last_day(ep, "datetime")
+    day = last_day(ep, "datetime")
     return replicas.replica_summary(t.replicas, t.dataset_metadata, ep.filter(F.col("datetime") == F.lit(day)))
 
 
 def _snapshots(spark: SparkSession, folder: str) -> DataFrame:
     log = Tables(spark, folder).job_status_log
-    start, end = _day_bounds(log, "modificationtime")
+    start, end = day_bounds(log, "modificationtime")
     return queues.queue_daily_snapshot(log, start, end)
 
 
 def baseline_deltas(spark: SparkSession, folder: str) -> DataFrame:
     """Utilization of the newest daily queue snapshot against the week before it."""
-    snaps = _snapshots(spark, folder).select("computingsite", "datetime", "utilization")
-    path = sinks.scratch_path(spark, "snapshots")
-    snaps.write.mode("overwrite").parquet(path)
-    snaps = spark.read.parquet(path)
-    at = _last_day(snaps, "datetime")
+    snaps = staged(_snapshots(spark, folder).select("computingsite", "datetime", "utilization"))
+    at = last_day(snaps, "datetime")
     current = snaps.filter(F.col("datetime") == F.lit(at))
     return ranking.baseline_deltas(current, snaps, "computingsite", ["utilization"], "datetime", at, 7)
 
 
 def composite_score(spark: SparkSession, folder: str) -> DataFrame:
     """Composite score of queues on the newest daily snapshot: efficiency up, load down."""
-    snaps = _snapshots(spark, folder)
-    path = sinks.scratch_path(spark, "snapshots")
-    snaps.write.mode("overwrite").parquet(path)
-    snaps = spark.read.parquet(path)
-    day = snaps.filter(F.col("datetime") == F.lit(_last_day(snaps, "datetime")))
+    snaps = staged(_snapshots(spark, folder))
+    day = snaps.filter(F.col("datetime") == F.lit(last_day(snaps, "datetime")))
     scored = ranking.composite_score(day, [("efficiency", 1), ("utilization", -1), ("fullness", -1)])
     return scored.select("computingsite", "datetime", "score")
 
@@ -367,12 +335,12 @@ def task_state_profile(spark: SparkSession, folder: str) -> DataFrame:
 def task_tail_fraction(spark: SparkSession, folder: str) -> DataFrame:
     """Tail fraction of long analysis tasks over the whole task history."""
     t = Tables(spark, folder)
-    start, end = _bounds(t.tasks, "modificationtime")
+    start, end = hour_bounds(t.tasks, "modificationtime")
     return tasks.task_tail_fraction(t.tasks, t.jobs, start, end)
 
 
 def task_io_lineage(spark: SparkSession, folder: str) -> DataFrame:
     """Finished user tasks of the last 90 days with their input and output names."""
     t = Tables(spark, folder)
-    _, at = _bounds(t.tasks, "modificationtime")
+    _, at = hour_bounds(t.tasks, "modificationtime")
     return tasks.task_io_lineage(t.tasks, t.task_datasets, at, "%")

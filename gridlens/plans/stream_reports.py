@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridlens.operators import catalogs, queues
 from gridlens.operators.catalogs import enrich_queues
-from gridlens.plans.reports import _bounds
+from gridlens.plans.periods import hour_bounds
 from gridlens.sources import sinks
-from gridlens.sources.tables import Tables
+from gridlens.sources.tables import Tables, use_utc
 from gridlens.streaming import refresh, status_stream
 
 LOG_GLOB = "job_status_log*.parquet"
@@ -24,7 +24,7 @@ LOG_GLOB = "job_status_log*.parquet"
 
 def stream_status_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly per-queue user job counts from the log read as a stream (closed hours)."""
-    Tables(spark, folder)
+    use_utc(spark)
     return status_stream.run_status_counts(spark, folder, sinks.scratch_path(spark, "status_counts"),
                                            sinks.scratch_path(spark, "status_counts_checkpoint"), LOG_GLOB)
 
@@ -45,7 +45,7 @@ def backfill_queue_workload(spark: SparkSession, folder: str) -> DataFrame:
     one job, replacing those hours; returns the stored table."""
     t = Tables(spark, folder)
     log = t.job_status_log
-    start, end = _bounds(log, "modificationtime")
+    start, end = hour_bounds(log, "modificationtime")
     report = _workload_report(t)
     target = sinks.scratch_path(spark, "workload")
     refresh.backfill(lambda s, e: report(log, s, e), start, end, target)

@@ -14,7 +14,7 @@ from gridlens.functions.names import is_phys
 from gridlens.operators import timings
 from gridlens.operators.jobs import consolidate_jobs
 from gridlens.plans import dataset_reports, queue_reports, ranking_reports, reports, stream_reports, timing_reports
-from gridlens.plans.reports import _bounds
+from gridlens.plans.periods import hour_bounds
 from gridlens.sources.tables import Tables
 from oracle import rows, spark_frame
 
@@ -30,7 +30,7 @@ def _same(a, b, cols=None):
 def test_long_task_jobs_equals_plain_windows(spark):
     """The skew-safe ordering equals windows over each task's jobs."""
     t = Tables(spark, data_dir(SF))
-    start, end = _bounds(t.tasks, "modificationtime")
+    start, end = hour_bounds(t.tasks, "modificationtime")
     got = timings.long_task_jobs(t.tasks, t.jobs, start, end)
     tk = t.tasks.filter((F.col("tasktype") == "anal") & F.col("status").isin("finished", "done")).select("jeditaskid")
     j = (consolidate_jobs(t.jobs, stores=("recent", "archive"))
