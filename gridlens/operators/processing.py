@@ -49,8 +49,9 @@ def dataset_job_processing(jobs: DataFrame, log: DataFrame, files: DataFrame, ta
     The log is read in five states (activated, running, transferring, merging,
     finished). ``queue_time`` runs from the previous such row to the running row,
     ``running_time`` to the next; ``postprocessing_time`` from the job's end to its last
-    change. Files and bytes read, and ``percent_processed``: the files read from the
-    dataset over the dataset's file count, half up to 2 decimals.
+    change. Files and bytes read (the job's own byte count when positive, else its
+    input files' bytes), and ``percent_processed``: the files read from the dataset
+    over the dataset's file count, half up to 2 decimals.
     """
     j = _processed_jobs(jobs, start, end)
     vol = job_input_volume(j, files)
@@ -65,7 +66,8 @@ def dataset_job_processing(jobs: DataFrame, log: DataFrame, files: DataFrame, ta
         "proddblock", "inputfiletype", "inputfileproject", "creationtime", "starttime", "endtime",
         "modificationtime", "running_time", "queue_time", "running_seconds",
         seconds("endtime", "modificationtime").alias("postprocessing_time"),
-        F.coalesce("n_files", F.lit(0)).alias("files_read"), F.coalesce("input_bytes", F.lit(0)).alias("bytes_read"),
+        F.coalesce("n_files", F.lit(0)).alias("files_read"),
+        F.coalesce("input_bytes", "inputfilebytes").alias("bytes_read"),
         "dataset_files", pct.alias("percent_processed"))
 
 
@@ -84,10 +86,11 @@ def processing_throughput(jobs: DataFrame, log: DataFrame, files: DataFrame, sta
           .withColumn("input_project", fields["input_project"])
           .withColumn("input_format", fields["input_format"])
           .withColumn("post", seconds("endtime", "modificationtime"))
-          .withColumn("rate", F.try_divide(F.col("input_bytes").cast("double"), F.col("running_seconds"))))
+          .withColumn("bytes_read", F.coalesce("input_bytes", "inputfilebytes"))
+          .withColumn("rate", F.try_divide(F.col("bytes_read").cast("double"), F.col("running_seconds"))))
     return df.groupBy("day", "computingsite", "cloud", "input_project", "input_format").agg(
         F.count_distinct("proddblock").alias("datasets"), F.count_distinct("pandaid").alias("jobs"),
-        F.sum("n_files").cast("long").alias("files"), F.sum("input_bytes").cast("long").alias("bytes"),
+        F.sum("n_files").cast("long").alias("files"), F.sum("bytes_read").cast("long").alias("bytes"),
         mean_half_up(F.sum("queue_time"), F.count("queue_time")).alias("avg_queue_time"),
         mean_half_up(F.sum("post"), F.count("post")).alias("avg_postprocessing_time"),
         round_half_up(F.avg("rate"), 2).alias("avg_read_rate"))
@@ -174,7 +177,7 @@ def dataset_attempt_history(tasks: DataFrame, task_datasets: DataFrame, jobs: Da
         F.min("starttime").alias("first_start"), F.max("endtime").alias("last_end"),
         F.sum(seconds("starttime", "endtime")).cast("long").alias("wall_time"),
         F.sum("cpuconsumptiontime").cast("long").alias("cpu_time"),
-        F.sum("n_files").cast("long").alias("files"), F.sum("input_bytes").cast("long").alias("bytes"),
+        F.sum("n_files").cast("long").alias("files"), F.sum("bytes_read").cast("long").alias("bytes"),
         F.sum("primary_bytes").cast("long").alias("primary_bytes"),
         F.sum("secondary_bytes").cast("long").alias("secondary_bytes"))
     fields = dataset_fields("datasetname", digits="dash")
