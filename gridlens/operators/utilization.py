@@ -300,7 +300,7 @@ def queue_runtime_weighted(log: DataFrame, start: datetime, end: datetime, hours
         *[first((st,)).alias(f"f_{st}") for st in FIRST_ENTRY],
         F.sum(F.when(s == "running", F.col("secs")).otherwise(0)).alias("run"),
         F.sum(F.when(s.isin(*WAIT_PARTS), F.col("secs")).otherwise(0)).alias("wait"),
-        *[F.sum(F.when(s == st, F.col("secs")).otherwise(0)).alias(st) for st in FINALIZING])
+        *[F.sum(F.when(s == st, F.col("secs")).otherwise(0)).alias(f"secs_{st}") for st in FINALIZING])
     flags = ("queued",) + FIRST_ENTRY
     for fl in flags:
         per_job = per_job.withColumn(fl, F.when(F.col(f"f_{fl}") >= lo, 1).otherwise(0))
@@ -308,11 +308,13 @@ def queue_runtime_weighted(log: DataFrame, start: datetime, end: datetime, hours
     for fl in flags:
         aggs += [F.sum(fl).cast("long").alias(fl),
                  F.sum(F.col(fl) * F.col("run")).cast("long").alias(f"{fl}_weighted")]
-    for m in ("wait", "run") + FINALIZING:
-        aggs += [round_half_up(F.avg(m), 0).alias(f"mean_{m}"),
-                 round_half_up(F.percentile(m, 0.5), 0).alias(f"median_{m}"),
-                 round_half_up(F.percentile(m, 0.25), 0).alias(f"low_{m}"),
-                 round_half_up(F.percentile(m, 0.75), 0).alias(f"high_{m}")]
+    # seconds per job; the finalizing states' flags carry the state names themselves
+    timed = {"wait": "wait", "run": "run", **{st: f"secs_{st}" for st in FINALIZING}}
+    for m, c in timed.items():
+        aggs += [round_half_up(F.avg(c), 0).alias(f"mean_{m}"),
+                 round_half_up(F.percentile(c, 0.5), 0).alias(f"median_{m}"),
+                 round_half_up(F.percentile(c, 0.25), 0).alias(f"low_{m}"),
+                 round_half_up(F.percentile(c, 0.75), 0).alias(f"high_{m}")]
     aggs += [F.count(F.lit(1)).alias("capacity"), F.sum("run").cast("long").alias("capacity_weighted")]
     out = (per_job.groupBy("tend", "computingsite").agg(*aggs)
            .withColumn("tstart", F.col("tend") - F.make_dt_interval(hours=F.lit(hours))))
