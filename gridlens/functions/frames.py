@@ -21,3 +21,17 @@ def with_scalars(df: DataFrame, one_row: DataFrame) -> DataFrame:
 def scalar(one_value: DataFrame) -> Column:
     """The single value of a one-row, one-column aggregate, as a scalar subquery."""
     return one_value.scalar()
+
+
+def left_join_null_safe(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+    """Left join on ``keys`` where NULL matches NULL (a NULL key is a group like any other).
+
+    The right side's key columns are renamed for the join and dropped afterwards, so the
+    result has the left side's key columns once.
+    """
+    r = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys], *[c for c in right.columns if c not in keys])
+    cond = None
+    for k in keys:
+        c = F.col(k).eqNullSafe(F.col(f"_r_{k}"))
+        cond = c if cond is None else cond & c
+    return left.join(r, cond, "left").drop(*[f"_r_{k}" for k in keys])

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridlens.functions.exprs import mean_half_up, ratio, round_half_up, seconds
+from gridlens.functions.frames import left_join_null_safe
 from gridlens.functions.names import dataset_fields, is_clean, is_phys
 from gridlens.functions.states import TASK_END
 from gridlens.operators.intervals import status_intervals
@@ -162,8 +163,8 @@ def dataset_attempt_history(tasks: DataFrame, task_datasets: DataFrame, jobs: Da
     att = tl.groupBy("jeditaskid", "attemptnr").agg(
         F.min("modificationtime").alias("attempt_start"),
         F.max(F.when(F.col("status").isin(*TASK_END), F.col("modificationtime"))).alias("attempt_finish"))
-    att = att.join(_latest_end_status(tl, ["jeditaskid", "attemptnr"], "not completed"),
-                   ["jeditaskid", "attemptnr"], "left").withColumn(
+    att = left_join_null_safe(att, _latest_end_status(tl, ["jeditaskid", "attemptnr"], "not completed"),
+                              ["jeditaskid", "attemptnr"]).withColumn(
         "attempt_status", F.coalesce("status", F.lit("not completed"))).drop("status")
     ready = (tl.filter(F.col("status") == "ready").groupBy("jeditaskid")
              .agg(F.min("modificationtime").alias("first_ready")))
@@ -177,7 +178,7 @@ def dataset_attempt_history(tasks: DataFrame, task_datasets: DataFrame, jobs: Da
         F.min("starttime").alias("first_start"), F.max("endtime").alias("last_end"),
         F.sum(seconds("starttime", "endtime")).cast("long").alias("wall_time"),
         F.sum("cpuconsumptiontime").cast("long").alias("cpu_time"),
-        F.sum("n_files").cast("long").alias("files"), F.sum("bytes_read").cast("long").alias("bytes"),
+        F.sum("n_files").cast("long").alias("files"), F.sum("input_bytes").cast("long").alias("bytes"),
         F.sum("primary_bytes").cast("long").alias("primary_bytes"),
         F.sum("secondary_bytes").cast("long").alias("secondary_bytes"))
     fields = dataset_fields("datasetname", digits="dash")

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridlens.functions.exprs import round_half_up, seconds
+from gridlens.functions.frames import left_join_null_safe
 from gridlens.functions.names import dataset_fields, is_clean, is_human, is_phys
 from gridlens.functions.states import TASK_END
 from gridlens.operators.intervals import status_intervals
@@ -269,7 +270,7 @@ def task_attempt_timings(tasks: DataFrame, task_datasets: DataFrame, task_log: D
             .agg(F.count_distinct("status").alias("k"), F.min("status").alias("st")))
     latest = ends.groupBy("jeditaskid", "attempt").agg(
         F.max_by(F.struct("k", "st"), F.col("modificationtime")).alias("_l"))
-    per = _attempt_measures(rows, F.lit(None).cast("string")).join(latest, ["jeditaskid", "attempt"], "left")
+    per = left_join_null_safe(_attempt_measures(rows, F.lit(None).cast("string")), latest, ["jeditaskid", "attempt"])
     per = per.withColumn("status", F.when(F.col("_l").isNull() | (F.col("_l.k") > 1), F.lit("unknown"))
                          .otherwise(F.col("_l.st")))
     opened = F.least(*[F.col(f"{st}_first") for st in ATTEMPT_OPENERS])
