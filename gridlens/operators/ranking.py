@@ -157,13 +157,14 @@ def queue_weights_hourly(enhanced: DataFrame, snapshots: DataFrame, at: datetime
 
     ``enhanced`` are hourly enhanced-utilization rows (``period``); the per-queue
     baseline covers ``[H - hours, H)`` of them, the global baseline a week of daily
-    queue snapshots before ``H``'s day. The job count includes transferring. Terms as in
-    the daily weight, the wait being the jobs' mean waiting time.
+    queue snapshots before ``H``'s day. ``job_count`` (queued + running + completed +
+    transferring) is added beside the rows' own ``jobs`` (distinct jobs with timings).
+    Terms as in the daily weight, the wait being the jobs' mean waiting time.
     """
     top = at.replace(minute=0, second=0, microsecond=0)
-    rows = enhanced.withColumn("jobs", _job_count(("transferring",)))
+    rows = enhanced.withColumn("job_count", _job_count(("transferring",)))
     cur = rows.filter(F.col("period") == F.lit(top - timedelta(hours=1)))
-    metrics = ["utilization", "fullness", "avg_waiting_time", "jobs"]
+    metrics = ["utilization", "fullness", "avg_waiting_time", "job_count"]
     h = rows.filter((F.col("period") >= F.lit(top - timedelta(hours=hours))) & (F.col("period") < F.lit(top)))
     per_key = h.groupBy("computingsite").agg(*[F.avg(m).alias(f"{m}_hist_pq") for m in metrics])
     day = top.date()
@@ -177,7 +178,7 @@ def queue_weights_hourly(enhanced: DataFrame, snapshots: DataFrame, at: datetime
         round_half_up(F.col("avg_waiting_time_hist_pq") - F.col("avg_waiting_time"), 4).alias("wait_diff_pq"),
         round_half_up(F.col("utilization_hist") - F.col("utilization"), 4).alias("utilization_diff"),
         round_half_up(F.col("fullness_hist") - F.col("fullness"), 4).alias("fullness_diff"))
-    return composite_score(df, [("efficiency", 1), ("jobs", 1), ("wait_diff_pq", 1),
+    return composite_score(df, [("efficiency", 1), ("job_count", 1), ("wait_diff_pq", 1),
                                 ("utilization_diff", 1), ("fullness_diff", 1)], name="queue_weight")
 
 
