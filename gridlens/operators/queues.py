@@ -15,8 +15,7 @@ from pyspark.sql import functions as F
 
 from gridlens.functions.exprs import mean_half_up, ratio, round_half_up, seconds
 from gridlens.functions.frames import with_scalars
-from gridlens.functions.states import (EXECUTING, FINALIZING, JOB_END, NOT_COMPLETED, WAIT4,
-                                       WAIT4S, lifecycle_rank)
+from gridlens.functions.states import FINALIZING, JOB_END, NOT_COMPLETED, WAIT4, WAIT4S, lifecycle_rank
 from gridlens.operators.intervals import (clip_intervals, collapse_phases, dedupe_log,
                                           lookback_rows, status_intervals)
 from gridlens.operators.jobs import consolidate_jobs
