@@ -31,7 +31,6 @@ from gridlens.llm.tables import bodies, body, in_blocks, row_key, staged
 
 CROWDED = 20_000
 TUPLES = "row long, name long, span long, width int, at int, starts array<int>"
-CUT = "doc_id {id}, n_bytes long, n_removed long, n_spans long, kept binary"
 
 
 def suffix_tuples(length: int, gram: int):
@@ -137,41 +136,44 @@ def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             removed.append(int(gone.sum()))
             spans.append(int(np.count_nonzero(np.diff(gone.astype(np.int8), prepend=0) == 1)))
             kept.append(np.frombuffer(text, np.uint8)[~gone].tobytes() if removed[-1] else text)
+        carried = [c for c in batch.schema.names if c not in ("body", "gone")]
         yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(removed, pa.int64()),
+            [*(batch.column(c) for c in carried), pa.array(sizes, pa.int64()), pa.array(removed, pa.int64()),
              pa.array(spans, pa.int64()), pa.array(kept, pa.binary())],
-            names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
+            names=[*carried, "n_bytes", "n_removed", "n_spans", "kept"])
 
 
 def remove_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 400,
-                          crowded: int = CROWDED) -> DataFrame:
+                          crowded: int = CROWDED, carry: tuple[str, ...] = ()) -> DataFrame:
     """Remove every byte covered by a string of ``length`` bytes that also starts elsewhere.
 
     Returns doc_id, n_bytes, n_removed, n_spans (maximal removed runs) and kept (the
     remaining bytes), one row per input row. A null text counts as empty; texts shorter
     than ``length`` stay whole; a repeated row counts as a second occurrence; an empty table
-    gives an empty result; other columns are not read.
+    gives an empty result. Of the other columns only those in ``carry`` are read and returned,
+    after doc_id.
 
     Names with more than ``crowded`` different surroundings are settled by counting hashed
     windows instead of by one task's sort, with the same result.
     """
     gram = max(1, length * 3 // 8)
-    texts = docs.select(row_key(id_col, text_col).alias("row"), F.col(id_col).alias("doc_id"), body(text_col).alias("body"))
+    texts = docs.select(row_key(id_col, text_col).alias("row"), F.col(id_col).alias("doc_id"),
+                        *[F.col(c) for c in carry], body(text_col).alias("body"))
     tuples = staged(texts.select("row", "body").mapInArrow(suffix_tuples(length, gram), TUPLES), "suffixes")
 
     names = (tuples.groupBy("name")
              .agg(F.sum(F.size("starts")).alias("n"), F.min("span").alias("least"), F.max("span").alias("most"))
              .filter("n > 1").select("name", (F.col("least") != F.col("most")).alias("differ")))
-    shared = tuples.join(names, "name")
+    shared = staged(tuples.join(names, "name"), "shared")
     everywhere = shared.filter("not differ").select("row", "starts", F.lit(0).alias("from"), F.col("width").alias("to"))
 
-    differing = staged(shared.filter("differ"), "differing")
+    differing = shared.filter("differ")
     spans = differing.groupBy("name", "span").agg(
         F.sum(F.size("starts")).alias("copies"),
         F.min(F.struct("row", F.col("starts")[0].alias("start"), "width", "at")).alias("one"))
     crowds = spans.groupBy("name").agg((F.count("*") > crowded).alias("crowded"))
     segments = (spans.join(crowds, "name").select("name", "span", "crowded", "one.*").join(texts, "row")
-                .select("doc_id", "name", "span", "crowded", "width", "at",
+                .select("doc_id", *carry, "name", "span", "crowded", "width", "at",
                         F.substring("body", F.col("start") + 1, F.col("at")).alias("head"),
                         F.substring("body", F.col("start") + F.col("at") + 1, F.col("width") - F.col("at") + length)
                         .alias("tail")))
@@ -192,5 +194,6 @@ def remove_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str
             .select("row", F.explode("starts").alias("start"), "from", "to").groupBy("row")
             .agg(F.collect_list(F.struct((F.col("start") + F.col("from")).alias("low"),
                                          (F.col("start") + F.col("to") + length).alias("high"))).alias("gone")))
-    schema = CUT.format(id=docs.schema[id_col].dataType.simpleString())
-    return texts.join(gone, "row", "left").select("doc_id", "body", "gone").mapInArrow(cut, schema)
+    kept = "".join(f"`{f.name}` {f.dataType.simpleString()}, " for f in texts.select("doc_id", *carry).schema)
+    return (texts.join(gone, "row", "left").select("doc_id", *carry, "body", "gone")
+            .mapInArrow(cut, f"{kept}n_bytes long, n_removed long, n_spans long, kept binary"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -35,7 +36,7 @@ def bodies(batch: pa.RecordBatch, column: str = "body") -> list[bytes]:
     return batch.column(column).to_pylist()
 
 
-def in_blocks(texts: list[bytes], size: int = 1 << 20) -> Iterator[tuple[int, int]]:
+def in_blocks(texts: list[bytes], size: int = 1 << 19) -> Iterator[tuple[int, int]]:
     """Index ranges of consecutive texts of about ``size`` bytes together."""
     first, total = 0, 0
     for i, t in enumerate(texts):
@@ -47,6 +48,18 @@ def in_blocks(texts: list[bytes], size: int = 1 << 20) -> Iterator[tuple[int, in
         yield first, len(texts)
 
 
+def word_spans(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The joined texts as bytes, each word's start and end there, and words up to each text's end.
+
+    Words are runs without the ASCII blanks (space, and tab to carriage return).
+    """
+    data = np.frombuffer(b"\n".join(texts) + b"\n", np.uint8)
+    blank = (data == 32) | ((data >= 9) & (data <= 13))
+    edge = np.flatnonzero(np.diff(blank, prepend=True))
+    starts, ends = edge[::2], edge[1::2]
+    return data, starts, ends, np.searchsorted(starts, np.cumsum([len(t) + 1 for t in texts]))
+
+
 def components(links: DataFrame, name: str = "components") -> DataFrame:
     """Smallest id reachable from each linked id: (id, component).
 
