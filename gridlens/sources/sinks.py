@@ -36,6 +36,13 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return os.path.join(base, f"{name}-{uuid.uuid4().hex}")
 
 
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a table folder holds anything, on any file system that Spark reads."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = target.getFileSystem(spark._jsc.hadoopConfiguration())
+    return files.exists(target) and len(files.listStatus(target)) > 0
+
+
 def conform(df: DataFrame, types: Mapping[str, str], fill_numeric: bool = False) -> DataFrame:
     """Cast the columns named in ``types`` (name -> Spark type); other columns keep
     type and value. A value that cannot be cast becomes NULL. With ``fill_numeric``
