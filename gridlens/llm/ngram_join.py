@@ -9,7 +9,7 @@ is formed only where an entry can reach the bound:
    first, so boilerplate that many documents share brings no pairs.
 2. *Blocks.* For each n-gram in those prefixes the document with the least key leads; all
    that it leads form a block, which holds every pair that could link through that n-gram.
-   Large blocks are divided, and each pair of parts is multiplied on its own.
+   A document whose size fits no other in the block leaves it. Large blocks are divided, and each pair of parts is multiplied on its own.
 3. *Counts.* A task multiplies its block by columns, compares the counts with the bound that
    follows from both sizes, and returns one link per document instead of all pairs.
 
@@ -57,12 +57,23 @@ def gram_sets(texts: list[bytes], n: int) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(rows), np.concatenate(grams)
 
 
+def _set_keys(row: np.ndarray, gram: np.ndarray, texts: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash, size and end of each text's set among the sorted n-grams."""
+    size = np.bincount(row, minlength=texts)
+    ends = np.cumsum(size)
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(gram.view(np.uint64)))])
+    return mix(sums[ends] - sums[ends - size] + size.astype(np.uint64)).view(np.int64), size, ends
+
+
 def frequent(n: int):
-    """N-grams that several texts of a batch hold, with their number of texts."""
+    """N-grams that several different sets of a batch hold, with their number of sets."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            grams, count = np.unique(gram_sets(bodies(batch), n)[1], return_counts=True)
-            many = count >= 4
+            row, gram = gram_sets(bodies(batch), n)
+            once = np.zeros(batch.num_rows, bool)
+            once[np.unique(_set_keys(row, gram, batch.num_rows)[0], return_index=True)[1]] = True
+            grams, count = np.unique(gram[once[row]], return_counts=True)
+            many = count > 1
             yield pa.RecordBatch.from_arrays([pa.array(grams[many]), pa.array(count[many])], names=["gram", "n"])
     return run
 
@@ -83,10 +94,7 @@ def prefixes(n: int, percent: int, common: np.ndarray):
             at = np.searchsorted(sorted_common, gram)
             at[at == len(common)] = 0
             level = np.where(sorted_common[at] == gram, by_value[at] + 1, 0) if len(common) else np.zeros(len(gram), np.int64)
-            size = np.bincount(row, minlength=len(texts))
-            ends = np.cumsum(size)
-            sums = np.concatenate([[0], np.cumsum(mix(gram.view(np.uint64)))]).astype(np.uint64)
-            keys = mix(sums[ends] - sums[ends - size] + size.astype(np.uint64)).view(np.int64)
+            keys, size, ends = _set_keys(row, gram, len(texts))
             order = np.lexsort((gram, level, row))
             gram, level = gram[order], level[order]
             for key, m, end in zip(keys.tolist(), size.tolist(), ends.tolist()):
@@ -188,7 +196,7 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     texts = docs.select(row_key(id_col, text_col).alias("row"), F.col(id_col).alias("doc_id"), body(text_col).alias("body"))
     kind = docs.schema[id_col].dataType.simpleString()
     counted = (texts.select("body").mapInArrow(frequent(n), "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
-               .filter("n >= 64").orderBy(F.desc("n")).limit(COMMON).select("gram").toArrow())
+               .filter("n >= 4").orderBy(F.desc("n")).limit(COMMON).select("gram").toArrow())
     common = counted.column("gram").to_numpy()[::-1].copy()
     rows = staged(texts.mapInArrow(prefixes(n, percent, common),
                                    f"row long, doc_id {kind}, key long, n_shingles long, grams array<long>, hot int"), "prefixes")
@@ -199,14 +207,18 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     led = rare.withColumn("leader", F.min("key").over(Window.partitionBy("gram")))
     led_hot = hot.join(hot.groupBy("gram").agg(F.min("key").alias("leader")), "gram")
     followers = staged(led.unionByName(led_hot).filter("key <> leader").select("leader", "key").distinct(), "followers")
-    sizes = followers.groupBy("leader").agg(F.ceil((F.count("*") + 1) / PART).cast("int").alias("parts"))
-    members = (followers.unionByName(sizes.select("leader", F.col("leader").alias("key"))).join(sizes, "leader")
-               .withColumn("part", F.pmod("key", "parts").cast("int")))
+    classes = rows.filter("n_shingles > 0").groupBy("key").agg(F.min("doc_id").alias("first"), F.min("row").alias("row"),
+                                                               F.first("n_shingles").alias("n"))
+    by_size = Window.partitionBy("leader").orderBy("n", "key")
+    fits = (100 * F.lag("n").over(by_size) >= percent * F.col("n")) | (100 * F.col("n") >= percent * F.lead("n").over(by_size))
+    members = staged(followers.unionByName(followers.select("leader", F.col("leader").alias("key")).distinct())
+                     .join(classes.select("key", "n"), "key").withColumn("fits", fits).filter("fits").select("leader", "key"), "members")
+    sizes = members.groupBy("leader").agg(F.ceil(F.count("*") / PART).cast("int").alias("parts"))
+    members = members.join(sizes, "leader").withColumn("part", F.pmod("key", "parts").cast("int"))
     blocks = members.select("key", F.explode(F.transform(
         F.sequence(F.lit(0), F.col("parts") - 1),
         lambda other: F.xxhash64("leader", F.least("part", other), F.greatest("part", other)))).alias("block"))
 
-    classes = rows.filter("n_shingles > 0").groupBy("key").agg(F.min("doc_id").alias("first"), F.min("row").alias("row"))
     needed = members.select("key").distinct().join(classes, "key").select("key", "row")
     sets = (texts.select("row", "body").join(needed, "row").dropDuplicates(["key"]).select("key", "body")
             .mapInArrow(sets_of(n), "key long, grams array<long>"))
