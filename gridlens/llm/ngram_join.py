@@ -31,6 +31,7 @@ from gridlens.llm.tables import bodies, body, components, in_blocks, row_key, st
 COMMON = 1_000_000
 PART = 256
 COLUMNS = 4096
+HASH_BYTES = 5
 
 
 def gram_sets(texts: list[bytes], n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -111,14 +112,24 @@ def prefixes(n: int, percent: int, common: np.ndarray):
     return run
 
 
-def sets_of(n: int):
+def block_members(n: int):
+    """The n-gram set of each text, once for every block that it belongs to.
+
+    Sets travel as 5 bytes a hash: among sets of a thousand n-grams one pair in a million
+    counts one n-gram too many.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             row, gram = gram_sets(bodies(batch), n)
-            ends = np.searchsorted(row, np.arange(batch.num_rows + 1))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("key"), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(gram))],
-                names=["key", "grams"])
+            ends = np.searchsorted(row, np.arange(batch.num_rows + 1)) * HASH_BYTES
+            packed = np.ascontiguousarray(gram.view(np.uint8).reshape(-1, 8)[:, :HASH_BYTES]).tobytes()
+            sets = pa.array([packed[a:b] for a, b in zip(ends, ends[1:])], pa.binary())
+            blocks = batch.column("blocks")
+            for low in range(0, batch.num_rows, 500):
+                part = blocks.slice(low, 500)
+                owner = pa.array(np.repeat(np.arange(len(part)), part.value_lengths().to_numpy(zero_copy_only=False)) + low)
+                yield pa.RecordBatch.from_arrays([part.flatten(), batch.column("key").take(owner), sets.take(owner)],
+                                                 names=["block", "key", "grams"])
     return run
 
 
@@ -167,8 +178,11 @@ def multiply(percent: int):
 def _multiply(table: pa.Table, percent: int) -> pa.RecordBatch:
     table = table.combine_chunks()
     block, keys = table.column("block").to_numpy(), table.column("key").to_numpy()
-    lists = table.column("grams").combine_chunks()
-    sizes, grams = lists.value_lengths().to_numpy(zero_copy_only=False).astype(np.int64), lists.flatten().to_numpy()
+    sets = table.column("grams").to_pylist()
+    sizes = np.array([len(s) // HASH_BYTES for s in sets])
+    wide = np.zeros((int(sizes.sum()), 8), np.uint8)
+    wide[:, :HASH_BYTES] = np.frombuffer(b"".join(sets), np.uint8).reshape(-1, HASH_BYTES)
+    grams = wide.view(np.int64).ravel()
     ends = np.concatenate([[0], np.cumsum(sizes)])
     edges = np.append(np.flatnonzero(np.diff(block, prepend=~block[:1])), len(block))
     a, b = [], []
@@ -219,11 +233,10 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         F.sequence(F.lit(0), F.col("parts") - 1),
         lambda other: F.xxhash64("leader", F.least("part", other), F.greatest("part", other)))).alias("block"))
 
-    needed = members.select("key").distinct().join(classes, "key").select("key", "row")
-    sets = (texts.select("row", "body").join(needed, "row").dropDuplicates(["key"]).select("key", "body")
-            .mapInArrow(sets_of(n), "key long, grams array<long>"))
-    links = (blocks.join(sets, "key").repartition("block").sortWithinPartitions("block")
-             .mapInArrow(multiply(percent), "a long, b long"))
+    needed = blocks.groupBy("key").agg(F.collect_list("block").alias("blocks")).join(classes, "key").select("key", "row", "blocks")
+    links = (texts.select("row", "body").join(needed, "row").select("key", "body", "blocks")
+             .mapInArrow(block_members(n), "block long, key long, grams binary")
+             .repartition("block").sortWithinPartitions("block").mapInArrow(multiply(percent), "a long, b long"))
     named = classes.select(F.col("key"), F.col("first"))
     edges = (links.join(named.toDF("a", "first_a"), "a").join(named.toDF("b", "first_b"), "b")
              .select(F.col("first_a").alias("a"), F.col("first_b").alias("b")))

@@ -67,8 +67,8 @@ def components(links: DataFrame, name: str = "components") -> DataFrame:
     id's neighbours, then the label of that label, so long chains close in few rounds; both
     steps are aggregates and joins, so one huge group is spread over tasks.
     """
-    edges = staged(links.select("a", "b").unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-                   .filter("a <> b").distinct(), name)
+    both = F.inline(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b"))))
+    edges = staged(links.filter("a <> b").select(both).distinct(), name)
     labels = staged(edges.groupBy(F.col("a").alias("id"))
                     .agg(F.min("b").alias("near")).select("id", F.least("id", "near").alias("component")), name)
     while True:
