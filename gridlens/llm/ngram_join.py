@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from gridlens.llm.rolling import Rolling, mix
 from gridlens.llm.tables import bodies, body, components, in_blocks, row_key, staged, word_spans
 
-COMMON = 1_000_000
+COMMON = 2_000_000
 PART = 256
 COLUMNS = 4096
 HASH_BYTES = 5
@@ -210,7 +210,7 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     texts = docs.select(row_key(id_col, text_col).alias("row"), F.col(id_col).alias("doc_id"), body(text_col).alias("body"))
     kind = docs.schema[id_col].dataType.simpleString()
     counted = (texts.select("body").mapInArrow(frequent(n), "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
-               .filter("n >= 4").orderBy(F.desc("n")).limit(COMMON).select("gram").toArrow())
+               .orderBy(F.desc("n")).limit(COMMON).select("gram").toArrow())
     common = counted.column("gram").to_numpy()[::-1].copy()
     rows = staged(texts.mapInArrow(prefixes(n, percent, common),
                                    f"row long, doc_id {kind}, key long, n_shingles long, grams array<long>, hot int"), "prefixes")
