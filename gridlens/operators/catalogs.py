@@ -88,8 +88,8 @@ def queue_catalog(docs: DataFrame, with_rse: bool = True) -> DataFrame:
     if not with_rse:
         return out.drop("astorages")
     endpoints = F.array_distinct(F.filter(
-        F.flatten(F.map_values(F.coalesce("astorages", F.create_map().cast(
-            MapType(StringType(), ArrayType(StringType())))))),
+        F.flatten(F.filter(F.map_values(F.coalesce("astorages", F.create_map().cast(
+            MapType(StringType(), ArrayType(StringType()))))), lambda rses: rses.isNotNull())),
         lambda x: x.contains(DATA_ENDPOINT_MARKERS[0]) | x.contains(DATA_ENDPOINT_MARKERS[1])))
     endpoints = F.filter(endpoints, lambda x: x.isNotNull())
     return (

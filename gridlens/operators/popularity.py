@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date, datetime, timedelta
+from datetime import date, datetime, time, timedelta, timezone
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +12,7 @@ from gridlens.functions.names import dataset_fields, format_short_with_digits, i
 from gridlens.functions.states import JOB_END, TASK_BAD
 from gridlens.operators.jobs import consolidate_jobs
 from gridlens.operators.tasks import task_inputs
+from gridlens.sources.sinks import replace_period
 
 NAME_COLUMNS = ("scope", "input_project", "n_dataset", "process_desc", "prod_step", "input_format",
                 "input_format_short", "input_format_desc", "process_tags", "tid")
@@ -31,8 +32,8 @@ def daily_dataset_usage(tasks: DataFrame, task_datasets: DataFrame, start: date,
     row per task and input name, with the parsed name fields (``input_format_short``
     keeps its digits). All days come from one pass: the day is a column.
     """
-    lo = datetime.combine(start - timedelta(days=1), datetime.min.time())
-    hi = datetime.combine(end - timedelta(days=1), datetime.min.time())
+    lo = datetime.combine(start - timedelta(days=1), time.min, timezone.utc)
+    hi = datetime.combine(end - timedelta(days=1), time.min, timezone.utc)
     df = task_inputs(tasks, task_datasets, "anal", "creationdate", lo, hi,
                      exclude_states=TASK_BAD, names=("DAOD",))
     f = dataset_fields(F.col("datasetname"), "keep")
@@ -50,7 +51,7 @@ def daily_dataset_usage(tasks: DataFrame, task_datasets: DataFrame, start: date,
 def group_popularity(tasks: DataFrame, task_datasets: DataFrame, day: date, days: int = 7) -> DataFrame:
     """Distinct analysis tasks and datasets per share, user, format and project over
     ``[D - days, D)`` for human users' physics inputs."""
-    d = datetime.combine(day, datetime.min.time())
+    d = datetime.combine(day, time.min, timezone.utc)
     df = task_inputs(tasks, task_datasets, "anal", "creationdate", d - timedelta(days=days), d,
                      exclude_states=TASK_BAD, names=("PHYS",), human=True)
     f = dataset_fields(F.col("datasetname"), "keep")
@@ -89,34 +90,22 @@ def lifetime_table(lifetime: DataFrame) -> DataFrame:
                            "n_tasks", "start_usage", "end_usage", "usage_period")
 
 
-def popularity_increment(stored: DataFrame, usage: DataFrame, week: date) -> DataFrame:
-    """Merge one week's usage ``[W, W + 7d)`` into a stored lifetime table.
+def apply_week(stored: DataFrame, weeks: str, usage: DataFrame, week: date) -> DataFrame:
+    """Merge the usage of ``[week, week + 7d)`` into a stored lifetime table.
 
-    New names are inserted; on a match the task counts add, the start stays and the
-    end and period are updated; unmatched stored rows stay. A stored row whose end is
-    already inside or after the week has taken this week's usage, so it is left as it
-    is: applying a week twice equals applying it once.
+    ``weeks`` is a table folder that keeps each week's contribution apart from ``stored``, the
+    table before any of them. Applying a week again, also with more usage than before, replaces
+    its contribution, so the result equals applying it once in full. Task counts add, the start
+    stays, the end and period follow, and names without new usage stay.
     """
-    w0, w1 = week, week + timedelta(days=7)
-    wk = usage.filter((F.col("datetime") >= F.lit(w0)) & (F.col("datetime") < F.lit(w1)))
-    delta = lifetime_table(popularity_lifetime(wk)).alias("new")
-    cur = stored.alias("cur")
-    j = cur.join(delta, F.col("cur.datasetname") == F.col("new.datasetname"), "full")
-    matched = F.col("cur.datasetname").isNotNull() & F.col("new.datasetname").isNotNull()
-    fresh = matched & (F.col("cur.end_usage") < F.lit(w0))
-    out = []
-    for c in UPSERT_COLUMNS:
-        cur_c, new_c = F.col(f"cur.{c}"), F.col(f"new.{c}")
-        if c == "n_tasks":
-            v = F.when(fresh, cur_c + new_c)
-        elif c == "end_usage":
-            v = F.when(fresh, new_c)
-        elif c == "usage_period":
-            v = F.when(fresh, F.datediff(F.col("new.end_usage"), F.col("cur.start_usage")).cast("long"))
-        else:
-            v = F.when(fresh, cur_c)
-        out.append(v.when(F.col("cur.datasetname").isNull(), new_c).otherwise(cur_c).alias(c))
-    return j.select(*out)
+    wk = usage.filter((F.col("datetime") >= F.lit(week)) & (F.col("datetime") < F.lit(week + timedelta(days=7))))
+    replace_period(lifetime_table(popularity_lifetime(wk)).withColumn("week", F.lit(week)), weeks, "week")
+    contributed = wk.sparkSession.read.parquet(weeks)
+    order = F.coalesce("week", F.lit("0001-01-01").cast("date"))
+    first = [F.min_by(c, order).alias(c) for c in ("input_format_short", "format_desc", "input_project")]
+    return (stored.withColumn("week", F.lit(None).cast("date")).unionByName(contributed).groupBy("datasetname")
+            .agg(*first, F.sum("n_tasks").alias("n_tasks"), F.min("start_usage").alias("start_usage"), F.max("end_usage").alias("end_usage"))
+            .withColumn("usage_period", F.datediff("end_usage", "start_usage").cast("long")).select(*UPSERT_COLUMNS))
 
 
 def weekly_usage_grid(usage: DataFrame, format_short: str | None = None, project: str | None = None,
@@ -126,7 +115,7 @@ def weekly_usage_grid(usage: DataFrame, format_short: str | None = None, project
 
     The grid is built per dataset by exploding its week sequence, so no cross join is
     planned; the counts are one aggregate and a left join on (dataset, week). Without
-    explicit bounds, the weeks of the least and greatest usage date are used (one
+    explicit bounds, the weeks of the least and greatest date of all usage are used (one
     scalar aggregate).
     """
     u = usage
@@ -139,7 +128,8 @@ def weekly_usage_grid(usage: DataFrame, format_short: str | None = None, project
     u = u.withColumn("week", F.to_date(F.date_trunc("week", "datetime")))
     counts = u.groupBy("datasetname", "week").agg(F.count_distinct("jeditaskid").alias("n_tasks"))
     if first is None or last is None:
-        b = u.agg(F.min("week").alias("lo"), F.max("week").alias("hi")).first()
+        week = F.to_date(F.date_trunc("week", "datetime"))
+        b = usage.agg(F.min(week).alias("lo"), F.max(week).alias("hi")).first()
         first = first or b["lo"]
         last = last or b["hi"]
     datasets = u.select("datasetname").distinct()
@@ -167,7 +157,7 @@ def usage_sequences(grid: DataFrame, at: date) -> DataFrame:
 def datasets_at_queues(jobs: DataFrame, day: date) -> DataFrame:
     """Per dataset, queue, share, file type, project, processing type and user: rounded
     means of ended user jobs changed in ``[D - 1d, D)`` (NULLs skipped by each mean)."""
-    d = datetime.combine(day, datetime.min.time())
+    d = datetime.combine(day, time.min, timezone.utc)
     t = F.col("modificationtime")
     j = (consolidate_jobs(jobs)
          .filter((F.col("prodsourcelabel") == "user") & F.col("jobstatus").isin(*JOB_END)
@@ -196,8 +186,8 @@ def dataset_task_users(jobs: DataFrame, start: date, end: date) -> DataFrame:
     t = F.col("modificationtime")
     j = (consolidate_jobs(jobs, stores=("defined", "waiting", "active", "recent"))
          .filter((F.col("prodsourcelabel") == "user")
-                 & (t >= F.lit(datetime.combine(start, datetime.min.time())))
-                 & (t < F.lit(datetime.combine(end, datetime.min.time())))
+                 & (t >= F.lit(datetime.combine(start, time.min, timezone.utc)))
+                 & (t < F.lit(datetime.combine(end, time.min, timezone.utc)))
                  & is_daod("proddblock") & is_clean("proddblock")))
     return j.select(F.col("proddblock").alias("datasetname"), F.to_date(t).alias("datetime"),
                     "jeditaskid", "computingsite", "inputfileproject", "inputfiletype",

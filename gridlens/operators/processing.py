@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridlens.functions.exprs import mean_half_up, ratio, round_half_up, seconds
@@ -76,7 +76,7 @@ def processing_throughput(jobs: DataFrame, log: DataFrame, files: DataFrame, sta
                           end: datetime) -> DataFrame:
     """Per UTC day of the running row, queue, cloud, project and file type (digits as
     dashes) for share ``User Analysis``: distinct datasets and jobs, files and bytes
-    read, mean queue and post-processing time, and the mean per-job read rate (bytes
+    read (a requeued job counts on the day of its last running row), mean queue and post-processing time, and the mean per-job read rate (bytes
     per running second)."""
     j = _processed_jobs(jobs, start, end).filter(F.col("gshare") == "User Analysis")
     vol = job_input_volume(j, files)
@@ -84,6 +84,7 @@ def processing_throughput(jobs: DataFrame, log: DataFrame, files: DataFrame, sta
     fields = dataset_fields("proddblock", digits="dash")
     df = (j.join(rr, "pandaid").join(vol, "pandaid", "left")
           .withColumn("day", F.to_date("running_time"))
+          .withColumn("last", F.row_number().over(Window.partitionBy("pandaid").orderBy(F.desc("running_time"))) == 1)
           .withColumn("input_project", fields["input_project"])
           .withColumn("input_format", fields["input_format"])
           .withColumn("post", seconds("endtime", "modificationtime"))
@@ -91,7 +92,8 @@ def processing_throughput(jobs: DataFrame, log: DataFrame, files: DataFrame, sta
           .withColumn("rate", F.try_divide(F.col("bytes_read").cast("double"), F.col("running_seconds"))))
     return df.groupBy("day", "computingsite", "cloud", "input_project", "input_format").agg(
         F.count_distinct("proddblock").alias("datasets"), F.count_distinct("pandaid").alias("jobs"),
-        F.sum("n_files").cast("long").alias("files"), F.sum("bytes_read").cast("long").alias("bytes"),
+        F.sum(F.when(F.col("last"), F.col("n_files"))).cast("long").alias("files"),
+        F.sum(F.when(F.col("last"), F.col("bytes_read"))).cast("long").alias("bytes"),
         mean_half_up(F.sum("queue_time"), F.count("queue_time")).alias("avg_queue_time"),
         mean_half_up(F.sum("post"), F.count("post")).alias("avg_postprocessing_time"),
         round_half_up(F.avg("rate"), 2).alias("avg_read_rate"))
@@ -110,7 +112,7 @@ def dataset_queue_daily(tasks: DataFrame, task_datasets: DataFrame, jobs: DataFr
     ti = task_inputs(tasks, task_datasets, "anal", "modificationtime", start, end,
                      states=("finished", "done", "failed"), names=("DAOD", "CLEAN"))
     ti = ti.filter(F.col("endtime").isNotNull()).select(
-        "jeditaskid", "datasetname", F.to_date("modificationtime").alias("day"))
+        "jeditaskid", "datasetname", F.to_date("modificationtime").alias("day")).distinct()
     j = consolidate_jobs(jobs, columns=("jeditaskid", "proddblock")).select(
         "pandaid", "jeditaskid", F.col("proddblock").alias("datasetname"))
     tj = ti.join(j, ["jeditaskid", "datasetname"])
@@ -138,7 +140,7 @@ def dataset_attempt_history(tasks: DataFrame, task_datasets: DataFrame, jobs: Da
     CPU time, files and bytes (primary and secondary), and attempt timings.
 
     Tasks of ``tasktype`` that ended, changed in [start, end) and were created within
-    ``created_within`` before ``end``; physics primary inputs (also clean for analysis).
+    ``created_within`` before their last change; physics primary inputs (also clean for analysis).
     Jobs are archived jobs of the task on that dataset that read input files. Attempts
     come from the task log per logged attempt number: start is its first row, finish
     its latest end row, status the strictly latest end state (else ``not completed``).
@@ -148,8 +150,8 @@ def dataset_attempt_history(tasks: DataFrame, task_datasets: DataFrame, jobs: Da
     names = ("PHYS", "CLEAN") if tasktype == "anal" else ("PHYS",)
     ti = task_inputs(tasks, task_datasets, tasktype, "modificationtime", start, end,
                      states=TASK_END, names=names)
-    ti = ti.filter(F.col("creationdate") >= F.lit(end - created_within)).select(
-        "jeditaskid", "datasetname", "username", "gshare")
+    ti = ti.filter(F.col("creationdate") >= F.col("modificationtime") - F.lit(created_within)).select(
+        "jeditaskid", "datasetname", "username", "gshare").distinct()
     j = (consolidate_jobs(jobs, stores=("recent", "archive"))
          .join(ti.select("jeditaskid").distinct(), "jeditaskid", "left_semi"))
     vol = job_input_volume(j, files).filter(F.col("n_files") > 0)

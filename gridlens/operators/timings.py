@@ -117,12 +117,11 @@ def job_timings_rollup(timings: DataFrame) -> DataFrame:
             F.min("creationtime").alias("first_creation"), F.max("endtime").alias("last_end"),
             F.sum("inputfilebytes").alias("input_bytes"), F.sum("outputfilebytes").alias("output_bytes")]
     for c in times:
-        w = F.coalesce(F.col(weights[c]), F.lit(0))
+        w = F.coalesce(F.col(weights[c]), F.lit(0)).cast("decimal(19,0)")
         aggs += [F.sum(c).alias(f"sum_{c}"), round_half_up(F.avg(c), 2).alias(f"avg_{c}"),
-                 round_half_up(F.try_divide(F.sum(F.col(c) * w), F.sum(w)), 2).alias(f"weighted_{c}")]
-    out = df.groupBy("datetime", *keys).agg(*aggs)
-    return out.withColumn("cpu_walltime_ratio", round_half_up(
-        F.try_divide(F.col("avg_cpuconsumptiontime"), F.col("avg_execution_time")), 2))
+                 round_half_up(F.try_divide(F.sum(F.col(c).cast("decimal(18,0)") * w).cast("double"), F.sum(w).cast("double")), 2).alias(f"weighted_{c}")]
+    ratio = F.try_divide(F.avg("cpuconsumptiontime"), F.avg("execution_time"))
+    return df.groupBy("datetime", *keys).agg(*aggs, round_half_up(ratio, 2).alias("cpu_walltime_ratio"))
 
 
 def _task_rows_profile(timed: Iterable[str], entries: Iterable[str]) -> list[Column]:

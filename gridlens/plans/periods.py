@@ -7,7 +7,7 @@ later steps read several times.
 
 from __future__ import annotations
 
-from datetime import date, datetime, timedelta
+from datetime import date, datetime, time, timedelta, timezone
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,21 +16,18 @@ from gridlens.sources.sinks import scratch_path
 
 
 def hour_bounds(df: DataFrame, col: str) -> tuple[datetime, datetime]:
-    """First hour and the hour after the newest value of a time column."""
-    r = df.agg(F.date_trunc("hour", F.min(col)).alias("lo"),
-               (F.date_trunc("hour", F.max(col)) + F.expr("INTERVAL 1 HOUR")).alias("hi")).first()
-    lo, hi = r["lo"], r["hi"]
-    if lo is None:
-        lo = hi = datetime(1970, 1, 1)
-    return lo, hi
+    """First hour and the hour after the newest value of a time column, as UTC times."""
+    r = df.agg(F.unix_timestamp(F.date_trunc("hour", F.min(col))).alias("lo"),
+               F.unix_timestamp(F.date_trunc("hour", F.max(col)) + F.expr("INTERVAL 1 HOUR")).alias("hi")).first()
+    return datetime.fromtimestamp(r["lo"] or 0, timezone.utc), datetime.fromtimestamp(r["hi"] or 0, timezone.utc)
 
 
 def day_bounds(df: DataFrame, col: str) -> tuple[datetime, datetime]:
     """First day and the day after the newest value of a time column."""
     lo, hi = hour_bounds(df, col)
     last = (hi - timedelta(hours=1)).date()
-    return datetime.combine(lo.date(), datetime.min.time()), datetime.combine(
-        last + timedelta(days=1), datetime.min.time())
+    return datetime.combine(lo.date(), time.min, timezone.utc), datetime.combine(
+        last + timedelta(days=1), time.min, timezone.utc)
 
 
 def last_day(df: DataFrame, col: str) -> date | None:

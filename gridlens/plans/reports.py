@@ -19,6 +19,7 @@ from gridlens.operators import jobs as jobops
 from gridlens.sources import landing, sinks
 from gridlens.plans.periods import day_bounds, first_day, hour_bounds, last_day, staged
 from gridlens.sources.tables import Tables
+from gridlens.streaming.refresh import replace_hours
 
 
 def hourly_queue_workload(spark: SparkSession, folder: str) -> DataFrame:
@@ -70,7 +71,8 @@ def queue_daily_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """Daily queue snapshot for every day of the log."""
     log = Tables(spark, folder).job_status_log
     start, end = day_bounds(log, "modificationtime")
-    return queues.queue_daily_snapshot(log, start, end)
+    daily = queues.queue_daily_snapshot(log, start, end)
+    return _written(daily, "datetime", daily.columns)
 
 
 def queue_occupancy(spark: SparkSession, folder: str) -> DataFrame:
@@ -91,7 +93,10 @@ def hourly_transfers_by_nucleus(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly transferring jobs per queue and nucleus for every hour of the log."""
     t = Tables(spark, folder)
     start, end = hour_bounds(t.job_status_log, "modificationtime")
-    return queues.transfers_by_nucleus(t.job_status_log, t.jobs, start, end)
+    hourly = queues.transfers_by_nucleus(t.job_status_log, t.jobs, start, end)
+    path = sinks.scratch_path(spark, "transfers")
+    replace_hours(hourly, path, "start_time", start, end)
+    return spark.read.schema(hourly.schema).parquet(path).select(*hourly.columns)
 
 
 def running_slots_by_activity(spark: SparkSession, folder: str) -> DataFrame:
@@ -228,7 +233,7 @@ def weekly_popularity_upsert(spark: SparkSession, folder: str) -> DataFrame:
     stored_path = sinks.scratch_path(spark, "lifetime")
     stored = popularity.lifetime_table(popularity.popularity_lifetime(u.filter(F.col("datetime") < F.lit(week))))
     stored.write.mode("overwrite").parquet(stored_path)
-    merged = popularity.popularity_increment(spark.read.parquet(stored_path), u, week)
+    merged = popularity.apply_week(spark.read.parquet(stored_path), sinks.scratch_path(spark, "weeks"), u, week)
     out_path = sinks.scratch_path(spark, "lifetime")
     merged.write.mode("overwrite").parquet(out_path)
     return spark.read.parquet(out_path).select(*popularity.UPSERT_COLUMNS)
@@ -289,7 +294,8 @@ def dataset_replicas(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     day = last_day(t.jobs, "modificationtime")
     used = _task_users(t).filter(F.col("datetime") == F.lit(day))
-    return replicas.dataset_replicas(used, t.replicas, t.rules, t.dataset_metadata, day)
+    found = replicas.dataset_replicas(used, t.replicas, t.rules, t.dataset_metadata, day)
+    return _written(found, "datetime", found.columns, ["scope", "name"])
 
 
 def replica_summary(spark: SparkSession, folder: str) -> DataFrame:

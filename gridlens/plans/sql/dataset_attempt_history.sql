@@ -1,8 +1,7 @@
 -- Per ended analysis task (created within 100 days), clean physics input, logged attempt, queue
 -- and job state: archived jobs of the task on that dataset that read input files, placed in the
 -- attempts they fall in, with job, time, file and byte totals and attempt timings.
-WITH te AS (SELECT date_trunc('hour', max(modificationtime)) + INTERVAL 1 HOUR AS t_end FROM tasks),
-d AS (
+WITH d AS (
   SELECT * FROM (
     SELECT *, row_number() OVER (PARTITION BY datasetid ORDER BY jeditaskid) AS rn
     FROM task_datasets WHERE type = 'input' AND masterid IS NULL) WHERE rn = 1
@@ -11,8 +10,8 @@ d AS (
     AND datasetname NOT LIKE '%hlt%' AND datasetname NOT LIKE '%calibration%'
 ),
 ti AS (
-  SELECT t.jeditaskid, d.datasetname, t.username, t.gshare FROM tasks t JOIN d ON d.jeditaskid = t.jeditaskid, te
-  WHERE t.tasktype = 'anal' AND t.status IN ('finished', 'failed', 'done', 'broken', 'aborted') AND t.creationdate >= te.t_end - INTERVAL 100 DAY
+  SELECT DISTINCT t.jeditaskid, d.datasetname, t.username, t.gshare FROM tasks t JOIN d ON d.jeditaskid = t.jeditaskid
+  WHERE t.tasktype = 'anal' AND t.status IN ('finished', 'failed', 'done', 'broken', 'aborted') AND t.creationdate >= t.modificationtime - INTERVAL 100 DAY
 ),
 ranked AS (
   SELECT *, row_number() OVER (PARTITION BY pandaid ORDER BY CASE store WHEN 'recent' THEN 1 ELSE 2 END) AS rn,

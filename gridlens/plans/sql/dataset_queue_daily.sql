@@ -9,7 +9,7 @@ d AS (
     FROM task_datasets WHERE type = 'input' AND masterid IS NULL) WHERE rn = 1
 ),
 ti AS (
-  SELECT t.jeditaskid, d.datasetname, t.day FROM t JOIN d ON d.jeditaskid = t.jeditaskid
+  SELECT DISTINCT t.jeditaskid, d.datasetname, t.day FROM t JOIN d ON d.jeditaskid = t.jeditaskid
   WHERE (d.datasetname LIKE 'mc%' OR d.datasetname LIKE 'data%') AND d.datasetname LIKE '%.DAOD%'
     AND d.datasetname NOT LIKE '%debug%' AND d.datasetname NOT LIKE '%scout%'
     AND d.datasetname NOT LIKE '%hlt%' AND d.datasetname NOT LIKE '%calibration%'

@@ -46,19 +46,20 @@ w AS (
 rr AS (
   SELECT pandaid, CAST(modificationtime AS DATE) AS day,
     CAST(epoch(modificationtime) - epoch(prev) AS BIGINT) AS queue_time,
-    CAST(epoch(nxt) - epoch(modificationtime) AS BIGINT) AS running_seconds
+    CAST(epoch(nxt) - epoch(modificationtime) AS BIGINT) AS running_seconds,
+    row_number() OVER (PARTITION BY pandaid ORDER BY modificationtime DESC) = 1 AS is_last
   FROM w WHERE jobstatus = 'running'
 ),
 x AS (
   SELECT rr.day, j.computingsite, j.cloud, j.input_project, j.input_format, j.proddblock, j.pandaid,
     v.n_files, CASE WHEN v.pandaid IS NOT NULL AND j.own <= 0 THEN v.n_bytes ELSE j.own END AS b,
     rr.queue_time, CAST(epoch(j.modificationtime) - epoch(j.endtime) AS BIGINT) AS post,
-    rr.running_seconds
+    rr.running_seconds, rr.is_last
   FROM j JOIN rr ON rr.pandaid = j.pandaid LEFT JOIN v ON v.pandaid = j.pandaid
 )
 SELECT day, computingsite, cloud, input_project, input_format,
   count(DISTINCT proddblock) AS datasets, count(DISTINCT pandaid) AS jobs,
-  CAST(sum(n_files) AS BIGINT) AS files, CAST(sum(b) AS BIGINT) AS bytes,
+  CAST(sum(n_files) FILTER (is_last) AS BIGINT) AS files, CAST(sum(b) FILTER (is_last) AS BIGINT) AS bytes,
   CASE WHEN count(queue_time) > 0 THEN CAST((2 * sum(queue_time) + count(queue_time)) // (2 * count(queue_time)) AS DOUBLE) END
     AS avg_queue_time,
   CASE WHEN count(post) > 0 THEN CAST((2 * sum(post) + count(post)) // (2 * count(post)) AS DOUBLE) END

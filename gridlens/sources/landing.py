@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridlens.functions.states import JOB_LIFECYCLE
-from gridlens.sources.sinks import replace_period
+from gridlens.sources.sinks import replace_period, table_exists
 
 LOG_COLUMNS = ("pandaid", "modificationtime", "jobstatus", "computingsite", "prodsourcelabel")
 
@@ -35,10 +35,13 @@ def validate_job_log(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def ingest_job_log(raw: DataFrame, target: str, quarantine_target: str) -> tuple[DataFrame, DataFrame]:
     """Validate ``raw`` and write it: valid rows partitioned by ``day`` (a rerun replaces
-    the days it writes), invalid rows appended to the quarantine with their reason.
+    the days it writes), invalid rows that the quarantine lacks are appended to it with
+    their reason.
     Returns the two tables as read back."""
     valid, quarantine = validate_job_log(raw)
     replace_period(valid, target, "day")
-    quarantine.withColumn("landed_at", F.current_timestamp()).write.mode("append").parquet(quarantine_target)
     spark = raw.sparkSession
+    if table_exists(spark, quarantine_target):
+        quarantine = quarantine.exceptAll(spark.read.parquet(quarantine_target).select(quarantine.columns))
+    quarantine.withColumn("landed_at", F.current_timestamp()).write.mode("append").parquet(quarantine_target)
     return spark.read.parquet(target), spark.read.parquet(quarantine_target)

@@ -25,11 +25,13 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, unused path under the session's checkpoint directory.
 
     The directory comes from ``spark.checkpoint.dir`` (or the context's checkpoint
-    directory). Only when neither is set, as in a local session, one is created and
-    set on the session.
+    directory). Only a local session may leave both unset: then one is created and set
+    on the session. On a cluster every machine would write to its own disk, so it is an error.
     """
     base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not base:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines share")
         base = tempfile.mkdtemp(prefix="gridlens-")
         spark.conf.set("spark.checkpoint.dir", base)
         spark.sparkContext.setCheckpointDir(base)
@@ -82,7 +84,7 @@ def replace_period(df: DataFrame, path: str, period_col: str,
     with the new rows, then written over the period.
     """
     spark = df.sparkSession
-    if keys is not None and os.path.exists(path):
+    if keys is not None and table_exists(spark, path):
         keys = list(keys)
         periods = df.select(period_col).distinct()
         stored = spark.read.parquet(path).join(periods, period_col, "left_semi")

@@ -15,6 +15,7 @@ whose open intervals still accrue are recomputed too.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Callable
 from datetime import datetime, timedelta
 
@@ -39,8 +40,8 @@ def replace_hours(df: DataFrame, path: str, time_col: str, start: datetime, end:
     """Replace the rows with ``start <= time_col < end`` of a day-partitioned table by ``df``.
 
     ``df`` holds only rows of the range. Days touched by the range keep their other
-    stored rows. A touched day that ends up with no rows at all keeps its stored rows,
-    as a dynamic overwrite writes no empty partition.
+    stored rows. A dynamic overwrite writes no empty partition, so a stored day that ends up
+    without rows is overwritten on its own.
     """
     spark = df.sparkSession
     t = F.col(time_col)
@@ -53,6 +54,9 @@ def replace_hours(df: DataFrame, path: str, time_col: str, start: datetime, end:
         staged = scratch_path(spark, "stage")
         new.unionByName(kept.select(*new.columns)).write.mode("overwrite").parquet(staged)
         new = spark.read.parquet(staged)
+        touched = stored.filter((F.col("day") >= F.lit(first)) & (F.col("day") <= F.lit(last))).select("day").distinct()
+        for row in touched.join(new.select("day"), "day", "left_anti").collect():
+            new.drop("day").limit(0).write.mode("overwrite").parquet(os.path.join(path, f"day={row['day']}"))
     (new.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("day").parquet(path))
 
