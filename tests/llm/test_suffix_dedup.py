@@ -6,8 +6,9 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
-from gridlens.llm.suffix_dedup import remove_repeated_bytes
+from gridlens.llm.suffix_dedup import as_text, remove_repeated_bytes
 
 
 def brute(texts: list[str | None], length: int) -> list[tuple[int, int, int, bytes]]:
@@ -58,3 +59,8 @@ def test_repeated_rows_are_repeats(spark):
     docs = spark.createDataFrame([(1, "abcdefgh" * 8)] * 2 + [(None, "short")], "doc_id long, text string")
     rows = remove_repeated_bytes(docs, length=64).collect()
     assert sorted((r.doc_id or 0, r.n_removed) for r in rows) == [(0, 0), (1, 64), (1, 64)]
+
+
+def test_cut_characters_are_dropped(spark):
+    rows = spark.createDataFrame([(b"a\xc3",), ("é漢".encode()[1:],), (b"",)], "kept binary")
+    assert [r[0] for r in rows.select(as_text(F.col("kept"))).collect()] == ["a", "漢", ""]
