@@ -29,11 +29,11 @@ from gridlens.llm.tables import staged
 
 SPLIT = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 WORD_START = re.compile(r"(?= \S)")
-KEPT_WORDS = 400_000
+KEPT_WORDS = 300_000
 
 
 class Vocabulary:
-    """Byte-level token ids of texts; each worker keeps the ids of the words it has met.
+    """Byte-level token ids of texts; a task keeps the ids of the words it has met.
 
     A token never spans the start of a blank that stands before a word, so a text's ids are
     those of its words one after the other.
@@ -51,6 +51,10 @@ class Vocabulary:
         out = self._words[word] = np.array(self._encoding.encode_ordinary(word), "<u4").tobytes()
         return out
 
+    def forget(self) -> None:
+        """Free the kept words, so that a worker's later tasks have the memory."""
+        self._words.clear()
+
     def encode(self, text: str) -> bytes:
         """Ids as little-endian unsigned 32-bit integers."""
         known, new = self._words.get, self._new_word
@@ -87,6 +91,7 @@ def pieces(docs: DataFrame, ranks_path: str, end_id: int, capacity: int, id_col:
                     [part.column("doc_id").take(pa.array(row)), pa.array(piece, pa.int32()), pa.array(start, pa.int64()),
                      pa.array(length, pa.int64()), pa.array(ids, pa.binary())],
                     names=["doc_id", "piece", "start", "length", "ids"])
+        vocabulary.forget()
 
     kind = docs.schema[id_col].dataType.simpleString()
     return (docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))

@@ -9,7 +9,7 @@ characters again gives the same two pieces. So the pieces are read from left to
 - a position from which nothing fits is marked in a bit field and never tried again.
 
 A piece with a blank anywhere but in front does not exist in such models, so text falls
-apart at blanks, and each worker keeps the encoding of the words it has met.
+apart at blanks, and each task keeps the encoding of the words it has met.
 """
 
 from __future__ import annotations
@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 BLANK = "▁"
-KEPT_WORDS = 400_000
+KEPT_WORDS = 300_000
 
 
 class PieceModel:
@@ -143,6 +143,7 @@ def encode(docs: DataFrame, model_path: str, id_col: str = "doc_id", text_col: s
                 ends = np.cumsum([0] + [len(f) // 4 for f in found])
                 ids = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(found), np.int32)))
                 yield pa.RecordBatch.from_arrays([part.column("doc_id"), ids], names=["doc_id", "ids"])
+        model.words.clear()
 
     kind = docs.schema[id_col].dataType.simpleString()
     return (docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
