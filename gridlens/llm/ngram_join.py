@@ -32,6 +32,7 @@ COMMON = 2_000_000
 PART = 256
 COLUMNS = 4096
 HASH_BYTES = 5
+SLICE = 2000
 
 
 def gram_sets(texts: list[bytes], n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -83,14 +84,17 @@ def prefixes(n: int, percent: int, common: np.ndarray):
     """Per text its set's size and key, and the first n-grams that a partner must share.
 
     ``common`` holds frequent n-grams, the rarest first; they come after all others. Equal
-    sets of a batch need one prefix. ``hot`` counts the frequent n-grams in a prefix.
+    sets that a task meets soon after each other need one prefix. ``hot`` counts the frequent n-grams in a prefix.
     """
     by_value = np.argsort(common)
     sorted_common = common[by_value]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts, seen, out = bodies(batch), set(), []
+        seen: set[int] = set()
+        for batch in (whole.slice(low, SLICE) for whole in batches for low in range(0, whole.num_rows, SLICE)):
+            texts, out = bodies(batch), []
+            if len(seen) > 10 * SLICE:
+                seen.clear()
             row, gram = gram_sets(texts, n)
             at = np.searchsorted(sorted_common, gram)
             at[at == len(common)] = 0
