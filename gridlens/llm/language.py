@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridlens.llm.tables import bodies, body, in_blocks, staged
+from gridlens.llm.tables import bodies, body, in_blocks, staged, use_small_batches
 
 BUCKETS = 1 << 15
 MOST_LANGUAGES = 200
@@ -93,6 +93,7 @@ def identify(docs: DataFrame, id_col: str, text: Column, declared: Column, suffi
     language in the table no language is known and no row is accepted. Rows are judged one by
     one, so repeated rows get equal results; only the given columns are read.
     """
+    use_small_batches(docs.sparkSession)
     kind = docs.schema[id_col].dataType.simpleString()
     known = F.lower(F.trim(declared))
     texts = docs.select(F.col(id_col).alias("doc_id"), F.when(known != "", known).alias("declared"), suffix.alias("suffix"),

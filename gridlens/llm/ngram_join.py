@@ -26,13 +26,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridlens.llm.rolling import Rolling, mix
-from gridlens.llm.tables import bodies, body, components, in_blocks, row_key, staged, word_spans
+from gridlens.llm.tables import bodies, body, components, in_blocks, row_key, staged, use_small_batches, word_spans
 
 COMMON = 2_000_000
 PART = 256
 COLUMNS = 4096
 HASH_BYTES = 5
 SLICE = 2000
+COUNTED = 1 << 22
 
 
 def gram_sets(texts: list[bytes], n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -68,15 +69,28 @@ def _set_keys(row: np.ndarray, gram: np.ndarray, texts: int) -> tuple[np.ndarray
 
 
 def frequent(n: int):
-    """N-grams that several different sets of a batch hold, with their number of sets."""
+    """N-grams that several different sets of a partition hold, with their number of sets.
+
+    A task counts about ``COUNTED`` n-grams at a time, so some spread widely are missed.
+    """
+    def several(held: list[np.ndarray]) -> pa.RecordBatch:
+        grams, count = np.unique(np.concatenate(held), return_counts=True)
+        many = count > 1
+        return pa.RecordBatch.from_arrays([pa.array(grams[many]), pa.array(count[many])], names=["gram", "n"])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, met = [np.zeros(0, np.int64)], np.zeros(0, np.int64)
         for batch in batches:
             row, gram = gram_sets(bodies(batch), n)
+            keys, first = np.unique(_set_keys(row, gram, batch.num_rows)[0], return_index=True)
             once = np.zeros(batch.num_rows, bool)
-            once[np.unique(_set_keys(row, gram, batch.num_rows)[0], return_index=True)[1]] = True
-            grams, count = np.unique(gram[once[row]], return_counts=True)
-            many = count > 1
-            yield pa.RecordBatch.from_arrays([pa.array(grams[many]), pa.array(count[many])], names=["gram", "n"])
+            once[first[~np.isin(keys, met)]] = True
+            held.append(gram[once[row]])
+            met = np.union1d(met, keys)
+            if sum(map(len, held)) >= COUNTED:
+                yield several(held)
+                held, met = held[:1], met[:0]
+        yield several(held)
     return run
 
 
@@ -210,7 +224,7 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     copies of each other; a null id is no candidate for the smallest; an empty table gives an
     empty result; other columns are not read.
     """
-    spark = docs.sparkSession
+    use_small_batches(docs.sparkSession)
     texts = docs.select(row_key(id_col, text_col).alias("row"), F.col(id_col).alias("doc_id"), body(text_col).alias("body"))
     kind = docs.schema[id_col].dataType.simpleString()
     counted = (texts.select("body").mapInArrow(frequent(n), "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))

@@ -25,7 +25,7 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridlens.llm.tables import staged
+from gridlens.llm.tables import staged, use_small_batches
 
 SPLIT = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 WORD_START = re.compile(r"(?= \S)")
@@ -71,13 +71,15 @@ def pieces(docs: DataFrame, ranks_path: str, end_id: int, capacity: int, id_col:
     """Token ids of each document, closed by ``end_id``, in pieces of at most ``capacity``.
 
     A longer document is cut so that only its first piece may be shorter. Returns doc_id,
-    piece, start (ids before it), length and ids (little-endian unsigned 32-bit).
+    piece, start (ids before it), length, ids (little-endian unsigned 32-bit), and the piece's
+    place among those of equal length in its partition: ``part`` and ``nth``, from 0.
     """
+    use_small_batches(docs.sparkSession)
     docs.sparkSession.sparkContext.addFile(ranks_path)
     name, end = os.path.basename(ranks_path), np.array([end_id], "<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary = _vocabulary(SparkFiles.get(name))
+        vocabulary, seen = _vocabulary(SparkFiles.get(name)), [0] * (capacity + 1)
         for batch in batches:
             for low in range(0, batch.num_rows, 1000):
                 part, rows = batch.slice(low, 1000), []
@@ -87,15 +89,20 @@ def pieces(docs: DataFrame, ranks_path: str, end_id: int, capacity: int, id_col:
                     edges = [0, *range((n - 1) % capacity + 1, n + 1, capacity)]
                     rows += [(row, k, a, b - a, ids[4 * a:4 * b]) for k, (a, b) in enumerate(zip(edges, edges[1:]))]
                 row, piece, start, length, ids = zip(*rows)
+                nth = []
+                for n in length:
+                    nth.append(seen[n])
+                    seen[n] += 1
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id").take(pa.array(row)), pa.array(piece, pa.int32()), pa.array(start, pa.int64()),
-                     pa.array(length, pa.int64()), pa.array(ids, pa.binary())],
-                    names=["doc_id", "piece", "start", "length", "ids"])
+                     pa.array(length, pa.int64()), pa.array(ids, pa.binary()), pa.array(nth, pa.int64())],
+                    names=["doc_id", "piece", "start", "length", "ids", "nth"])
         vocabulary.forget()
 
     kind = docs.schema[id_col].dataType.simpleString()
     return (docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-            .mapInArrow(run, f"doc_id {kind}, piece int, start long, length long, ids binary"))
+            .mapInArrow(run, f"doc_id {kind}, piece int, start long, length long, ids binary, nth long")
+            .withColumn("part", F.spark_partition_id()))
 
 
 def _fill(count: np.ndarray, capacity: int) -> list[int]:
@@ -176,22 +183,6 @@ def pack(found: DataFrame, capacity: int) -> DataFrame:
     return found.join(before, ["part", "length"]).select(*[f.name for f in out], "part", "nth", "before").mapInArrow(run, schema)
 
 
-def numbered(found: DataFrame) -> DataFrame:
-    """Number the rows of each partition within their length: ``part`` and ``nth``, from 0."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: dict[int, int] = {}
-        for batch in batches:
-            nth = []
-            for n in batch.column("length").to_pylist():
-                nth.append(seen.get(n, 0))
-                seen[n] = nth[-1] + 1
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(nth, pa.int64())], names=[*batch.schema.names, "nth"])
-
-    marked = found.withColumn("part", F.spark_partition_id())
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in marked.schema.fields)
-    return marked.mapInArrow(run, f"{schema}, nth long")
-
-
 def pack_documents(docs: DataFrame, ranks_path: str, end_id: int = 2, capacity: int = 1024, id_col: str = "doc_id",
                    text_col: str = "text", keep_ids: bool = True) -> DataFrame:
     """Tokenise and pack all documents: one row per piece, with its sequence and offset.
@@ -203,4 +194,4 @@ def pack_documents(docs: DataFrame, ranks_path: str, end_id: int = 2, capacity:
     """
     cut = pieces(docs, ranks_path, end_id, capacity, id_col, text_col).withColumn("ids_crc32", F.crc32("ids"))
     columns = ["doc_id", "piece", "start", "length", "ids_crc32"] + ["ids"] * keep_ids
-    return pack(staged(numbered(cut.select(*columns)), "pieces"), capacity)
+    return pack(staged(cut.select(*columns, "part", "nth"), "pieces"), capacity)

@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridlens.llm.sampling import reaches
-from gridlens.llm.tables import bodies, body, in_blocks, row_key, staged
+from gridlens.llm.tables import bodies, body, in_blocks, row_key, staged, use_small_batches
 
 CROWDED = 20_000
 TUPLES = "row long, name long, span long, width int, at int, starts array<int>"
@@ -161,6 +161,7 @@ def remove_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str
     Names with more than ``crowded`` different surroundings are settled by counting hashed
     windows instead of by one task's sort, with the same result.
     """
+    use_small_batches(docs.sparkSession)
     gram = max(1, length * 3 // 8)
     texts = docs.select(row_key(id_col, text_col).alias("row"), F.col(id_col).alias("doc_id"),
                         *[F.col(c) for c in carry], body(text_col).alias("body"))

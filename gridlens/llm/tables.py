@@ -6,12 +6,22 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridlens.sources.sinks import scratch_path
 
 
+def use_small_batches(spark: SparkSession, rows: int = 1000) -> None:
+    """Send texts to Python workers a thousand at a time, unless the session sets a size itself.
+
+    Spark's own size of 10,000 rows makes a worker hold some hundred megabytes of long texts.
+    """
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if spark.conf.get(name, None) is None:
+        spark.conf.set(name, rows)
+
+
 def staged(df: DataFrame, name: str) -> DataFrame:
     """``df`` written under the session's checkpoint directory and read again.
 
