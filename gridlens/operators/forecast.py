@@ -10,37 +10,54 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def _features(weeks: Column) -> Column:
+    return array_to_vector(F.transform(weeks, lambda n: n.cast("double"))).alias("features")
+
+
+def fit_usage(sequences: DataFrame, trees: int = 300, seed: int = 7,
+              max_depth: int = 10) -> RandomForestClassificationModel:
+    """Learn "used in the last week" from the weeks before it, over ``usage_sequences`` rows.
+
+    All sequences must have the same length, of at least two weeks.
+    """
+    train = sequences.select(_features(F.col("train_sequence")), F.col("label").cast("double").alias("label"))
+    return RandomForestClassifier(numTrees=trees, maxDepth=max_depth, seed=seed,
+                                  featuresCol="features", labelCol="label").fit(train)
+
+
+def score_usage(model: RandomForestClassificationModel, sequences: DataFrame, at: date) -> DataFrame:
+    """Forecast next-week use of any datasets, whether or not the model was fitted on them.
+
+    Returns ``datasetname``, ``week`` (= at + 7 days), ``p_used`` (probability of use) and
+    ``used`` (1 when ``p_used >= 0.5``). Sequences must be as long as those fitted on.
+    """
+    last_weeks = F.slice("sequence", 2, model.numFeatures)
+    pred = model.transform(sequences.select("datasetname", _features(last_weeks)))
+    p = F.coalesce(F.get(vector_to_array("probability"), 1), F.lit(0.0))
+    return pred.select("datasetname", F.lit(at + timedelta(days=7)).cast("date").alias("week"), p.alias("p_used"),
+                       F.when(p >= 0.5, 1).otherwise(0).cast("long").alias("used"))
+
+
 def forecast_usage(sequences: DataFrame, at: date, trees: int = 300, seed: int = 7,
                    max_depth: int = 10) -> DataFrame:
-    """Forecast next-week use per dataset from ``usage_sequences`` rows.
+    """Fit on all ``usage_sequences`` rows and forecast the same datasets (see ``score_usage``).
 
-    Only datasets whose sequence has the common (longest) length take part, and at
-    least two weeks are needed. Returns ``datasetname``, ``week`` (= at + 7 days),
-    ``p_used`` (probability of use) and ``used`` (1 when ``p_used >= 0.5``).
+    Fewer than two weeks of history give no forecast; sequences of unequal length are an error.
     """
-    n = sequences.agg(F.max(F.size("sequence"))).first()[0]
-    week = F.lit(at + timedelta(days=7)).cast("date")
-    if n is None or n < 2:
-        return sequences.select("datasetname", week.alias("week"),
+    r = sequences.agg(F.min(F.size("sequence")).alias("least"), F.max(F.size("sequence")).alias("most")).first()
+    if r.most is None or r.most < 2:
+        return sequences.select("datasetname", F.lit(at + timedelta(days=7)).cast("date").alias("week"),
                                 F.lit(None).cast("double").alias("p_used"),
                                 F.lit(None).cast("long").alias("used")).limit(0)
-    s = sequences.filter(F.size("sequence") == n)
-    train = s.select(array_to_vector(F.transform("train_sequence", lambda x: x.cast("double"))).alias("features"),
-                     F.col("label").cast("double").alias("label"))
-    model = RandomForestClassifier(numTrees=trees, maxDepth=max_depth, seed=seed,
-                                   featuresCol="features", labelCol="label").fit(train)
-    score = s.select("datasetname", array_to_vector(
-        F.transform(F.slice("sequence", 2, n - 1), lambda x: x.cast("double"))).alias("features"))
-    pred = model.transform(score)
-    p = F.get(vector_to_array("probability"), 1)
-    return pred.select("datasetname", week.alias("week"), F.coalesce(p, F.lit(0.0)).alias("p_used"),
-                       F.when(F.coalesce(p, F.lit(0.0)) >= 0.5, 1).otherwise(0).cast("long").alias("used"))
+    if r.least != r.most:
+        raise ValueError(f"usage sequences must cover the same weeks, found {r.least} to {r.most}")
+    return score_usage(fit_usage(sequences, trees, seed, max_depth), sequences, at)
 
 
 def upsert_forecast_week(grid: DataFrame, forecast: DataFrame) -> DataFrame:

@@ -44,10 +44,11 @@ def _median(c: Column) -> Column:
     return round_half_up(F.median(c), 0)
 
 
-def user_jobs(jobs: DataFrame, columns: Iterable[str], stores: Iterable[str] | None = None) -> DataFrame:
+def user_jobs(jobs: DataFrame, columns: Iterable[str], stores: Iterable[str] | None = None,
+              ids: DataFrame | None = None) -> DataFrame:
     """One row per user job (``prodsourcelabel = 'user'`` on the winning copy), with
-    ``columns`` and the byte counts."""
-    return consolidate_jobs(jobs, stores, columns=("prodsourcelabel", *columns)).filter(
+    ``columns`` and the byte counts; ``ids`` restricts the jobs looked up."""
+    return consolidate_jobs(jobs, stores, ids, columns=("prodsourcelabel", *columns)).filter(
         F.col("prodsourcelabel") == "user")
 
 
@@ -61,7 +62,8 @@ def queue_workload_by_user(log: DataFrame, jobs: DataFrame, start: datetime, end
     else ``not_completed``; jobs and volume are given per outcome. A job with no row in
     the job tables, or not a user job, is left out.
     """
-    iv = status_intervals(lookback_rows(log, start, end, lookback))
+    log = lookback_rows(log, start, end, lookback)
+    iv = status_intervals(log)
     clipped = clip_intervals(iv, start, end, lookback)
     phases = collapse_phases(clipped, keys=("computingsite",))
     p = F.col("phase")
@@ -72,7 +74,7 @@ def queue_workload_by_user(log: DataFrame, jobs: DataFrame, start: datetime, end
         "outcome", F.when(F.col("_end") == 2, "finished").when(F.col("_end") == 1, "failed")
         .otherwise("not_completed"))
     keys = ["gshare", "produsername", "transformation", "resource_type"]
-    j = user_jobs(jobs, keys).select("pandaid", *keys, F.col("inputfilebytes").alias("bytes"))
+    j = user_jobs(jobs, keys, ids=log).select("pandaid", *keys, F.col("inputfilebytes").alias("bytes"))
     df = per_job.join(j, "pandaid")
     aggs = []
     for ph in PHASES:
@@ -133,7 +135,8 @@ def job_phase_hours(log: DataFrame, jobs: DataFrame, start: datetime, end: datet
     open at the end of an hour counts only in the hour it began. Adds nine job
     attributes and the input and output bytes.
     """
-    iv = status_intervals(lookback_rows(log, start, end, lookback))
+    log = lookback_rows(log, start, end, lookback)
+    iv = status_intervals(log)
     rows = _entry_exit_hours(iv, start, end, lookback)
     s = F.col("jobstatus")
     phase = F.when(s.isin(*(WAIT7 + ("waiting",))), F.lit("waiting")).when(
@@ -144,7 +147,7 @@ def job_phase_hours(log: DataFrame, jobs: DataFrame, start: datetime, end: datet
              .agg(seconds(F.min("clip_start"), F.max("clip_end")).alias("duration")))
     finals = (rows.filter(s.isin(*JOB_END)).groupBy(*keys)
               .agg(F.max_by("jobstatus", F.struct("modificationtime", "jobstatus")).alias("final_status")))
-    j = user_jobs(jobs, PHASE_JOB_ATTRS).select("pandaid", *PHASE_JOB_ATTRS, "inputfilebytes", "outputfilebytes")
+    j = user_jobs(jobs, PHASE_JOB_ATTRS, ids=log).select("pandaid", *PHASE_JOB_ATTRS, "inputfilebytes", "outputfilebytes")
     out = spans.join(finals, keys, "left").join(j, "pandaid")
     return out.select(*keys, "phase", "duration", "final_status", *PHASE_JOB_ATTRS,
                       "inputfilebytes", "outputfilebytes")
@@ -160,7 +163,8 @@ def queue_state_residency(log: DataFrame, jobs: DataFrame, start: datetime, end:
     ``avg_running_cpu`` is their mean ``cpuconsumptiontime``; ``not_completed_jobs`` =
     failed + closed + cancelled. Jobs absent from the job tables keep NULL attributes.
     """
-    iv = status_intervals(lookback_rows(log, start, end, lookback))
+    log = lookback_rows(log, start, end, lookback)
+    iv = status_intervals(log)
     clipped = clip_intervals(iv, start, end, lookback)
     keys = ["start_time", "end_time", "pandaid", "computingsite", "prodsourcelabel"]
     per_job_state = clipped.groupBy(*keys, "jobstatus").agg(
@@ -170,7 +174,7 @@ def queue_state_residency(log: DataFrame, jobs: DataFrame, start: datetime, end:
         *[F.max(F.when(s == st, F.col("d"))).alias(f"d_{st}") for st in RESIDENT_STATES],
         *[F.max(F.when(s == st, F.col("td"))).alias(f"td_{st}") for st in RESIDENT_STATES],
         *[F.max(F.when(s == st, F.lit(1))).alias(f"e_{st}") for st in JOB_END])
-    j = consolidate_jobs(jobs, columns=("resource_type", "gshare", "actualcorecount", "cpuconsumptiontime")).select(
+    j = consolidate_jobs(jobs, ids=log, columns=("resource_type", "gshare", "actualcorecount", "cpuconsumptiontime")).select(
         "pandaid", "resource_type", "gshare", "actualcorecount",
                                       "cpuconsumptiontime")
     df = per_job.join(j, "pandaid", "left")
@@ -202,7 +206,8 @@ def queue_state_entries(log: DataFrame, jobs: DataFrame, start: datetime, end: d
     has one outcome per hour, as in the by-user workload: finished, failed or
     not_completed.
     """
-    iv = status_intervals(lookback_rows(log, start, end, lookback))
+    log = lookback_rows(log, start, end, lookback)
+    iv = status_intervals(log)
     clipped = clip_intervals(iv, start, end, lookback).filter(
         F.col("modificationtime") >= F.col("start_time"))
     keys = ["start_time", "end_time", "pandaid", "computingsite", "prodsourcelabel"]
@@ -211,7 +216,7 @@ def queue_state_entries(log: DataFrame, jobs: DataFrame, start: datetime, end: d
     per_job = clipped.groupBy(*keys).agg(
         *[F.avg(F.when(s == st, F.col("duration"))).alias(f"d_{st}") for st in states],
         F.max(F.when(s == "finished", 2).when(s.isin(*NOT_COMPLETED), 1).otherwise(0)).alias("_end"))
-    j = consolidate_jobs(jobs, columns=("resource_type", "gshare")).select("pandaid", "resource_type", "gshare")
+    j = consolidate_jobs(jobs, ids=log, columns=("resource_type", "gshare")).select("pandaid", "resource_type", "gshare")
     df = per_job.join(j, "pandaid", "left")
     aggs = []
     for st in states:

@@ -44,7 +44,7 @@ def consolidate_jobs(jobs: DataFrame, stores: Iterable[str] | None = None,
     if stores is not None:
         jobs = jobs.filter(F.col("store").isin(*list(stores)))
     if ids is not None:
-        jobs = jobs.join(ids.select("pandaid"), "pandaid", "left_semi")
+        jobs = jobs.join(ids.select("pandaid").distinct(), "pandaid", "left_semi")
     others = [c for c in jobs.columns if c not in ("pandaid", "inputfilebytes", "outputfilebytes")]
     winner = F.max_by(F.struct(*[F.col(c) for c in others]), -store_rank(F.col("store")))
     return (

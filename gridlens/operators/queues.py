@@ -51,10 +51,10 @@ def queue_workload(log: DataFrame, jobs: DataFrame, start: datetime, end: dateti
     Memory: the median holds each group's distinct durations, and a clipped duration
     is a whole number of seconds within one hour, so at most 3,601 values per group.
     """
-    iv = status_intervals(lookback_rows(log, start, end, lookback))
-    clipped = clip_intervals(iv, start, end, lookback)
+    rows = lookback_rows(log, start, end, lookback)
+    clipped = clip_intervals(status_intervals(rows), start, end, lookback)
     phases = collapse_phases(clipped)
-    j = consolidate_jobs(jobs, columns=("resource_type", "actualcorecount")).select(
+    j = consolidate_jobs(jobs, ids=rows, columns=("resource_type", "actualcorecount")).select(
         "pandaid", "resource_type", "actualcorecount", "inputfilebytes")
     df = phases.join(j, "pandaid", "left").withColumn(
         "bytes", F.coalesce("inputfilebytes", F.lit(0)))
@@ -326,11 +326,12 @@ def transfers_by_nucleus(log: DataFrame, jobs: DataFrame, start: datetime, end:
     The state filter comes after the interval window, so a transferring row lasts until
     the job's next row of any state. Each job's rows are averaged first.
     """
-    clipped = clip_intervals(status_intervals(lookback_rows(log, start, end, lookback)), start, end, lookback)
+    rows = lookback_rows(log, start, end, lookback)
+    clipped = clip_intervals(status_intervals(rows), start, end, lookback)
     per_job = (clipped.filter(F.col("jobstatus") == "transferring")
                .groupBy("start_time", "end_time", "computingsite", "pandaid")
                .agg(F.avg("duration").alias("d"), F.avg("total_duration").alias("td")))
-    j = consolidate_jobs(jobs, columns=("nucleus",)).select("pandaid", "nucleus")
+    j = consolidate_jobs(jobs, ids=rows.filter("jobstatus = 'transferring'"), columns=("nucleus",)).select("pandaid", "nucleus")
     df = per_job.join(j, "pandaid", "left").withColumn(
         "nucleus", F.coalesce("nucleus", F.lit("undefined")))
     return df.groupBy("start_time", "end_time", "computingsite", "nucleus").agg(

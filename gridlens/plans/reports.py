@@ -154,7 +154,7 @@ def conference_papers(spark: SparkSession, folder: str) -> DataFrame:
 
 def consolidate_jobs(spark: SparkSession, folder: str) -> DataFrame:
     """One row per job, the most advanced store winning, written as a table keyed by job."""
-    jobs = jobops.consolidate_jobs(Tables(spark, folder).jobs).select(*jobops.JOB_COLUMNS)
+    jobs = jobops.consolidate_jobs(Tables(spark, folder).jobs, columns=jobops.JOB_COLUMNS).select(*jobops.JOB_COLUMNS)
     path = sinks.scratch_path(spark, "jobs")
     jobs.repartition("pandaid").sortWithinPartitions("pandaid").write.mode("overwrite").parquet(path)
     return spark.read.parquet(path).select(*jobops.JOB_COLUMNS)
@@ -181,7 +181,7 @@ def conform_and_append(spark: SparkSession, folder: str) -> DataFrame:
 def job_input_volume(spark: SparkSession, folder: str) -> DataFrame:
     """Per job: input files and bytes, primary and secondary."""
     t = Tables(spark, folder)
-    return jobops.job_input_volume(jobops.consolidate_jobs(t.jobs), t.files)
+    return jobops.job_input_volume(jobops.consolidate_jobs(t.jobs, columns=("proddblock",)), t.files)
 
 
 def dataset_name_catalog(spark: SparkSession, folder: str) -> DataFrame:

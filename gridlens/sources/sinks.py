@@ -75,15 +75,22 @@ def append_table(df: DataFrame, path: str, fmt: str = "parquet",
 
 
 def replace_period(df: DataFrame, path: str, period_col: str,
-                   keys: Iterable[str] | None = None) -> None:
+                   keys: Iterable[str] | None = None, skip_stored: bool = False) -> None:
     """Write ``df`` partitioned by ``period_col``, replacing the periods it holds.
 
+    With ``skip_stored``, periods that the table already holds stay as they are and only
+    the others are written.
+
     Dynamic partition overwrite replaces only the partitions present in ``df``; other
     periods stay. With ``keys``, only rows of those keys are replaced inside each
     period: the period's other stored rows are kept (``left_anti``), staged together
     with the new rows, then written over the period.
     """
     spark = df.sparkSession
+    if skip_stored and table_exists(spark, path):
+        df = df.join(spark.read.parquet(path).select(period_col).distinct(), period_col, "left_anti")
+        (df.write.mode("append").partitionBy(period_col).parquet(path))
+        return
     if keys is not None and table_exists(spark, path):
         keys = list(keys)
         periods = df.select(period_col).distinct()

@@ -95,7 +95,9 @@ def refresh_batch(batch: DataFrame, landed: str, target: str, report: Callable[[
     if lo < hi:
         spark = batch.sparkSession
         t = F.col("modificationtime")
-        log = spark.read.parquet(landed).filter((t >= F.lit(lo - lookback)) & (t < F.lit(hi))).drop("day")
+        # the day before leaves room for bounds in another zone than the days
+        days = F.col("day") >= F.lit((lo - lookback).date() - timedelta(days=1))
+        log = spark.read.parquet(landed).filter(days & (t >= F.lit(lo - lookback)) & (t < F.lit(hi))).drop("day")
         replace_hours(report(log, lo, hi), target, "start_time", lo, hi)
     return seen
 

@@ -45,3 +45,18 @@ def test_forecast_needs_two_weeks(spark):
     at = date(2025, 1, 13)
     seqs = popularity.usage_sequences(_grid(spark, 5, 1), at)
     assert forecast.forecast_usage(seqs, at, trees=5).count() == 0
+
+
+def test_a_model_ranks_datasets_it_was_not_fitted_on(spark):
+    weeks = 8
+    at = date.fromordinal(date(2025, 1, 6).toordinal() + 7 * weeks)
+    fitted = popularity.usage_sequences(_grid(spark, 60, weeks), at)
+    unseen = popularity.usage_sequences(_grid(spark, 40, weeks, offset=1000), at)
+    scored = forecast.score_usage(forecast.fit_usage(fitted, trees=20, seed=3, max_depth=4), unseen, at)
+    # the pattern goes on: use in the next week is the opposite of the last week's
+    number = F.substring("datasetname", 3, 9).cast("int")
+    truth = (number % 10 != 0) & ((number + weeks) % 2 == 0)
+    rows = scored.select("p_used", truth.alias("used_next")).collect()
+    yes, no = [r.p_used for r in rows if r.used_next], [r.p_used for r in rows if not r.used_next]
+    area = sum((a > b) + 0.5 * (a == b) for a in yes for b in no) / (len(yes) * len(no))
+    assert len(rows) == 40 and area >= 0.6

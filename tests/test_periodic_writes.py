@@ -25,6 +25,14 @@ def test_keys_of_a_period_survive_a_rerun_of_others(spark, scheme):
     assert sorted((r.day.day, r.key, r.v) for r in spark.read.parquet(path).collect()) == [(1, "c", 3), (2, "a", 1)]
 
 
+def test_stored_periods_can_be_skipped(spark):
+    path = scratch_path(spark, "periods")
+    rows = lambda *r: spark.createDataFrame([(date(2026, 1, d), v) for d, v in r], "day date, v int")
+    replace_period(rows((1, 1)), path, "day", skip_stored=True)
+    replace_period(rows((1, 2), (2, 2)), path, "day", skip_stored=True)
+    assert sorted((r.day.day, r.v) for r in spark.read.parquet(path).collect()) == [(1, 1), (2, 2)]
+
+
 def test_an_emptied_day_leaves_no_rows(spark):
     path, start = scratch_path(spark, "hours"), datetime(2026, 1, 1, tzinfo=timezone.utc)
     hours = spark.range(48).select(F.timestamp_seconds(F.lit(start.timestamp()) + F.col("id") * 3600).alias("start_time"), "id")
