@@ -159,7 +159,10 @@ def datasets_at_queues(jobs: DataFrame, day: date) -> DataFrame:
     means of ended user jobs changed in ``[D - 1d, D)`` (NULLs skipped by each mean)."""
     d = datetime.combine(day, time.min, timezone.utc)
     t = F.col("modificationtime")
-    j = (consolidate_jobs(jobs)
+    j = (consolidate_jobs(jobs, columns=(
+            "prodsourcelabel", "jobstatus", "proddblock", "computingsite", "gshare", "inputfiletype", "inputfileproject",
+            "processingtype", "produsername", "nevents", "cpuconsumptiontime", "creationtime", "starttime", "endtime",
+            "modificationtime"))
          .filter((F.col("prodsourcelabel") == "user") & F.col("jobstatus").isin(*JOB_END)
                  & F.col("starttime").isNotNull() & (t >= F.lit(d - timedelta(days=1))) & (t < F.lit(d))
                  & is_phys("proddblock")))
@@ -184,7 +187,9 @@ def dataset_task_users(jobs: DataFrame, start: date, end: date) -> DataFrame:
     """Distinct dataset, day, task, queue, project, data type and user of user jobs on
     clean derived datasets, for every day of [start, end), outside the long archive."""
     t = F.col("modificationtime")
-    j = (consolidate_jobs(jobs, stores=("defined", "waiting", "active", "recent"))
+    j = (consolidate_jobs(jobs, stores=("defined", "waiting", "active", "recent"), columns=(
+            "prodsourcelabel", "proddblock", "jeditaskid", "computingsite", "inputfileproject", "inputfiletype",
+            "produsername", "modificationtime"))
          .filter((F.col("prodsourcelabel") == "user")
                  & (t >= F.lit(datetime.combine(start, time.min, timezone.utc)))
                  & (t < F.lit(datetime.combine(end, time.min, timezone.utc)))

@@ -152,7 +152,9 @@ def dataset_attempt_history(tasks: DataFrame, task_datasets: DataFrame, jobs: Da
                      states=TASK_END, names=names)
     ti = ti.filter(F.col("creationdate") >= F.col("modificationtime") - F.lit(created_within)).select(
         "jeditaskid", "datasetname", "username", "gshare").distinct()
-    j = (consolidate_jobs(jobs, stores=("recent", "archive"))
+    j = (consolidate_jobs(jobs, stores=("recent", "archive"), columns=(
+            "jeditaskid", "proddblock", "computingsite", "jobstatus", "creationtime", "starttime", "endtime",
+            "cpuconsumptiontime"))
          .join(ti.select("jeditaskid").distinct(), "jeditaskid", "left_semi"))
     vol = job_input_volume(j, files).filter(F.col("n_files") > 0)
     jv = (j.join(vol, "pandaid")
