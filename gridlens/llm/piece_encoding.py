@@ -9,13 +9,15 @@ characters again gives the same two pieces. So the pieces are read from left to
 - a position from which nothing fits is marked in a bit field and never tried again.
 
 A piece with a blank anywhere but in front does not exist in such models, so text falls
-apart at blanks, and each task keeps the encoding of the words it has met.
+apart at blanks. It also falls apart between characters that no piece joins, even by way of
+others, such as a letter and a comma. Each task keeps the encoding of the parts it has met.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from array import array
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import ahocorasick
@@ -30,67 +32,87 @@ BLANK = "▁"
 KEPT_WORDS = 300_000
 
 
+def _joined_characters(pieces: Iterable[str]) -> set[str]:
+    """The largest set of characters that pieces join, directly or by way of others."""
+    groups: dict[str, set[str]] = {}
+    for piece in pieces:
+        letters = set(piece) - {BLANK}
+        whole = max((groups[c] for c in letters if c in groups), key=len, default=set())
+        for c in letters:
+            group = groups.get(c, {c})
+            if group is not whole:
+                whole |= group
+                groups.update(dict.fromkeys(group, whole))
+    return max(groups.values(), key=len, default=set())
+
+
 class PieceModel:
     """The pieces of one model file, with their merge order."""
 
     def __init__(self, path: str):
         model = SentencePieceProcessor(model_file=path)
-        self.surface, self.ids, self.scores, self.byte_ids = [], {}, {}, [0] * 256
+        surface, self.ids, self.scores, self.byte_ids = [], {}, {}, [0] * 256
         for i in range(model.get_piece_size()):
             piece = model.id_to_piece(i)
             if model.is_byte(i):
                 value = int(piece[3:5], 16)
                 self.byte_ids[value] = i
-                self.surface.append(bytes([value]))
+                surface.append(bytes([value]))
             elif model.is_control(i) or model.is_unknown(i):
-                self.surface.append(b"" if model.is_control(i) else " ⁇ ".encode())
+                surface.append(b"" if model.is_control(i) else " ⁇ ".encode())
             else:
                 self.ids[piece], self.scores[piece] = i, model.get_score(i)
-                self.surface.append(piece.replace(BLANK, " ").encode())
+                surface.append(piece.replace(BLANK, " ").encode())
+        self.surfaces = pa.array(surface, pa.large_binary())
         self.automaton = ahocorasick.Automaton()
         for piece in self.ids:
-            self.automaton.add_word(piece, len(piece))
+            self.automaton.add_word(piece, piece)
         self.automaton.make_automaton()
-        self.parts = re.compile(f"{BLANK}+[^{BLANK}\n]*|[^{BLANK}\n]+|\n" if not any("\n" in p for p in self.ids)
+        joined = re.escape("".join(sorted(_joined_characters(self.ids))))
+        self.parts = re.compile(f"{BLANK}*[{joined}]+|{BLANK}+[^{BLANK}{joined}]*|[^{BLANK}{joined}]+" if joined
                                 else f"{BLANK}+[^{BLANK}]*|[^{BLANK}]+")
         self.compatible = lru_cache(200_000)(self._compatible)
         self.words: dict[str, bytes] = {}
 
     def merge(self, text: str) -> list[str]:
         """Pieces of a short text by merging: best score first, leftmost of equals."""
+        score, none = self.scores.get, -np.inf
         parts = list(text)
-        while True:
-            best = max(((self.scores[a + b], -i) for i, (a, b) in enumerate(zip(parts, parts[1:]))
-                        if a + b in self.scores), default=None)
-            if best is None:
-                return parts
-            i = -best[1]
+        gains = [score(a + b, none) for a, b in zip(parts, parts[1:])]
+        while gains and (best := max(gains)) > none:
+            i = gains.index(best)
             parts[i:i + 2] = [parts[i] + parts[i + 1]]
+            del gains[i]
+            if i:
+                gains[i - 1] = score(parts[i - 1] + parts[i], none)
+            if i < len(gains):
+                gains[i] = score(parts[i] + parts[i + 1], none)
+        return parts
 
     def _compatible(self, left: str, right: str) -> bool:
         return self.merge(left + right) == [left, right]
 
     def pieces(self, word: str) -> list[str]:
         """Pieces of one word by backtracking; characters without a piece stand alone."""
-        lengths: list[list[int]] = [[] for _ in word]
-        for end, n in self.automaton.iter(word):
-            lengths[end - n + 1].append(n)
+        options: list[list[str]] = [[] for _ in word]
+        for end, piece in self.automaton.iter(word):
+            options[end - len(piece) + 1].append(piece)
         taken: list[str] = []
         tried: list[int] = []
-        at, failed, choice = 0, 0, 0
+        at, failed, choice, last, compatible = 0, 0, -1, "", self.compatible
         while at < len(word):
-            options = lengths[at] or [1]
-            for k in range(choice, len(options)):
-                n = options[-1 - k]
-                if not failed >> (at + n) & 1 and (not taken or self.compatible(taken[-1], word[at:at + n])):
-                    taken.append(word[at:at + n])
+            here = options[at] or [word[at]]
+            for k in range(choice, -len(here) - 1, -1):
+                piece = here[k]
+                if not failed >> (at + len(piece)) & 1 and (not last or compatible(last, piece)):
+                    taken.append(piece)
                     tried.append(k)
-                    at, choice = at + n, 0
+                    at, choice, last = at + len(piece), -1, piece
                     break
             else:
                 failed |= 1 << at
                 at -= len(taken.pop())
-                choice = tried.pop() + 1
+                choice, last = tried.pop() - 1, taken[-1] if taken else ""
         return taken
 
     def encode_word(self, word: str) -> bytes:
@@ -101,7 +123,7 @@ class PieceModel:
             ids += [known] if known is not None else [self.byte_ids[b] for b in piece.encode()]
         if len(self.words) >= KEPT_WORDS:
             self.words.clear()
-        out = self.words[word] = np.array(ids, np.int32).tobytes()
+        out = self.words[word] = array("i", ids).tobytes()
         return out
 
     def encode(self, text: str) -> bytes:
@@ -110,9 +132,18 @@ class PieceModel:
         known, encode = self.words.get, self.encode_word
         return b"".join([known(w) or encode(w) for w in self.parts.findall(BLANK + text.replace(" ", BLANK))])
 
-    def decode(self, ids: list[int]) -> str:
-        text = b"".join(map(self.surface.__getitem__, ids))
-        return (text[1:] if text[:1] == b" " else text).decode("utf-8", "replace")
+    def decode(self, ids: Iterable[int]) -> str:
+        ids = np.asarray(ids, np.int32)
+        return self.decode_all(ids, [0, len(ids)])[0]
+
+    def decode_all(self, ids: np.ndarray, bounds: Iterable[int]) -> list[str]:
+        """Texts of consecutive runs of ids; run i lies between ``bounds`` i and i + 1."""
+        joined = self.surfaces.take(pa.array(ids))
+        _, offsets, data = joined.buffers()
+        edges = np.frombuffer(offsets, np.int64)[bounds].tolist() if len(ids) else [0] * len(bounds)
+        data = memoryview(data or b"")
+        return [str(data[a + (data[a:a + 1] == b" "):b] if a < b else b"", "utf-8", "replace")
+                for a, b in zip(edges, edges[1:])]
 
 
 @lru_cache(1)
@@ -159,7 +190,7 @@ def decode(encoded: DataFrame, model_path: str) -> DataFrame:
         for batch in batches:
             ids = batch.column("ids")
             flat, at = ids.flatten().to_numpy(), np.cumsum([0] + [n or 0 for n in ids.value_lengths().to_pylist()])
-            texts = [model.decode(flat[a:b].tolist()) for a, b in zip(at, at[1:])]
+            texts = model.decode_all(flat, at)
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), ids, pa.array(texts, pa.string())],
                                              names=["doc_id", "ids", "text"])
 
