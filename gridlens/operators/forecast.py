@@ -12,7 +12,7 @@ from datetime import date, timedelta
 
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -31,6 +31,39 @@ def fit_usage(sequences: DataFrame, trees: int = 300, seed: int = 7,
                                   featuresCol="features", labelCol="label").fit(train)
 
 
+def _chance(prediction: DataFrame) -> Column:
+    """Probability of use; a model that never saw use has no such class."""
+    return F.coalesce(F.get(vector_to_array(prediction["probability"]), 1), F.lit(0.0))
+
+
+def score_last_week(model: RandomForestClassificationModel, sequences: DataFrame) -> DataFrame:
+    """Predict the last known week from the weeks before it, next to what happened in it.
+
+    Meant for datasets that the model was not fitted on, to measure how well it forecasts.
+    """
+    pred = model.transform(sequences.select("datasetname", "label", _features(F.col("train_sequence"))))
+    p = _chance(pred)
+    return pred.select("datasetname", p.alias("p_used"), (p >= 0.5).cast("long").alias("forecast"),
+                       F.col("label").cast("long").alias("used"))
+
+
+def numbered(sequences: DataFrame, staging: str) -> DataFrame:
+    """Add ``position``, each dataset's place (from 1) by name.
+
+    Names are split into ranges, counted and numbered range by range, so no task orders
+    them all; only one count per range reaches the driver.
+    """
+    ranged = sequences.repartitionByRange("datasetname").withColumn("part", F.spark_partition_id())
+    ranged.write.parquet(staging)
+    stored = sequences.sparkSession.read.schema(ranged.schema).parquet(staging)
+    before, starts = 0, [F.lit(-1), F.lit(0)]
+    for row in stored.groupBy("part").count().orderBy("part").collect():
+        starts += [F.lit(row["part"]), F.lit(before)]
+        before += row["count"]
+    place = F.row_number().over(Window.partitionBy("part").orderBy("datasetname"))
+    return stored.withColumn("position", place + F.create_map(*starts)[F.col("part")]).drop("part")
+
+
 def score_usage(model: RandomForestClassificationModel, sequences: DataFrame, at: date) -> DataFrame:
     """Forecast next-week use of any datasets, whether or not the model was fitted on them.
 
@@ -39,7 +72,7 @@ def score_usage(model: RandomForestClassificationModel, sequences: DataFrame, at
     """
     last_weeks = F.slice("sequence", 2, model.numFeatures)
     pred = model.transform(sequences.select("datasetname", _features(last_weeks)))
-    p = F.coalesce(F.get(vector_to_array("probability"), 1), F.lit(0.0))
+    p = _chance(pred)
     return pred.select("datasetname", F.lit(at + timedelta(days=7)).cast("date").alias("week"), p.alias("p_used"),
                        F.when(p >= 0.5, 1).otherwise(0).cast("long").alias("used"))
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date, datetime, time, timedelta, timezone
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridlens.functions.exprs import digits_removed, mean_half_up, seconds
@@ -51,17 +51,28 @@ def daily_dataset_usage(tasks: DataFrame, task_datasets: DataFrame, start: date,
 def group_popularity(tasks: DataFrame, task_datasets: DataFrame, day: date, days: int = 7) -> DataFrame:
     """Distinct analysis tasks and datasets per share, user, format and project over
     ``[D - days, D)`` for human users' physics inputs."""
-    d = datetime.combine(day, time.min, timezone.utc)
-    df = task_inputs(tasks, task_datasets, "anal", "creationdate", d - timedelta(days=days), d,
+    return _group_usage(tasks, task_datasets, day - timedelta(days=days), day, F.lit(day))
+
+
+def daily_group_popularity(tasks: DataFrame, task_datasets: DataFrame, start: date, end: date) -> DataFrame:
+    """``group_popularity`` over one day for every day ``D`` of [start, end), in one pass."""
+    return _group_usage(tasks, task_datasets, start - timedelta(days=1), end - timedelta(days=1),
+                        F.date_add(F.to_date("creationdate"), 1))
+
+
+def _group_usage(tasks: DataFrame, task_datasets: DataFrame, first: date, last: date, day: Column) -> DataFrame:
+    """Group popularity of tasks created in [first, last), reported under ``day``."""
+    lo, hi = (datetime.combine(d, time.min, timezone.utc) for d in (first, last))
+    df = task_inputs(tasks, task_datasets, "anal", "creationdate", lo, hi,
                      exclude_states=TASK_BAD, names=("PHYS",), human=True)
     f = dataset_fields(F.col("datasetname"), "keep")
     keys = ["gshare", "username", "input_format_short", "input_format_desc", "input_project"]
-    df = df.select("jeditaskid", "datasetname", "gshare", "username",
+    df = df.select(day.cast("date").alias("datetime"), "jeditaskid", "datasetname", "gshare", "username",
                    *[f[k].alias(k) for k in keys[2:]])
-    return df.groupBy(*keys).agg(
+    return df.groupBy("datetime", *keys).agg(
         F.count_distinct("jeditaskid").alias("n_tasks"),
         F.count_distinct("datasetname").alias("n_datasets"),
-    ).select(F.lit(day).cast("date").alias("datetime"), *keys, "n_tasks", "n_datasets")
+    )
 
 
 LIFETIME_FIELDS = ("input_format_short", "input_format_desc", "input_project", "prod_step",

@@ -8,7 +8,7 @@ aggregate per report key. A whole range of hours is computed in one pass.
 from __future__ import annotations
 
 from collections.abc import Iterable
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -377,3 +377,27 @@ def running_slots_by_queue(samples: DataFrame, start: datetime, end: datetime) -
         F.sum(F.coalesce("wavg_actualcorecount", F.lit(0.0))).alias("slots"))
     return out.select("hour", "computingsite", "samples", round_half_up(F.col("slots"), 2).alias("slots"),
                       round_half_up(F.col("slots") / F.col("samples"), 2).alias("mean_slots"))
+
+
+def open_jobs_daily(log: DataFrame, last: date) -> DataFrame:
+    """Per day up to ``last``, every job still open at the day's end, with its state and age.
+
+    A job counts from its first log row until it ends, however long that takes, and again if
+    it gets new rows after an end. Its last row of a day gives state, queue and label. Each
+    job is first reduced to one row per day with log rows, then repeated over the quiet days
+    that follow, so nothing but a job's own days meet in one group.
+    """
+    t = F.col("modificationtime")
+    order = F.struct("modificationtime", lifecycle_rank(F.col("jobstatus")).alias("rank"), "computingsite",
+                     "prodsourcelabel", "jobstatus")
+    days = log.groupBy("pandaid", F.to_date(t).alias("first_day")).agg(F.max(order).alias("row"), F.min(t).alias("seen"))
+    per_job = Window.partitionBy("pandaid")
+    until = F.coalesce(F.date_sub(F.lead("first_day").over(per_job.orderBy("first_day")), 1), F.lit(last))
+    spans = (days.withColumn("until", until).withColumn("first_seen", F.min("seen").over(per_job))
+             .filter(~F.col("row.jobstatus").isin(*JOB_END)))
+    day_end = F.date_add("day", 1).cast("timestamp")
+    return (spans.withColumn("day", F.explode(F.sequence("first_day", "until")))
+            .select("day", "pandaid", "row.computingsite", "row.prodsourcelabel", "row.jobstatus",
+                    F.col("row.modificationtime").alias("since"), "first_seen",
+                    seconds(F.col("row.modificationtime"), day_end).alias("state_seconds"),
+                    seconds(F.col("first_seen"), day_end).alias("open_seconds")))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 TIB = 2 ** 40
@@ -60,3 +60,31 @@ def replica_summary(replicas: DataFrame, metadata: DataFrame, endpoints: DataFra
     meta = metadata.select("name", "project", "datatype", "events").dropDuplicates(["name"])
     out = agg.join(meta, "name", "left")
     return out.select("scope", "name", "project", "datatype", "events", "n_replicas", "rses", "sites", "clouds")
+
+
+def idle_storage(replicas: DataFrame, rules: DataFrame, task_datasets: DataFrame, storage: DataFrame) -> DataFrame:
+    """Per storage endpoint: the space held by replicas of datasets that no task reads.
+
+    Idle bytes are split by how a replica is protected: primary (a rule that never expires),
+    secondary (only rules that expire) or tmp (no rule). ``storage`` gives each endpoint's
+    total and free space. A replica listed twice counts once, with its greatest size.
+    """
+    place = ["scope", "name", "rse"]
+    held = replicas.groupBy(*place).agg(F.coalesce(F.max("bytes"), F.lit(0)).alias("size"))
+    kept = (rules.groupBy("scope", "name", F.col("rse_expression").alias("rse"))
+            .agg(F.when(F.max(F.col("expires_at").isNull()), "primary").otherwise("secondary").alias("kind")))
+    read = (task_datasets.filter(F.col("type").isin("input", "pseudo_input"))
+            .select(F.substring_index("datasetname", ":", -1).alias("name"), F.lit(True).alias("read")).distinct())
+    df = held.join(kept, place, "left").join(read, "name", "left")
+    idle, size, kind = F.col("read").isNull(), F.col("size"), F.coalesce("kind", F.lit("tmp"))
+
+    def total(condition: Column) -> Column:
+        return F.sum(F.when(condition, size).otherwise(0))
+
+    out = df.groupBy("rse").agg(
+        F.count("*").alias("replicas"), F.count_if(idle).alias("idle_replicas"), F.sum("size").alias("bytes"),
+        total(idle).alias("idle_bytes"),
+        *[total(idle & (kind == k)).alias(f"idle_{k}_bytes") for k in ("primary", "secondary", "tmp")])
+    share = F.round(F.try_divide(F.col("idle_bytes").cast("decimal(20,0)"), F.col("bytes").cast("decimal(20,0)")), 4)
+    return (out.withColumn("idle_share", F.coalesce(share.cast("double"), F.lit(0.0)))
+            .join(storage.select("rse", "total_storage", "free_storage"), "rse", "left"))

@@ -12,8 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridlens.operators import catalogs, hourly, queues, utilization
 from gridlens.operators.catalogs import enrich_queues
-from gridlens.plans.periods import hour_bounds
+from gridlens.plans.periods import day_bounds, hour_bounds
+from gridlens.sources import sinks
 from gridlens.sources.tables import Tables
+from gridlens.streaming import refresh
 
 
 def queue_workload_by_user(spark: SparkSession, folder: str) -> DataFrame:
@@ -82,6 +84,16 @@ def queue_runtime_weighted(spark: SparkSession, folder: str) -> DataFrame:
     return utilization.queue_runtime_weighted(log, at - timedelta(hours=96), at, hours=1)
 
 
+def open_jobs_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Backlog at the end of every day of the log, stored by day."""
+    log = Tables(spark, folder).job_status_log
+    start, end = day_bounds(log, "modificationtime")
+    backlog = queues.open_jobs_daily(log, (end - timedelta(days=1)).date())
+    path = sinks.scratch_path(spark, "open_jobs")
+    refresh.replace_hours(backlog, path, "day", start, end)
+    return spark.read.schema(backlog.schema).parquet(path).select(*backlog.columns)
+
+
 def queue_scorecard(spark: SparkSession, folder: str) -> DataFrame:
     """Scorecard of user jobs per queue over the last day of the job records."""
     t = Tables(spark, folder)

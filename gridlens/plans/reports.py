@@ -111,7 +111,7 @@ def _written(df: DataFrame, period_col: str, columns: list[str], keys: list[str]
     from gridlens.sources.sinks import replace_period, scratch_path
     path = scratch_path(df.sparkSession, "table")
     replace_period(df, path, period_col, keys)
-    back = df.sparkSession.read.parquet(path)
+    back = df.sparkSession.read.schema(df.schema).parquet(path)
     return back.select(*[F.col(c).cast(df.schema[c].dataType).alias(c) for c in columns])
 
 
@@ -272,6 +272,25 @@ def usage_forecast(spark: SparkSession, folder: str) -> DataFrame:
     return fc
 
 
+def usage_forecast_holdout(spark: SparkSession, folder: str) -> DataFrame:
+    """Forecasts for every second dataset by a stored model fitted on the others.
+
+    The last whole week is forecast from the weeks before it, so each row also holds the truth.
+    """
+    usage = _usage(Tables(spark, folder))
+    newest = last_day(usage, "datetime") or datetime(1970, 1, 5).date()
+    at = newest - timedelta(days=newest.weekday())
+    sequences = popularity.usage_sequences(popularity.weekly_usage_grid(usage), at)
+    placed = forecast.numbered(sequences, sinks.scratch_path(spark, "sequences"))
+    train, held_out = placed.filter("position % 2 = 1"), placed.filter("position % 2 = 0")
+    if train.filter(F.size("train_sequence") > 0).isEmpty():
+        return held_out.select("datasetname", F.lit(None).cast("double").alias("p_used"),
+                               F.lit(None).cast("long").alias("forecast"), F.col("label").alias("used")).limit(0)
+    path = sinks.scratch_path(spark, "usage_model")
+    forecast.fit_usage(train).write().save(path)
+    return forecast.score_last_week(forecast.RandomForestClassificationModel.load(path), held_out)
+
+
 def datasets_at_queues(spark: SparkSession, folder: str) -> DataFrame:
     """Dataset use per queue for the day before the end of the job records."""
     jobs = Tables(spark, folder).jobs
@@ -298,6 +317,14 @@ def dataset_replicas(spark: SparkSession, folder: str) -> DataFrame:
     return _written(found, "datetime", found.columns, ["scope", "name"])
 
 
+def idle_storage_by_endpoint(spark: SparkSession, folder: str) -> DataFrame:
+    """Space held by unread datasets, with the endpoints' sizes in the newest storage document."""
+    t = Tables(spark, folder)
+    docs = t.feed_documents.filter(F.col("feed") == "storage")
+    newest = catalogs.storage_snapshot(docs).filter(F.col("datetime") == F.lit(last_day(docs, "datetime")))
+    return replicas.idle_storage(t.replicas, t.rules, t.task_datasets, newest)
+
+
 def replica_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Replica summary per dataset with the endpoint sites of the newest site document."""
     t = Tables(spark, folder)

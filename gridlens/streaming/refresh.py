@@ -36,17 +36,23 @@ def _read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
-def replace_hours(df: DataFrame, path: str, time_col: str, start: datetime, end: datetime) -> None:
+def replace_hours(df: DataFrame, path: str, time_col: str, start: datetime, end: datetime,
+                  skip_stored: bool = False) -> None:
     """Replace the rows with ``start <= time_col < end`` of a day-partitioned table by ``df``.
 
     ``df`` holds only rows of the range. Days touched by the range keep their other
     stored rows. A dynamic overwrite writes no empty partition, so a stored day that ends up
-    without rows is overwritten on its own.
+    without rows is overwritten on its own. With ``skip_stored``, days that already have rows
+    stay as they are.
     """
     spark = df.sparkSession
     t = F.col(time_col)
     new = df.filter((t >= F.lit(start)) & (t < F.lit(end))).withColumn("day", F.to_date(t))
     stored = _read_if_exists(spark, path)
+    if stored is not None and skip_stored:
+        new = new.join(stored.select("day").distinct(), "day", "left_anti")
+        new.write.mode("append").partitionBy("day").parquet(path)
+        return
     if stored is not None:
         first, last = start.date(), (end - timedelta(microseconds=1)).date()
         kept = (stored.filter((F.col("day") >= F.lit(first)) & (F.col("day") <= F.lit(last)))

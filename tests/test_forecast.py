@@ -6,7 +6,9 @@ from datetime import date
 
 from pyspark.sql import functions as F
 
+from conftest import data_dir
 from gridlens.operators import forecast, popularity
+from gridlens.plans import reports
 
 
 def _grid(spark, n_datasets: int, weeks: int, offset: int = 0):
@@ -60,3 +62,18 @@ def test_a_model_ranks_datasets_it_was_not_fitted_on(spark):
     yes, no = [r.p_used for r in rows if r.used_next], [r.p_used for r in rows if not r.used_next]
     area = sum((a > b) + 0.5 * (a == b) for a in yes for b in no) / (len(yes) * len(no))
     assert len(rows) == 40 and area >= 0.6
+
+
+def test_held_out_datasets_are_forecast_by_a_stored_model(spark):
+    rows = reports.usage_forecast_holdout(spark, data_dir("sf0.1")).collect()
+    yes, no = [r.p_used for r in rows if r.used], [r.p_used for r in rows if not r.used]
+    area = sum((a > b) + 0.5 * (a == b) for a in yes for b in no) / (len(yes) * len(no))
+    assert len({r.datasetname for r in rows}) == len(rows) >= 50 and area >= 0.55
+    assert sum((r.p_used - r.used) ** 2 for r in rows) / len(rows) <= 0.3
+
+
+def test_positions_follow_the_names(spark, tmp_path):
+    names = [f"{i * 7919 % 1000:03d}" for i in range(1000)]
+    df = spark.createDataFrame([(n,) for n in names], "datasetname string")
+    placed = forecast.numbered(df, str(tmp_path / "names")).collect()
+    assert {r.datasetname: r.position for r in placed} == {n: i + 1 for i, n in enumerate(sorted(names))}
