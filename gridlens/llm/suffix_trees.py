@@ -33,13 +33,13 @@ SUFFIXES = "row long, doc_id {id}, name long, span long, start int, width int, a
 
 
 def partition_names(length: int, gram: int):
-    """Names of a partition's sampled suffixes and how often each occurs in a batch."""
+    """Names of a partition's sampled suffixes and how often each occurs in a batch.
+
+    Copies inside a batch count too, so the sums don't depend on where batches end.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = _batch_reaches(bodies(batch), length, gram)
-            rank = pc.rank(batch.column("doc_id"), null_placement="at_start", tiebreaker="dense").to_numpy()
-            kept = ~_later(found, rank)
-            names, n = np.unique(found["name"][kept], return_counts=True)
+            names, n = np.unique(_batch_reaches(bodies(batch), length, gram)["name"], return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(names), pa.array(n)], names=["name", "n"])
     return run
 
@@ -171,7 +171,7 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     gram = max(1, int(length * GRAM_SHARE))
     texts = docs.select(row_key(id_col, text_col).alias("row"), F.col(id_col).alias("doc_id"), body(text_col).alias("body"))
     kind = docs.schema[id_col].dataType.simpleString()
-    names = (texts.select("doc_id", "body").mapInArrow(partition_names(length, gram), "name long, n long")
+    names = (texts.select("body").mapInArrow(partition_names(length, gram), "name long, n long")
              .groupBy("name").agg(F.sum("n").alias("n")).filter("n > 1"))
     shared = staged(texts.mapInArrow(suffixes(length, gram), SUFFIXES.format(id=kind)).join(names, "name", "left")
                     .filter("gone or n is not null"), "suffixes")

@@ -53,3 +53,18 @@ def test_empty_table_and_repeated_rows(spark):
     assert remove_repeated_passages(docs.limit(0)).collect() == []
     rows = remove_repeated_passages(docs, length=2).collect()
     assert sorted((r.doc_id or 0, r.n_removed) for r in rows) == [(0, 0), (1, 2), (1, 2), (2, 4)]
+
+
+def test_copies_at_any_place_in_a_batch(spark):
+    """Neighbours with equal texts, in batches that end by size and so after other rows in each read."""
+    rnd = random.Random(5)
+    rows = [(i, " ".join(str(rnd.randrange(10**6)) for _ in range(30))) for i in range(0, 2000, 2)]
+    rows = sorted(rows + [(i + 1, text) for i, text in rows])
+    name = "spark.sql.execution.arrow.maxBytesPerBatch"
+    spark.conf.set(name, 12_000)
+    try:
+        docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1).sortWithinPartitions("doc_id")
+        got = remove_repeated_passages(docs).collect()
+    finally:
+        spark.conf.unset(name)
+    assert {r.doc_id: (r.n_words, r.n_removed, r.kept) for r in got} == brute(rows, 20)
