@@ -25,7 +25,6 @@ from pyspark.sql import functions as F
 from gridlens.llm.tables import bodies, body, in_blocks, staged, use_small_batches
 
 BUCKETS = 1 << 15
-MOST_LANGUAGES = 200
 
 
 def _trigrams(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -56,17 +55,27 @@ def count_trigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
                                           pa.array(count[language, bucket])], names=["declared", "bucket", "n"])
 
 
-def score_texts(weights: np.ndarray):
-    """Log-likelihood of each text under each language; 0 for all if it has no letters."""
+def score_texts(buckets: list[np.ndarray], counts: list[np.ndarray]):
+    """Log-likelihood of each text under each language; 0 for all if it has no letters.
+
+    Languages come as the buckets they hold and their counts, so a rare one takes little memory;
+    every other bucket counts as half a trigram.
+    """
+    def weights(held: np.ndarray, n: np.ndarray) -> np.ndarray:
+        count = np.full(BUCKETS, 0.5)
+        count[held] += n
+        return np.log(count / count.sum()).astype(np.float32)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts, scores = bodies(batch), [np.zeros((0, len(weights)))]
+            texts, scores = bodies(batch), [np.zeros((0, len(buckets)))]
             for low, high in in_blocks(texts):
                 code, ends = _trigrams(texts[low:high])
-                sums = [np.concatenate([[0], np.cumsum(w[code], dtype=np.float64)])[np.concatenate([[0], ends])] for w in weights]
+                edges = np.concatenate([[0], ends])
+                sums = [np.concatenate([[0], np.cumsum(weights(*x)[code], dtype=np.float64)])[edges] for x in zip(buckets, counts)]
                 scores.append(np.diff(np.array(sums), axis=1).T)
             flat = np.concatenate(scores)
-            lists = pa.ListArray.from_arrays(pa.array(np.arange(len(texts) + 1) * len(weights), pa.int32()), pa.array(flat.ravel()))
+            lists = pa.ListArray.from_arrays(pa.array(np.arange(len(texts) + 1) * len(buckets), pa.int32()), pa.array(flat.ravel()))
             columns = [batch.column(c) for c in batch.schema.names if c != "body"]
             yield pa.RecordBatch.from_arrays([*columns, lists], names=[c for c in batch.schema.names if c != "body"] + ["text_score"])
     return run
@@ -77,9 +86,11 @@ def _best(scores: Column) -> Column:
     return F.array_position(scores, F.array_max(scores)).cast("int")
 
 
-def _shares(found: DataFrame, keys: list[str], n: int) -> DataFrame:
-    """Documents per language for each value of ``keys``, as an array over the languages."""
-    return found.groupBy(*keys).agg(F.array(*[F.count(F.when(F.col("guess") == k + 1, 1)) for k in range(n)]).alias("n"))
+def _documents(found: DataFrame, keys: list[str], n: int) -> DataFrame:
+    """Documents per language for each value of ``keys``, as an array over the languages, and in all."""
+    held = F.map_from_entries(F.collect_list(F.struct("guess", "count")))
+    return (found.groupBy(*keys, "guess").count().groupBy(*keys).agg(held.alias("held"), F.sum("count").alias("total"))
+            .select(*keys, F.transform(F.sequence(F.lit(1), F.lit(n)), lambda k: F.coalesce(F.col("held")[k], F.lit(0))).alias("n"), "total"))
 
 
 def identify(docs: DataFrame, id_col: str, text: Column, declared: Column, suffix: Column, host: Column,
@@ -101,48 +112,45 @@ def identify(docs: DataFrame, id_col: str, text: Column, declared: Column, suffi
     counted = staged(texts.filter("declared is not null").select("declared", "body")
                      .mapInArrow(count_trigrams, "declared string, bucket int, n long")
                      .groupBy("declared", "bucket").agg(F.sum("n").alias("n")), "trigrams")
-    totals = counted.groupBy("declared").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "declared").limit(MOST_LANGUAGES)
-    languages = sorted(r.declared for r in totals.collect())
+    table = (counted.groupBy("declared").agg(F.collect_list("bucket").alias("bucket"), F.collect_list("n").alias("n"))
+             .orderBy("declared").toArrow())
+    languages = table.column("declared").to_pylist()
     if not languages:
         return texts.select("doc_id", F.lit(None).cast("string").alias("language"), F.lit(0.0).alias("confidence"),
                             F.lit(None).cast("string").alias("text_language"), "declared", F.lit(False).alias("accepted"))
-    table = counted.filter(F.col("declared").isin(languages)).toArrow()
-    count = np.full((len(languages), BUCKETS), 0.5)
-    place = {name: k for k, name in enumerate(languages)}
-    count[[place[x] for x in table.column("declared").to_pylist()], table.column("bucket").to_numpy()] += table.column("n").to_numpy()
-    weights = np.log(count / count.sum(axis=1, keepdims=True)).astype(np.float32)
+    buckets, counts = ([x.values.to_numpy().astype(t) for x in table.column(c)] for c, t in (("bucket", np.uint16), ("n", np.float64)))
 
-    scored = staged(texts.mapInArrow(score_texts(weights), f"doc_id {kind}, declared string, suffix string, host string, "
+    scored = staged(texts.mapInArrow(score_texts(buckets, counts), f"doc_id {kind}, declared string, suffix string, host string, "
                                      "text_score array<double>").withColumn("guess", _best(F.col("text_score"))), "scored")
     n = len(languages)
     lettered = scored.filter(F.array_min("text_score") < 0)
-    n_all = _shares(lettered, [], n).first().n
-    by_suffix = _shares(lettered, ["suffix"], n).toDF("suffix_", "n_suffix")
-    by_declared = _shares(lettered, ["declared"], n).toDF("declared_", "n_declared")
-    by_host = _shares(lettered, ["suffix", "host"], n).toDF("suffix__", "host_", "n_host")
+    guessed = dict(lettered.groupBy("guess").count().collect())
+    n_all = [guessed.get(k + 1, 0) for k in range(n)]
+    by_suffix = _documents(lettered, ["suffix"], n).toDF("suffix_", "n_suffix", "suffix_total")
+    by_declared = _documents(lettered, ["declared"], n).toDF("declared_", "n_declared", "declared_total")
+    by_host = _documents(lettered, ["suffix", "host"], n).toDF("suffix__", "host_", "n_host", "host_total")
     joined = (scored.join(by_suffix, F.col("suffix").eqNullSafe(F.col("suffix_")), "left")
               .join(by_declared, F.col("declared").eqNullSafe(F.col("declared_")), "left")
               .join(by_host, F.col("suffix").eqNullSafe(F.col("suffix__")) & F.col("host").eqNullSafe(F.col("host_")), "left"))
 
-    def total(counts: Column) -> Column:
-        return F.aggregate(counts, F.lit(0).cast("long"), lambda a, b: a + b)
-
-    def at(counts: str, k: int) -> Column:
-        return F.coalesce(F.col(counts)[k], F.lit(0))
-
-    def posterior(k: int) -> Column:
-        share = F.lit((n_all[k] + 1) / (sum(n_all) + n))
-        for counts in ("n_suffix", "n_host"):
-            share = (at(counts, k) + smoothing * share) / (F.coalesce(total(F.col(counts)), F.lit(0)) + smoothing)
-        said = (at("n_declared", k) + 1) / (n_all[k] + n)
-        return temper * F.col("text_score")[k] + F.log(share) + F.log(said)
-
+    def smoothed(group: str, wider: Column) -> Column:
+        """Shares among a group's documents; those of the wider group if it has none."""
+        return F.zip_with(F.coalesce(f"n_{group}", none), wider, lambda c, share: (c + smoothing * share) / (
+            F.coalesce(f"{group}_total", F.lit(0)) + smoothing))
+
+    none = F.array_repeat(F.lit(0).cast("long"), n)
+    share = smoothed("host", smoothed("suffix", F.lit([(k + 1) / (sum(n_all) + n) for k in n_all])))
+    said = F.zip_with(F.coalesce("n_declared", none), F.lit([k + n for k in n_all]), lambda c, k: (c + 1) / k)
+    evidence = F.zip_with(F.col("text_score"), share, lambda t, s: temper * t + F.log(s))
+    fused = joined.withColumn("score", F.zip_with(evidence, said, lambda e, s: e + F.log(s)))
+    # The one-element array holds the greatest score, so that it is found once and not for each language.
+    sure = F.transform(F.array(F.array_max("score")), lambda top: 1 / F.aggregate(
+        "score", F.lit(0.0), lambda a, s: a + F.exp(s - top)))[0]
     names = F.lit(languages)
-    fused = joined.withColumn("score", F.array(*[posterior(k) for k in range(n)]))
-    sure = 1 / F.aggregate("score", F.lit(0.0), lambda a, s: a + F.exp(s - F.array_max("score")))
     return fused.select("doc_id", names[_best(F.col("score")) - 1].alias("language"), sure.alias("confidence"),
-                        names[F.col("guess") - 1].alias("text_language"), "declared",
-                        ((F.array_min("text_score") < 0) & (sure >= least_confidence)).alias("accepted"))
+                        names[F.col("guess") - 1].alias("text_language"), "declared", (F.array_min("text_score") < 0).alias("lettered")
+                        ).select("doc_id", "language", "confidence", "text_language", "declared",
+                                 (F.col("lettered") & (F.col("confidence") >= least_confidence)).alias("accepted"))
 
 
 def visible_text(html: Column) -> Column:

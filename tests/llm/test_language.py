@@ -45,3 +45,14 @@ def test_nulls_and_empty_table(spark):
     judge = lambda d: identify(d, "doc_id", F.col("text"), F.col("lang"), F.lit(None).cast("string"), F.col("source"))
     assert [r.accepted for r in judge(docs).collect()] == [False] * 3
     assert judge(docs.limit(0)).collect() == []
+
+
+def test_every_declared_language_counts(spark):
+    """Three hundred made-up languages, each with its own syllables and the last ones with the least text."""
+    letters = "abcdefghijklmnopqrst"
+    rows = [(i, " ".join([f"{letters[i % 20]}{letters[i // 20]}z"] * (330 - i)), f"x{i:03}") for i in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    nothing = F.lit(None).cast("string")
+    found = identify(docs, "doc_id", F.col("text"), F.col("lang"), nothing, nothing).collect()
+    assert {r.doc_id: r.text_language for r in found} == {i: lang for i, _, lang in rows}
+    assert all(r.language == r.declared for r in found)
