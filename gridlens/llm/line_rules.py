@@ -1,8 +1,8 @@
 """Quality rules for texts, with line frequencies across documents.
 
-A line that many documents of one host carry is boilerplate. Each text's lines are hashed
-after normalisation, the hashes are counted per host (each document once), and lines above
-the limit are removed. A document is rejected if too few of its words remain, or if it fails
+A line that many different texts of one host carry is boilerplate. Each text's lines are hashed
+after normalisation, the hashes are counted per host (copies of a text once), and lines above
+the limit, a share of the host's texts, are removed. A document is rejected if too few of its words remain, or if it fails
 the rules on its own words.
 """
 
@@ -74,29 +74,37 @@ def measured(window: int):
                 ends = pa.array(np.searchsorted(doc, np.arange(high - low + 1)), pa.int32())
                 lists = [pa.ListArray.from_arrays(ends, pa.array(v)) for v in (line.view(np.int64), words.astype(np.int32))]
                 part = batch.slice(low, high - low)
-                yield pa.RecordBatch.from_arrays([*(part.column(c) for c in ("row", "doc_id", "host")), *map(pa.array, counts), *lists],
-                                                 names=["row", "doc_id", "host", *COUNTS, "lines", "words"])
+                keys = ("row", "doc_id", "host", "copy")
+                yield pa.RecordBatch.from_arrays([*(part.column(c) for c in keys), *map(pa.array, counts), *lists],
+                                                 names=[*keys, *COUNTS, "lines", "words"])
     return run
 
 
 def judge(docs: DataFrame, host_col: str = "source", id_col: str = "doc_id", text_col: str = "text", most_documents: int = 100,
-          least_share: float = 0.3, least_words: int = 50, most_repeated: int = 50, window: int = 3) -> DataFrame:
+          least_share: float = 0.3, least_words: int = 50, most_repeated: int = 50, window: int = 3,
+          most_share: float = 0.05) -> DataFrame:
     """Counts and a verdict for every document.
 
     Returns doc_id, the counts of ``COUNTS``, base_failed (fewer than ``least_words`` words, or
     more than ``most_repeated`` percent of them in repeated windows), removed_lines (numbers of
-    the lines with a word, from 0, that more than ``most_documents`` documents of the host
+    the lines with a word, from 0, that more than ``most_share`` of the host's different texts
     carry), n_removed_words, and kept: not base_failed, and at least ``least_share`` of the words
-    remain. A null text has no words; null hosts count as one host; repeated rows count as one
-    document; an empty table gives an empty result; other columns are not read.
+    remain. In small hosts a few texts are a large share, so a line also stays as long as no more
+    than ``most_documents`` different texts carry it. Copies of a text count once, however many a
+    host has. A null text has no words; null hosts count as one host; an empty table gives an
+    empty result; other columns are not read.
     """
     kind = docs.schema[id_col].dataType.simpleString()
-    layout = f"row long, doc_id {kind}, host long, {', '.join(f'{c} long' for c in COUNTS)}, lines array<long>, words array<int>"
+    layout = f"row long, doc_id {kind}, host long, copy long, {', '.join(f'{c} long' for c in COUNTS)}, lines array<long>, words array<int>"
     found = staged(docs.select(row_key(id_col, text_col).alias("row"), F.col(id_col).alias("doc_id"),
-                               F.xxhash64(host_col).alias("host"), body(text_col).alias("body"))
+                               F.xxhash64(host_col).alias("host"),
+                               F.xxhash64(F.coalesce(text_col, F.lit(""))).alias("copy"), body(text_col).alias("body"))
                    .mapInArrow(measured(window), layout), "lines")
-    common = (found.select(F.explode(F.array_distinct("lines")).alias("line"), "host")
-              .groupBy(F.xxhash64("host", "line").alias("key")).count().filter(F.col("count") > most_documents).select("key"))
+    texts = found.select("host", "copy", "lines").dropDuplicates(["host", "copy"])
+    sizes = texts.groupBy("host").agg(F.count("*").alias("texts"))
+    common = (texts.select("host", F.explode(F.array_distinct("lines")).alias("line")).groupBy("host", "line").count()
+              .filter(F.col("count") > most_documents).join(sizes, "host").filter(F.col("count") > most_share * F.col("texts"))
+              .select(F.xxhash64("host", "line").alias("key")))
     removed = (found.select("row", "host", F.posexplode(F.arrays_zip("lines", "words")).alias("at", "line"))
                .select("row", "at", F.col("line.words").alias("words"), F.xxhash64("host", "line.lines").alias("key"))
                .join(common, "key").select("row", "at", "words").distinct().groupBy("row")

@@ -13,7 +13,9 @@ WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
 def brute(docs, most: int) -> dict:
     normal = lambda line: tuple(w.encode().lower() for w in WORD.findall(line))
-    per_host = Counter((h, line) for _, t, h in docs for line in {normal(x) for x in (t or "").split("\n")})
+    different = {(t or "", h) for _, t, h in docs}
+    per_host = Counter((h, line) for t, h in different for line in {normal(x) for x in t.split("\n")})
+    size = Counter(h for _, h in different)
     out = {}
     for i, t, h in docs:
         t = t or ""
@@ -23,7 +25,7 @@ def brute(docs, most: int) -> dict:
         for k, r in enumerate(runs):
             if many[r] > 1:
                 repeated |= {k, k + 1, k + 2}
-        gone = [k for k, x in enumerate(lines) if per_host[h, normal(x)] > most]
+        gone = [k for k, x in enumerate(lines) if per_host[h, normal(x)] > max(most, 0.05 * size[h])]
         lost = sum(len(WORD.findall(lines[k])) for k in gone)
         failed = len(words) < 50 or 100 * len(repeated) > 50 * len(words)
         out[i] = (len(words), sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", t)), len(lines) - len(set(lines)),
@@ -46,3 +48,15 @@ def test_equals_brute_force(spark):
 
 def test_empty_table(spark):
     assert judge(spark.createDataFrame([], "doc_id long, text string, source string")).collect() == []
+
+
+def test_copies_and_large_hosts_keep_their_lines(spark):
+    """A text with many copies, and a line in few of a host's texts, are no boilerplate; a line in most texts is."""
+    own = lambda i: " ".join(f"w{i}x{k}" for k in range(60))
+    copies = [(i, own("c"), "copies") for i in range(30)]
+    large = [(100 + i, own(i) + ("\nseldom seen" if i < 15 else "\nall rights reserved"), "large") for i in range(400)]
+    docs = spark.createDataFrame(copies + large, "doc_id long, text string, source string")
+    got = {r.doc_id: r for r in judge(docs, most_documents=10).collect()}
+    assert all(r.kept for r in got.values())
+    assert {i for i, r in got.items() if r.removed_lines} == set(range(115, 500))
+    assert all(r.removed_lines in ([], [1]) for r in got.values())
