@@ -33,9 +33,9 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def without_repeated_strings(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut long strings that stand in several places; drop documents of which nothing is left."""
-    cut = suffix_dedup.remove_repeated_bytes(docs, carry=("lang", "source"))
-    text = suffix_dedup.as_text(F.col("kept"))
-    return (cut.filter("n_bytes = 0 or n_removed < n_bytes")
+    cut = suffix_dedup.remove_repeated_bytes(docs, carry=("lang", "source"), whole_characters=True)
+    text = F.col("kept").cast("string")
+    return (cut.filter("n_bytes = 0 or octet_length(kept) > 0")
             .select("doc_id", text.alias("text"), "lang", "source", F.length(text).cast("long").alias("n_chars")))
 
 

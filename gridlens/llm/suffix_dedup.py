@@ -119,44 +119,55 @@ def induced(length: int):
     return run
 
 
-def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Drop the byte ranges ``gone`` of each body."""
-    for batch in batches:
-        sizes, removed, spans, kept = [], [], [], []
-        ranges = batch.column("gone")
-        lows, highs = (ranges.flatten().field(k).to_numpy() for k in (0, 1))
-        ends = np.cumsum([n or 0 for n in ranges.value_lengths().to_pylist()])
-        for i, text in enumerate(bodies(batch)):
-            part = slice(ends[i - 1] if i else 0, ends[i])
-            edges = np.zeros(len(text) + 1, np.int32)
-            np.add.at(edges, lows[part], 1)
-            np.add.at(edges, highs[part], -1)
-            gone = np.cumsum(edges)[:-1] > 0
-            sizes.append(len(text))
-            removed.append(int(gone.sum()))
-            spans.append(int(np.count_nonzero(np.diff(gone.astype(np.int8), prepend=0) == 1)))
-            kept.append(np.frombuffer(text, np.uint8)[~gone].tobytes() if removed[-1] else text)
-        carried = [c for c in batch.schema.names if c not in ("body", "gone")]
-        yield pa.RecordBatch.from_arrays(
-            [*(batch.column(c) for c in carried), pa.array(sizes, pa.int64()), pa.array(removed, pa.int64()),
-             pa.array(spans, pa.int64()), pa.array(kept, pa.binary())],
-            names=[*carried, "n_bytes", "n_removed", "n_spans", "kept"])
+def cut(whole_characters: bool):
+    """Drop the byte ranges ``gone`` of each body, and if asked the rest of characters they cut into."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes, removed, spans, kept = [], [], [], []
+            ranges = batch.column("gone")
+            lows, highs = (ranges.flatten().field(k).to_numpy() for k in (0, 1))
+            ends = np.cumsum([n or 0 for n in ranges.value_lengths().to_pylist()])
+            for i, text in enumerate(bodies(batch)):
+                part = slice(ends[i - 1] if i else 0, ends[i])
+                edges = np.zeros(len(text) + 1, np.int32)
+                np.add.at(edges, lows[part], 1)
+                np.add.at(edges, highs[part], -1)
+                gone = np.cumsum(edges)[:-1] > 0
+                sizes.append(len(text))
+                removed.append(int(gone.sum()))
+                spans.append(int(np.count_nonzero(np.diff(gone.astype(np.int8), prepend=0) == 1)))
+                if whole_characters and removed[-1]:
+                    character = np.cumsum((np.frombuffer(text, np.uint8) & 0xC0) != 0x80, dtype=np.int32)
+                    touched = np.zeros(character[-1] + 1, bool)
+                    touched[character[gone]] = True
+                    gone = touched[character]
+                kept.append(np.frombuffer(text, np.uint8)[~gone].tobytes() if removed[-1] else text)
+            carried = [c for c in batch.schema.names if c not in ("body", "gone")]
+            yield pa.RecordBatch.from_arrays(
+                [*(batch.column(c) for c in carried), pa.array(sizes, pa.int64()), pa.array(removed, pa.int64()),
+                 pa.array(spans, pa.int64()), pa.array(kept, pa.binary())],
+                names=[*carried, "n_bytes", "n_removed", "n_spans", "kept"])
+    return run
 
 
 def as_text(kept: Column) -> Column:
-    """The kept bytes as text, without characters that a cut has left incomplete."""
+    """The kept bytes as text, without characters that a cut has left incomplete.
+
+    U+FFFD goes too, also where the input held it; ``whole_characters`` below keeps it.
+    """
     return F.replace(F.make_valid_utf8(kept.cast("string")), F.lit("\ufffd"), F.lit(""))
 
 
 def remove_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 400,
-                          crowded: int = CROWDED, carry: tuple[str, ...] = ()) -> DataFrame:
+                          crowded: int = CROWDED, carry: tuple[str, ...] = (), whole_characters: bool = False) -> DataFrame:
     """Remove every byte covered by a string of ``length`` bytes that also starts elsewhere.
 
     Returns doc_id, n_bytes, n_removed, n_spans (maximal removed runs) and kept (the
     remaining bytes), one row per input row. A null text counts as empty; texts shorter
     than ``length`` stay whole; a repeated row counts as a second occurrence; an empty table
     gives an empty result. Of the other columns only those in ``carry`` are read and returned,
-    after doc_id.
+    after doc_id. With ``whole_characters``, kept also lacks the other bytes of characters that a
+    removed run begins or ends in, so it is valid UTF-8; the counts stay the same.
 
     Names with more than ``crowded`` different surroundings are settled by counting hashed
     windows instead of by one task's sort, with the same result.
@@ -202,4 +213,4 @@ def remove_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str
                                          (F.col("start") + F.col("to") + length).alias("high"))).alias("gone")))
     kept = "".join(f"`{f.name}` {f.dataType.simpleString()}, " for f in texts.select("doc_id", *carry).schema)
     return (texts.join(gone, "row", "left").select("doc_id", *carry, "body", "gone")
-            .mapInArrow(cut, f"{kept}n_bytes long, n_removed long, n_spans long, kept binary"))
+            .mapInArrow(cut(whole_characters), f"{kept}n_bytes long, n_removed long, n_spans long, kept binary"))

@@ -26,3 +26,13 @@ def test_stages(spark, tmp_path):
     assert all(len(seen["repeated strings"][i]) < len(dict(docs)[i]) - 600 for i in (3, 4))
     assert seen["secrets"][7].endswith(" [secret]")
     assert {r.doc_id for r in corpus_pipeline.STAGES[-1][1](spark, frame, "").collect()} == {1, 3, 4, 7}
+
+
+def test_cuts_drop_only_characters_they_touch(spark, tmp_path):
+    """Invented texts: the repeated bytes begin and end inside characters; U+FFFD stands in the input itself."""
+    passage = "".join(random.Random(4).choices("abcdefgh ", k=600))
+    docs = [(1, f"one \ufffd é{passage}é end", "one \ufffd  end"), (2, f"two ©{passage}è stop", "two  stop"), (3, "clean \ufffd text", "clean \ufffd text")]
+    frame = spark.createDataFrame([(i, t, "en", "a", len(t)) for i, t, _ in docs],
+                                  "doc_id long, text string, lang string, source string, n_chars long")
+    out = corpus_pipeline.without_repeated_strings(spark, frame, str(tmp_path)).collect()
+    assert {r.doc_id: r.text for r in out} == {i: kept for i, _, kept in docs}
