@@ -12,8 +12,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridlens.llm import (language, line_rules, near_vectors, ngram_join, packing, piece_encoding, secret_scan, suffix_dedup,
-                          suffix_trees)
+from gridlens.llm import (language, line_rules, near_vectors, ngram_join, packing, piece_encoding, ranked_search, secret_scan,
+                          source_audit, suffix_dedup, suffix_trees, token_counts)
 from gridlens.sources.sinks import scratch_path
 
 
@@ -82,3 +82,19 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
 def page_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Language of every web page from its text, markup, address and host."""
     return language.identify_pages(_table(spark, folder, "pages")).withColumnRenamed("doc_id", "page_id")
+
+
+def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Bytes and tokens of every document, and whether it exceeds a context of 4096 tokens."""
+    counted = token_counts.count_tokens(_table(spark, folder, "documents"), _tokenizer("piece_bpe_32k.model"))
+    return counted.withColumn("over_limit", F.col("n_tokens") > 4096)
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each source's words differ from other sources, and which words it overuses."""
+    return source_audit.audit_sources(_table(spark, folder, "documents"))
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents closest to each benchmark item."""
+    return ranked_search.search(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
