@@ -6,18 +6,19 @@ kept, the new rows of the range are added, and the days are written back with
 dynamic partition overwrite. The result is staged first under the session's
 checkpoint directory, because the write replaces the partitions it reads.
 
-A stream refresh lands each micro-batch of the job log (appended by day), then
-recomputes the closed hours the batch can affect: from the hour of its earliest row
-(or the first hour not closed before it, if earlier) up to the lookback after its
-latest row, but never an hour that has not ended by the newest time seen. Late rows therefore correct history, and hours without new rows
-whose open intervals still accrue are recomputed too.
+A stream refresh lands each micro-batch of the job log, then recomputes every day that the
+batch can affect: from the day of each row up to the lookback after it, and all days since the
+newest time seen before, in which open jobs go on counting. Late rows therefore correct history,
+however late they are. Every step can be repeated: a batch lands in partitions of its own, whole
+days are recomputed, and the newest time is noted only once they are written. A refresh that was
+stopped at any point continues with the same batch and loses or doubles nothing.
 """
 
 from __future__ import annotations
 
 import os
-from collections.abc import Callable
-from datetime import datetime, timedelta
+from collections.abc import Callable, Iterable, Mapping
+from datetime import date, datetime, time, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +28,7 @@ from gridlens.sources.landing import validate_job_log
 from gridlens.sources.sinks import scratch_path
 
 Report = Callable[[datetime, datetime], DataFrame]
+LogReport = Callable[[DataFrame, datetime, datetime], DataFrame]
 
 
 def _read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
@@ -73,56 +75,81 @@ def backfill(report: Report, start: datetime, end: datetime, target: str, time_c
     replace_hours(report(start, end), target, time_col, start, end)
 
 
-def land_job_log(batch: DataFrame, landed: str) -> None:
-    """Append the valid, normalized rows of a batch to the landed log, by day."""
+def land_job_log(batch: DataFrame, landed: str, batch_id: int) -> None:
+    """Store the valid, normalized rows of a batch by day; landing it again replaces them."""
     valid, _ = validate_job_log(batch)
-    valid.write.mode("append").partitionBy("day").parquet(landed)
+    (valid.withColumn("batch", F.lit(batch_id).cast("long")).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("day", "batch").parquet(landed))
 
 
-def refresh_batch(batch: DataFrame, landed: str, target: str, report: Callable[[DataFrame, datetime, datetime],
-                                                                                  DataFrame],
-                  lookback: timedelta, newest: datetime | None) -> datetime | None:
-    """Land one micro-batch and recompute the closed hours it affects.
+def affected_days(days: Iterable[date], lookback: timedelta, before: date | None, newest: date) -> list[tuple[date, date]]:
+    """Runs of days whose hours can change: (first, last), in order and apart.
 
-    ``newest`` is the greatest time seen before this batch; returns the new one. The
-    batch's bounds are one small aggregate; nothing else reaches the driver.
+    ``days`` are those of the new rows, ``before`` and ``newest`` the days of the newest time seen
+    without and with them.
     """
-    bounds = batch.agg(F.min("modificationtime").alias("lo"), F.max("modificationtime").alias("hi")).first()
-    if bounds is None or bounds["lo"] is None:
-        return newest
-    land_job_log(batch, landed)
-    seen = max(bounds["hi"], newest) if newest is not None else bounds["hi"]
-    closed = seen.replace(minute=0, second=0, microsecond=0)
-    lo = bounds["lo"].replace(minute=0, second=0, microsecond=0)
-    if newest is not None:
-        # hours that closed with this batch were not computed before it
-        lo = min(lo, newest.replace(minute=0, second=0, microsecond=0))
-    hi = min(closed, (bounds["hi"] + lookback).replace(minute=0, second=0, microsecond=0) + timedelta(hours=1))
-    if lo < hi:
-        spark = batch.sparkSession
-        t = F.col("modificationtime")
-        # the day before leaves room for bounds in another zone than the days
-        days = F.col("day") >= F.lit((lo - lookback).date() - timedelta(days=1))
-        log = spark.read.parquet(landed).filter(days & (t >= F.lit(lo - lookback)) & (t < F.lit(hi))).drop("day")
-        replace_hours(report(log, lo, hi), target, "start_time", lo, hi)
-    return seen
-
-
-def stream_refresh(stream: DataFrame, landed: str, target: str, checkpoint: str,
-                   report: Callable[[DataFrame, datetime, datetime], DataFrame],
-                   lookback: timedelta = timedelta(days=4)) -> None:
-    """Run the refresh over every available micro-batch of a job-log stream.
-
-    The stream's checkpoint holds the offsets, so a restart resumes after the last
-    batch; the newest time seen is rebuilt from the landed log at start.
+    reach = timedelta(days=-(-lookback // timedelta(days=1)))
+    runs: list[tuple[date, date]] = []
+    for first, last in sorted([(d, min(d + reach, newest)) for d in days] + [(before or newest, newest)]):
+        if runs and first <= runs[-1][1] + timedelta(days=1):
+            runs[-1] = (runs[-1][0], max(last, runs[-1][1]))
+        else:
+            runs.append((first, last))
+    return runs
+
+
+def refresh_batch(batch: DataFrame, batch_id: int, landed: str, journal: str, reports: Mapping[str, LogReport],
+                  lookback: timedelta, open_hour: bool) -> None:
+    """Land one micro-batch, then recompute the days it affects in the table of each report.
+
+    Only the batch's days and the newest time reach the driver. ``journal`` holds the newest time
+    of every finished batch.
+    """
+    spark = batch.sparkSession
+    land_job_log(batch, landed, batch_id)
+    log = _read_if_exists(spark, landed)
+    if log is None:
+        return
+    t = F.col("modificationtime")
+    rows = log.filter(F.col("batch") == batch_id).groupBy("day").agg(F.unix_seconds(F.max(t)).alias("newest")).collect()
+    if not rows:
+        return
+    done = _read_if_exists(spark, journal)
+    before = done.filter(F.col("batch") < batch_id).agg(F.max("newest")).first()[0] if done is not None else None
+    newest = max([r["newest"] for r in rows] + [before or 0])
+    utc = lambda s: datetime.fromtimestamp(s, timezone.utc)
+    end = utc(newest).replace(minute=0, second=0) + timedelta(hours=int(open_hour))
+    for first, last in affected_days([r["day"] for r in rows], lookback, before and utc(before).date(), utc(newest).date()):
+        start = datetime.combine(first, time.min, timezone.utc)
+        stop = min(end, start + (last - first + timedelta(days=1)))
+        if start >= stop:
+            continue
+        seen = (log.filter((F.col("day") >= F.lit((start - lookback).date())) & (F.col("day") <= F.lit(last)))
+                .filter((t >= F.lit(start - lookback)) & (t < F.lit(stop))).drop("day", "batch"))
+        for target, report in reports.items():
+            replace_hours(report(seen, start, stop), target, "start_time", start, stop)
+    spark.createDataFrame([(batch_id, newest)], "batch long, newest long").write.mode("append").parquet(journal)
+
+
+def stream_refresh_reports(stream: DataFrame, landed: str, checkpoint: str, reports: Mapping[str, LogReport],
+                           lookback: timedelta = timedelta(days=4), open_hour: bool = False) -> None:
+    """Keep hourly reports, one table folder each, current from every available micro-batch.
+
+    ``reports`` maps table folders to functions of (log, start, end). With ``open_hour``, the
+    hour of the newest row is reported as far as it is known; otherwise only hours that have
+    ended are. The stream's checkpoint holds the offsets and the journal of finished batches.
     """
-    spark = stream.sparkSession
-    stored = _read_if_exists(spark, landed)
-    state = {"newest": stored.agg(F.max("modificationtime")).first()[0] if stored is not None else None}
+    journal = os.path.join(checkpoint, "refreshed")
 
-    def each(batch: DataFrame, _batch_id: int) -> None:
-        state["newest"] = refresh_batch(batch, landed, target, report, lookback, state["newest"])
+    def each(batch: DataFrame, batch_id: int) -> None:
+        refresh_batch(batch, batch_id, landed, journal, reports, lookback, open_hour)
 
     q = (stream.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
          .trigger(availableNow=True).start())
     q.awaitTermination()
+
+
+def stream_refresh(stream: DataFrame, landed: str, target: str, checkpoint: str, report: LogReport,
+                   lookback: timedelta = timedelta(days=4)) -> None:
+    """Keep the ended hours of one report current (see :func:`stream_refresh_reports`)."""
+    stream_refresh_reports(stream, landed, checkpoint, {target: report}, lookback)

@@ -7,15 +7,19 @@ first, stops, and resumes from its checkpoint once the second has landed.
 from __future__ import annotations
 
 import os
+from datetime import date, timedelta
 
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from conftest import data_dir
 from gridlens.operators import catalogs, queues
 from gridlens.operators.catalogs import enrich_queues
+from gridlens.plans import queue_reports, reports, stream_reports
 from gridlens.plans.sql import reference_sql
 from gridlens.sources.tables import Tables
 from gridlens.streaming import refresh, status_stream
@@ -95,3 +99,42 @@ def test_stream_refresh_corrects_history_with_late_rows(spark, tmp_path):
     direct = report(full, start, newest)
     a, b = rows(spark_frame(stored.select(*direct.columns))), rows(spark_frame(direct))
     assert len(a) == len(b) and a == b
+
+
+def test_stored_states_survive_a_stop_before_they_are_written(spark, tmp_path, monkeypatch):
+    """Made-up arrival order: four files, each with old rows of some jobs among newer ones. The
+    third batch fails once after its rows have landed."""
+    src = data_dir("sf0.001")
+    t = Tables(spark, src)
+    landing, landed, ckpt = str(tmp_path / "landing"), str(tmp_path / "landed"), str(tmp_path / "ckpt")
+    tables = [str(tmp_path / "residency"), str(tmp_path / "transfers")]
+    os.makedirs(landing)
+    log = pq.read_table(os.path.join(src, "job_status_log.parquet"))
+    frame = log.to_pandas()
+    part = pd.qcut(frame["modificationtime"], 4, labels=False).where(frame["pandaid"] % 9 > 0, 3)
+
+    def run(batch: int) -> None:
+        stream = status_stream.read_log_stream(spark, landing, "log-*.parquet", max_files=1)
+        stream_reports.refresh_states(stream, t, landed, ckpt, *tables)
+
+    for i in range(4):
+        piece = pa.Table.from_pandas(frame[part == i], schema=log.schema, preserve_index=False)
+        pq.write_table(piece, os.path.join(landing, f"log-{i}.parquet"))
+        if i == 2:
+            with monkeypatch.context() as stop:
+                stop.setattr(refresh, "replace_hours", lambda *a: 1 / 0)
+                with pytest.raises(StreamingQueryException):
+                    run(i)
+        run(i)
+    for path, whole in zip(tables, (queue_reports.hourly_state_residency(spark, src), reports.hourly_transfers_by_nucleus(spark, src))):
+        stored = spark.read.parquet(path).select(*whole.columns)
+        assert rows(spark_frame(stored)) == rows(spark_frame(whole))
+
+
+def test_only_days_in_reach_of_new_rows_are_recomputed():
+    day = lambda n: date(2026, 1, n)
+    four = timedelta(days=4)
+    assert refresh.affected_days([day(20)], four, None, day(20)) == [(day(20), day(20))]
+    assert refresh.affected_days([day(20), day(3)], four, day(19), day(20)) == [(day(3), day(7)), (day(19), day(20))]
+    assert refresh.affected_days([day(14)], four, day(19), day(19)) == [(day(14), day(19))]
+    assert refresh.affected_days([day(25)], four, day(20), day(25)) == [(day(20), day(25))]
