@@ -159,7 +159,8 @@ def as_text(kept: Column) -> Column:
 
 
 def remove_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 400,
-                          crowded: int = CROWDED, carry: tuple[str, ...] = (), whole_characters: bool = False) -> DataFrame:
+                          crowded: int = CROWDED, carry: tuple[str, ...] = (), whole_characters: bool = False,
+                          gram: int | None = None) -> DataFrame:
     """Remove every byte covered by a string of ``length`` bytes that also starts elsewhere.
 
     Returns doc_id, n_bytes, n_removed, n_spans (maximal removed runs) and kept (the
@@ -169,11 +170,13 @@ def remove_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str
     after doc_id. With ``whole_characters``, kept also lacks the other bytes of characters that a
     removed run begins or ends in, so it is valid UTF-8; the counts stay the same.
 
-    Names with more than ``crowded`` different surroundings are settled by counting hashed
+    Suffixes are named by their first ``gram`` bytes, three eighths of ``length`` unless given: fewer
+    bytes mean fewer sampled suffixes, more mean fewer names shared by chance. Names with more than
+    ``crowded`` different surroundings are settled by counting hashed
     windows instead of by one task's sort, with the same result.
     """
     use_small_batches(docs.sparkSession)
-    gram = max(1, length * 3 // 8)
+    gram = gram or max(1, length * 3 // 8)
     texts = docs.select(row_key(id_col, text_col).alias("row"), F.col(id_col).alias("doc_id"),
                         *[F.col(c) for c in carry], body(text_col).alias("body"))
     tuples = staged(texts.select("row", "body").mapInArrow(suffix_tuples(length, gram), TUPLES), "suffixes")

@@ -37,6 +37,19 @@ def row_key(id_col: str, text_col: str) -> Column:
     return F.xxhash64(F.col(id_col), F.col(text_col))
 
 
+def each_row_once(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """One of each set of rows that are equal in id and text.
+
+    Such rows are rare, so they are looked for by a hash first; texts move only if there are any.
+    """
+    keyed = docs.withColumn("_row", row_key(id_col, text_col))
+    repeated = staged(keyed.groupBy("_row").count().filter("count > 1").select("_row"), "repeated")
+    if repeated.isEmpty():
+        return docs
+    once = keyed.join(repeated, "_row", "left_semi").dropDuplicates(["_row"])
+    return keyed.join(repeated, "_row", "left_anti").unionByName(once).select(docs.columns)
+
+
 def body(text_col: str) -> Column:
     """The text as UTF-8 bytes; a null text is empty."""
     return F.encode(F.coalesce(F.col(text_col), F.lit("")), "UTF-8")
