@@ -106,12 +106,15 @@ def apply_week(stored: DataFrame, weeks: str, usage: DataFrame, week: date) -> D
 
     ``weeks`` is a table folder that keeps each week's contribution apart from ``stored``, the
     table before any of them. Applying a week again, also with more usage than before, replaces
-    its contribution, so the result equals applying it once in full. Task counts add, the start
-    stays, the end and period follow, and names without new usage stay.
+    its contribution, so the result equals applying it once in full; a week corrected to no usage
+    contributes nothing. Task counts add, the start stays, the end and period follow, and names
+    without new usage stay.
     """
     wk = usage.filter((F.col("datetime") >= F.lit(week)) & (F.col("datetime") < F.lit(week + timedelta(days=7))))
-    replace_period(lifetime_table(popularity_lifetime(wk)).withColumn("week", F.lit(week)), weeks, "week")
-    contributed = wk.sparkSession.read.parquet(weeks)
+    spark = wk.sparkSession
+    contribution = lifetime_table(popularity_lifetime(wk)).withColumn("week", F.lit(week))
+    replace_period(contribution, weeks, "week", replaced=spark.range(1).select(F.lit(week).alias("week")))
+    contributed = spark.read.schema(contribution.schema).parquet(weeks)
     order = F.coalesce("week", F.lit("0001-01-01").cast("date"))
     first = [F.min_by(c, order).alias(c) for c in ("input_format_short", "format_desc", "input_project")]
     return (stored.withColumn("week", F.lit(None).cast("date")).unionByName(contributed).groupBy("datasetname")

@@ -24,6 +24,16 @@ def resource_snapshot(snapshots: DataFrame, catalog: DataFrame, storage: DataFra
     return out.select(*lead, *[c for c in out.columns if c not in lead])
 
 
+def daily_dataset_replicas(task_users: DataFrame, replicas: DataFrame, rules: DataFrame, metadata: DataFrame) -> DataFrame:
+    """For each day of ``task_users``, the replicas of the datasets used that day.
+
+    Replicas are matched to rules and metadata once, whatever the number of days.
+    """
+    used = task_users.select("datetime", F.substring_index("datasetname", ":", -1).alias("name")).distinct()
+    found = _replicas_by_day(task_users, replicas, rules, metadata)
+    return used.join(found, "name").select("datetime", *found.columns)
+
+
 def _replicas_by_day(task_users: DataFrame, replicas: DataFrame, rules: DataFrame,
                      metadata: DataFrame) -> DataFrame:
     """Replicas (matched to rules and metadata) of every dataset used, without a day."""

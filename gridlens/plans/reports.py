@@ -106,11 +106,12 @@ def running_slots_by_activity(spark: SparkSession, folder: str) -> DataFrame:
     return queues.running_slots_by_activity(s, start, end)
 
 
-def _written(df: DataFrame, period_col: str, columns: list[str], keys: list[str] | None = None) -> DataFrame:
+def _written(df: DataFrame, period_col: str, columns: list[str], keys: list[str] | None = None,
+             replaced: DataFrame | None = None) -> DataFrame:
     """Write a periodic table through the period sink and read it back."""
     from gridlens.sources.sinks import replace_period, scratch_path
     path = scratch_path(df.sparkSession, "table")
-    replace_period(df, path, period_col, keys)
+    replace_period(df, path, period_col, keys, replaced=replaced)
     back = df.sparkSession.read.schema(df.schema).parquet(path)
     return back.select(*[F.col(c).cast(df.schema[c].dataType).alias(c) for c in columns])
 
@@ -314,7 +315,8 @@ def dataset_replicas(spark: SparkSession, folder: str) -> DataFrame:
     day = last_day(t.jobs, "modificationtime")
     used = _task_users(t).filter(F.col("datetime") == F.lit(day))
     found = replicas.dataset_replicas(used, t.replicas, t.rules, t.dataset_metadata, day)
-    return _written(found, "datetime", found.columns, ["scope", "name"])
+    names = used.select("datetime", F.substring_index("datasetname", ":", -1).alias("name"))
+    return _written(found, "datetime", found.columns, ["name"], replaced=names)
 
 
 def idle_storage_by_endpoint(spark: SparkSession, folder: str) -> DataFrame:

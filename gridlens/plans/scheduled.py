@@ -7,14 +7,14 @@ days in one job per report; loading days singly, together or again gives the sam
 from __future__ import annotations
 
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from datetime import date, datetime, time, timedelta, timezone
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridlens.operators import catalogs, hourly, popularity, queues
+from gridlens.operators import catalogs, hourly, popularity, queues, snapshots
 from gridlens.operators.catalogs import enrich_queues
 from gridlens.plans.periods import day_bounds, hour_bounds
 from gridlens.sources.sinks import scratch_path
@@ -44,6 +44,7 @@ HOURLY: dict[str, Report] = {
     "hourly_state_residency": _residency,
     "hourly_transfers_by_nucleus": _transfers,
 }
+PLACEMENT = ("queue_daily_snapshot", "dataset_task_users", "dataset_replicas", "resource_snapshot")
 DAILY: dict[str, Report] = {
     "daily_queue_catalog_snapshot": lambda t, start, end: catalogs.queue_catalog(t.feed_documents),
     "daily_storage_snapshot": lambda t, start, end: catalogs.storage_snapshot(t.feed_documents),
@@ -72,9 +73,31 @@ def load_days(t: Tables, target: str, first: date, last: date, mode: str = "repl
         replace_hours(report(t, start, end), os.path.join(target, name), "datetime", start, end, mode == "skip")
 
 
-def stored_days(spark: SparkSession, target: str, first: date, last: date) -> DataFrame:
+def load_placement_days(t: Tables, target: str, first: date, last: date) -> None:
+    """Load the days ``first`` to ``last`` of the tables that queue and replica ranking read.
+
+    Each day is replaced as a whole, so queues, datasets and replicas that are gone from it
+    disappear, and other days stay untouched. The resource snapshot joins what the first table
+    then holds, so the job log is read once.
+    """
+    start, end = (datetime.combine(d, time.min, timezone.utc) for d in (first, last + timedelta(days=1)))
+    days = F.col("datetime").between(F.lit(first), F.lit(last))
+
+    def load(name: str, rows: DataFrame) -> DataFrame:
+        path = os.path.join(target, name)
+        replace_hours(rows, path, "datetime", start, end)
+        return t.spark.read.schema(rows.schema).parquet(path).filter(days)
+
+    queue_days = load("queue_daily_snapshot", queues.queue_daily_snapshot(t.job_status_log, start, end))
+    users = load("dataset_task_users", popularity.dataset_task_users(t.jobs, first, last + timedelta(days=1)))
+    load("dataset_replicas", snapshots.daily_dataset_replicas(users, t.replicas, t.rules, t.dataset_metadata))
+    catalog, storage = (rows.filter(days) for rows in (catalogs.queue_catalog(t.feed_documents),
+                                                       catalogs.storage_snapshot(t.feed_documents)))
+    load("resource_snapshot", snapshots.resource_snapshot(queue_days, catalog, storage))
+
+
+def stored_days(spark: SparkSession, target: str, first: date, last: date, names: Iterable[str] = (*HOURLY, *DAILY)) -> DataFrame:
     """Rows that each report's table holds for each day: (report, day, n_rows)."""
-    names = [*HOURLY, *DAILY]
     days = spark.range(1).select(F.explode(F.sequence(F.lit(first), F.lit(last))).alias("day"))
     slots = days.select(F.explode(F.array(*map(F.lit, names))).alias("report"), "day")
     counts = reduce(DataFrame.unionByName, [
@@ -91,3 +114,13 @@ def scheduled_load(spark: SparkSession, folder: str) -> DataFrame:
     target = scratch_path(spark, "scheduled")
     load_days(t, target, first, last)
     return stored_days(spark, target, first, last)
+
+
+def placement_tables_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Load every day of the job log into new tables for ranking, and list what each day holds."""
+    t = Tables(spark, folder)
+    start, end = day_bounds(t.job_status_log, "modificationtime")
+    first, last = start.date(), (end - timedelta(days=1)).date()
+    target = scratch_path(spark, "placement")
+    load_placement_days(t, target, first, last)
+    return stored_days(spark, target, first, last, PLACEMENT)

@@ -74,31 +74,43 @@ def append_table(df: DataFrame, path: str, fmt: str = "parquet",
     w.save(path)
 
 
-def replace_period(df: DataFrame, path: str, period_col: str,
-                   keys: Iterable[str] | None = None, skip_stored: bool = False) -> None:
-    """Write ``df`` partitioned by ``period_col``, replacing the periods it holds.
+def empty_periods(periods: DataFrame, columns: DataFrame, path: str, period_col: str) -> None:
+    """Take all rows of some stored periods out of a table partitioned by ``period_col``.
+
+    A dynamic overwrite leaves partitions alone that it has no rows for, so each is overwritten on
+    its own with no rows. ``columns`` gives the table's columns.
+    """
+    nothing = columns.drop(period_col).limit(0)
+    for row in periods.select(period_col).distinct().collect():
+        nothing.write.mode("overwrite").parquet(os.path.join(path, f"{period_col}={row[period_col]}"))
 
-    With ``skip_stored``, periods that the table already holds stay as they are and only
-    the others are written.
 
-    Dynamic partition overwrite replaces only the partitions present in ``df``; other
-    periods stay. With ``keys``, only rows of those keys are replaced inside each
-    period: the period's other stored rows are kept (``left_anti``), staged together
-    with the new rows, then written over the period.
+def replace_period(df: DataFrame, path: str, period_col: str, keys: Iterable[str] | None = None,
+                   skip_stored: bool = False, replaced: DataFrame | None = None) -> None:
+    """Write ``df`` partitioned by ``period_col``, replacing the periods it holds.
+
+    With ``keys``, only rows of those keys are replaced inside each period; its other stored rows
+    are kept. ``replaced`` names the periods (and keys) that this write covers, so that those
+    without rows in ``df`` lose their stored ones; without it, they are those found in ``df``.
+    With ``skip_stored``, periods that the table already holds stay as they are and only the
+    others are written.
     """
     spark = df.sparkSession
     if skip_stored and table_exists(spark, path):
         df = df.join(spark.read.parquet(path).select(period_col).distinct(), period_col, "left_anti")
         (df.write.mode("append").partitionBy(period_col).parquet(path))
         return
-    if keys is not None and table_exists(spark, path):
-        keys = list(keys)
-        periods = df.select(period_col).distinct()
-        stored = spark.read.parquet(path).join(periods, period_col, "left_semi")
-        kept = stored.join(df.select(period_col, *keys).distinct(), [period_col, *keys], "left_anti")
+    if (keys is not None or replaced is not None) and table_exists(spark, path):
+        by = [period_col, *(keys or ())]
+        covered = (df if replaced is None else replaced).select(*by).distinct().toDF(*[f"_{c}" for c in by])
+        same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in by]
+        stored = spark.read.parquet(path)
+        touched = stored.join(covered.select(f"_{period_col}").distinct(), same[0], "left_semi")
+        kept = touched.join(covered, same, "left_anti")
         staged = scratch_path(spark, "stage")
         df.unionByName(kept.select(*df.columns)).write.mode("overwrite").parquet(staged)
-        df = spark.read.parquet(staged)
+        df = spark.read.schema(df.schema).parquet(staged)
+        empty_periods(touched.select(period_col).distinct().join(df.select(period_col), period_col, "left_anti"), df, path, period_col)
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(period_col).parquet(path))
 

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from gridlens.sources.landing import validate_job_log
-from gridlens.sources.sinks import scratch_path
+from gridlens.sources.sinks import empty_periods, scratch_path
 
 Report = Callable[[datetime, datetime], DataFrame]
 LogReport = Callable[[DataFrame, datetime, datetime], DataFrame]
@@ -63,8 +63,7 @@ def replace_hours(df: DataFrame, path: str, time_col: str, start: datetime, end:
         new.unionByName(kept.select(*new.columns)).write.mode("overwrite").parquet(staged)
         new = spark.read.parquet(staged)
         touched = stored.filter((F.col("day") >= F.lit(first)) & (F.col("day") <= F.lit(last))).select("day").distinct()
-        for row in touched.join(new.select("day"), "day", "left_anti").collect():
-            new.drop("day").limit(0).write.mode("overwrite").parquet(os.path.join(path, f"day={row['day']}"))
+        empty_periods(touched.join(new.select("day"), "day", "left_anti"), new, path, "day")
     (new.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("day").parquet(path))
 

@@ -41,6 +41,17 @@ def test_an_emptied_day_leaves_no_rows(spark):
     assert sorted(r.id for r in spark.read.parquet(path).collect()) == list(range(30, 48))
 
 
+def test_periods_and_keys_without_new_rows_lose_their_stored_ones(spark):
+    path = scratch_path(spark, "periods")
+    rows = lambda *r: spark.createDataFrame([(date(2026, 1, d), k, v) for d, k, v in r], "day date, key string, v int")
+    stored = lambda: sorted((r.day.day, r.key or "", r.v) for r in spark.read.parquet(path).collect())
+    replace_period(rows((1, "a", 1), (1, "b", 1), (2, "a", 1), (2, None, 1), (3, "a", 1)), path, "day")
+    replace_period(rows((1, "b", 2)), path, "day", ["key"], replaced=rows((1, "a", 0), (1, "b", 0), (2, None, 0)))
+    assert stored() == [(1, "b", 2), (2, "a", 1), (3, "a", 1)]
+    replace_period(rows(), path, "day", replaced=rows((2, "a", 0), (9, "a", 0)))
+    assert stored() == [(1, "b", 2), (3, "a", 1)]
+
+
 def usage(spark, *rows):
     text = ", ".join(f"{c} string" for c in ("input_format_short", "input_format_desc", "input_project", "prod_step", "process_desc",
                                              "n_dataset", "tid", "process_tags"))
@@ -58,6 +69,14 @@ def test_a_grown_week_replaces_its_contribution(spark):
     assert again == {"x": (3, 1, 9, 8), "y": (1, 6, 6, 0)}
 
 
+def test_a_week_corrected_to_no_usage_contributes_nothing(spark):
+    before, monday, weeks = usage(spark, (1, 1, "x", "p")), date(2026, 1, 5), scratch_path(spark, "weeks")
+    stored = lifetime_table(popularity_lifetime(before))
+    assert apply_week(stored, weeks, usage(spark, (6, 2, "y", "p")), monday).count() == 2
+    assert [r.datasetname for r in apply_week(stored, weeks, before, monday).collect()] == ["x"]
+    assert apply_week(stored, scratch_path(spark, "weeks"), before, monday).count() == 1
+
+
 def test_a_narrow_cohort_gets_every_week(spark):
     grid = weekly_usage_grid(usage(spark, (5, 1, "x", "p"), (13, 2, "y", "q"), (20, 3, "x", "p")), project="q")
     assert sorted((r.week.day, r.n_tasks) for r in grid.collect()) == [(5, 0), (12, 1), (19, 0)]
