@@ -40,10 +40,11 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     Documents without words are in no group and stay. Ids may repeat; missing ones come last. An
     empty table stays empty.
     """
-    number = F.coalesce(F.lpad(F.col("doc_id").cast("string"), 19, "0"), F.lit("none"))
-    keyed = each_row_once(docs, "doc_id", "text").withColumn("_row", F.concat(number, F.hex(row_key("doc_id", "text"))))
-    found = ngram_join.similar_documents(keyed, "_row")
-    copies = found.filter("doc_id <> component_id").select(F.col("doc_id").alias("_row"))
+    keyed = each_row_once(docs, "doc_id", "text").withColumn("_row", row_key("doc_id", "text"))
+    found = ngram_join.similar_documents(keyed, "_row").filter("n_shingles > 0").select(F.col("doc_id").alias("_row"), "component_id")
+    members = staged(found.join(keyed.select("_row", "doc_id"), "_row"), "members")
+    first = members.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row")).alias("first"))
+    copies = members.join(first, "component_id").filter("_row <> first._row").select("_row")
     return keyed.join(copies, "_row", "left_anti").select(docs.columns)
 
 
