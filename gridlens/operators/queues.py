@@ -401,3 +401,34 @@ def open_jobs_daily(log: DataFrame, last: date) -> DataFrame:
                     F.col("row.modificationtime").alias("since"), "first_seen",
                     seconds(F.col("row.modificationtime"), day_end).alias("state_seconds"),
                     seconds(F.col("first_seen"), day_end).alias("open_seconds")))
+
+
+def queue_peak_usage(log: DataFrame, jobs: DataFrame, end: date) -> DataFrame:
+    """Per queue and day: distinct running jobs, the most at one moment and when, cores, and the mean.
+
+    A job runs from each running row to its next row, or to the day ``end`` if none follows. Starts
+    and stops are added up per second first, so a day of a queue is at most 86,400 rows in a window.
+    """
+    t = F.col("modificationtime")
+    until = F.coalesce("next_time", F.lit(end).cast("timestamp"))
+    cores = consolidate_jobs(jobs, ids=log.filter("jobstatus = 'running'"), columns=("actualcorecount",)).select("pandaid", "actualcorecount")
+    day_start, day_end = F.col("day").cast("timestamp"), F.date_add("day", 1).cast("timestamp")
+    spans = (status_intervals(log).filter(F.col("jobstatus") == "running").withColumn("until", until).filter(F.col("until") > t)
+             .select("pandaid", "computingsite", t.alias("since"), "until",
+                     F.explode(F.sequence(F.to_date(t), F.to_date(F.col("until") - F.expr("INTERVAL 1 MICROSECOND")))).alias("day"))
+             .join(cores, "pandaid", "left")
+             .select("pandaid", "computingsite", "day", F.unix_seconds(F.greatest("since", day_start)).alias("low"),
+                     F.unix_seconds(F.least("until", day_end)).alias("high"), F.coalesce("actualcorecount", F.lit(0)).alias("slots")))
+    keys = ["computingsite", "day"]
+    total = (spans.groupBy(*keys, "pandaid").agg(F.sum(F.col("high") - F.col("low")).alias("ran"))
+             .groupBy(*keys).agg(F.count("*").alias("jobs"), F.sum("ran").alias("ran")))
+    changes = (spans.select(*keys, F.inline(F.array(
+        F.struct(F.col("low").alias("at"), F.lit(1).alias("job"), F.col("slots").alias("cores")),
+        F.struct(F.col("high").alias("at"), F.lit(-1).alias("job"), (-F.col("slots")).alias("cores")))))
+        .groupBy(*keys, "at").agg(F.sum("job").alias("job"), F.sum("cores").alias("cores")))
+    so_far = Window.partitionBy(*keys).orderBy("at").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    peaks = (changes.select(*keys, "at", F.sum("job").over(so_far).alias("running"), F.sum("cores").over(so_far).alias("cores"))
+             .groupBy(*keys).agg(F.max("running").alias("peak_jobs"), F.max_by("at", F.struct("running", -F.col("at"))).alias("at"),
+                                 F.max("cores").alias("peak_slots")))
+    return peaks.join(total, keys).select(*keys, "jobs", "peak_jobs", F.timestamp_seconds("at").alias("peak_time"), "peak_slots",
+                                          ratio("ran", F.lit(86_400)).alias("mean_jobs"))

@@ -1,8 +1,7 @@
 """Periods of the data, and staging of intermediate results.
 
 The ready-made reports cover the whole span of their input; these helpers find that
-span with one small aggregate (a single row reaches the driver) and stage results that
-later steps read several times.
+span with one small aggregate (a single row reaches the driver).
 """
 
 from __future__ import annotations
@@ -12,7 +11,6 @@ from datetime import date, datetime, time, timedelta, timezone
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridlens.sources.sinks import scratch_path
 
 
 def hour_bounds(df: DataFrame, col: str) -> tuple[datetime, datetime]:
@@ -38,11 +36,3 @@ def last_day(df: DataFrame, col: str) -> date | None:
 def first_day(df: DataFrame, col: str) -> date | None:
     """The UTC date of the oldest value of a time or date column."""
     return df.agg(F.to_date(F.min(col)).alias("d")).first()["d"]
-
-
-def staged(df: DataFrame) -> DataFrame:
-    """Write a result once to a fresh folder under the checkpoint directory and read it
-    back: later steps reuse it without recomputing, and its lineage is cut."""
-    path = scratch_path(df.sparkSession, "stage")
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)

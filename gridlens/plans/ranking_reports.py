@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 from gridlens.operators import catalogs, processing, ranking, snapshots, utilization
 from gridlens.operators.catalogs import enrich_queues
 from gridlens.operators.replicas import dataset_replicas
-from gridlens.plans.periods import day_bounds, hour_bounds, last_day, staged
+from gridlens.plans.periods import day_bounds, hour_bounds, last_day
 from gridlens.plans.reports import dataset_task_users
 from gridlens.plans.timing_reports import job_timings
+from gridlens.sources.sinks import staged
 from gridlens.sources.tables import Tables
 from gridlens.operators.queues import queue_daily_snapshot
 

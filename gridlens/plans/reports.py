@@ -17,7 +17,8 @@ from gridlens.operators import catalogs, forecast, popularity, queues, ranking,
 from gridlens.operators.catalogs import enrich_queues
 from gridlens.operators import jobs as jobops
 from gridlens.sources import landing, sinks
-from gridlens.plans.periods import day_bounds, first_day, hour_bounds, last_day, staged
+from gridlens.plans.periods import day_bounds, first_day, hour_bounds, last_day
+from gridlens.sources.sinks import staged
 from gridlens.sources.tables import Tables
 from gridlens.streaming.refresh import replace_hours
 

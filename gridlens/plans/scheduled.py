@@ -19,7 +19,7 @@ from gridlens.operators.catalogs import enrich_queues
 from gridlens.plans.periods import day_bounds, hour_bounds
 from gridlens.sources.sinks import scratch_path
 from gridlens.sources.tables import Tables
-from gridlens.streaming.refresh import replace_hours
+from gridlens.streaming.refresh import LogReport, replace_hours, stream_refresh_reports
 
 Report = Callable[[Tables, datetime, datetime], DataFrame]
 
@@ -106,6 +106,23 @@ def stored_days(spark: SparkSession, target: str, first: date, last: date, names
     return slots.join(counts, ["report", "day"], "left").select("report", "day", F.coalesce("n", F.lit(0)).alias("n_rows"))
 
 
+def refresh_states(stream: DataFrame, t: Tables, landed: str, checkpoint: str, residency: str, transfers: str) -> None:
+    """Keep the stored hourly state residency and transfers current from a job-log stream.
+
+    ``t`` supplies jobs and catalogue documents; every hour up to the newest row is stored.
+    """
+    def over_log(report: Report) -> LogReport:
+        def run(log: DataFrame, start: datetime, end: datetime) -> DataFrame:
+            tables = Tables(t.spark, t.folder)
+            tables.job_status_log, tables.jobs, tables.feed_documents = log, t.jobs, t.feed_documents
+            return report(tables, start, end)
+        return run
+
+    reports = {residency: over_log(HOURLY["hourly_state_residency"]),
+               transfers: over_log(HOURLY["hourly_transfers_by_nucleus"])}
+    stream_refresh_reports(stream, landed, checkpoint, reports, open_hour=True)
+
+
 def scheduled_load(spark: SparkSession, folder: str) -> DataFrame:
     """Load every day of the job log into new tables and list what each day holds."""
     t = Tables(spark, folder)

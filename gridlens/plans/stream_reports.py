@@ -74,31 +74,14 @@ STATE_COLUMNS = (
     "site", "cloud", "tier_level", "status", "state", "cric_resource_type", "region", "architecture", "instruction", "processor_type")
 
 
-def refresh_states(stream: DataFrame, t: Tables, landed: str, checkpoint: str, residency: str, transfers: str) -> None:
-    """Keep the stored hourly state residency and transfers current from a job-log stream.
-
-    ``t`` supplies jobs and catalogue documents; every hour up to the newest row is stored.
-    """
-    def over_log(report: scheduled.Report) -> refresh.LogReport:
-        def run(log: DataFrame, start, end) -> DataFrame:
-            tables = Tables(t.spark, t.folder)
-            tables.job_status_log, tables.jobs, tables.feed_documents = log, t.jobs, t.feed_documents
-            return report(tables, start, end)
-        return run
-
-    reports = {residency: over_log(scheduled.HOURLY["hourly_state_residency"]),
-               transfers: over_log(scheduled.HOURLY["hourly_transfers_by_nucleus"])}
-    refresh.stream_refresh_reports(stream, landed, checkpoint, reports, open_hour=True)
-
-
 def stream_refresh_states(spark: SparkSession, folder: str) -> DataFrame:
     """Read the log as a stream into stored hourly residency and transfer tables; returns the
     residency table."""
     t = Tables(spark, folder)
     residency = sinks.scratch_path(spark, "residency")
-    refresh_states(status_stream.read_log_stream(spark, folder, LOG_GLOB, max_files=1), t,
-                   sinks.scratch_path(spark, "landed_log"), sinks.scratch_path(spark, "states_checkpoint"),
-                   residency, sinks.scratch_path(spark, "transfers"))
+    scheduled.refresh_states(status_stream.read_log_stream(spark, folder, LOG_GLOB, max_files=1), t,
+                             sinks.scratch_path(spark, "landed_log"), sinks.scratch_path(spark, "states_checkpoint"),
+                             residency, sinks.scratch_path(spark, "transfers"))
     renamed = {"computingsite": "queue", "avg_running_cpu": "cpuconsumptiontime", "arch": "architecture",
                "instr": "instruction", "type": "processor_type"}
     return spark.read.parquet(residency).withColumnsRenamed(renamed).select(*STATE_COLUMNS)

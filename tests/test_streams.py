@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from conftest import data_dir
 from gridlens.operators import catalogs, queues
 from gridlens.operators.catalogs import enrich_queues
-from gridlens.plans import queue_reports, reports, stream_reports
+from gridlens.plans import queue_reports, reports, scheduled
 from gridlens.plans.sql import reference_sql
 from gridlens.sources.tables import Tables
 from gridlens.streaming import refresh, status_stream
@@ -115,7 +115,7 @@ def test_stored_states_survive_a_stop_before_they_are_written(spark, tmp_path, m
 
     def run(batch: int) -> None:
         stream = status_stream.read_log_stream(spark, landing, "log-*.parquet", max_files=1)
-        stream_reports.refresh_states(stream, t, landed, ckpt, *tables)
+        scheduled.refresh_states(stream, t, landed, ckpt, *tables)
 
     for i in range(4):
         piece = pa.Table.from_pandas(frame[part == i], schema=log.schema, preserve_index=False)
