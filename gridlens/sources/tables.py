@@ -96,9 +96,9 @@ def read_table(spark: SparkSession, path: str, name: str | None = None,
                end: datetime | None = None) -> DataFrame:
     """Read a Parquet table with its declared schema, optionally for [start, end).
 
-    The time filter is a plain predicate on the scan, so it is pushed to the
-    Parquet reader (row-group statistics) and prunes ``day=`` partitions when the
-    table is partitioned by day.
+    The time filter is a plain predicate on the scan, so it is pushed to the Parquet reader
+    (row-group statistics). If the table is partitioned by the UTC ``day`` of ``time_col``, only
+    the days of the range are read; the partition column is not returned.
     """
     reader = spark.read
     if name in SCHEMAS:
@@ -109,6 +109,11 @@ def read_table(spark: SparkSession, path: str, name: str | None = None,
             df = df.filter(F.col(time_col) >= F.lit(start))
         if end is not None:
             df = df.filter(F.col(time_col) < F.lit(end))
+        if name in SCHEMAS and "day" in df.columns:
+            for bound, within in ((start, F.col("day").__ge__), (end, F.col("day").__le__)):
+                if bound is not None:
+                    df = df.filter(within(F.to_date(F.lit(bound))))
+            df = df.drop("day")
     return df
 
 
