@@ -252,7 +252,8 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         lambda other: F.xxhash64("leader", F.least("part", other), F.greatest("part", other)))).alias("block"))
 
     needed = blocks.groupBy("key").agg(F.collect_list("block").alias("blocks")).join(classes, "key").select("key", "row", "blocks")
-    links = (texts.select("row", "body").join(needed, "row").select("key", "body", "blocks")
+    # merged at every size: what is needed outgrows a broadcast long before the texts do
+    links = (texts.select("row", "body").join(needed.hint("merge"), "row").select("key", "body", "blocks")
              .mapInArrow(block_members(n), "block long, key long, grams binary")
              .repartition("block").sortWithinPartitions("block").mapInArrow(multiply(percent), "a long, b long"))
     named = classes.select(F.col("key"), F.col("first"))
