@@ -37,7 +37,9 @@ def _running_rows(log: DataFrame, jobs: DataFrame, states) -> DataFrame:
 
 def _processed_jobs(jobs: DataFrame, start: datetime, end: datetime) -> DataFrame:
     t = F.col("modificationtime")
-    return (consolidate_jobs(jobs, stores=("archive",))
+    return (consolidate_jobs(jobs, stores=("archive",), columns=(
+                "jeditaskid", "jobstatus", "prodsourcelabel", "proddblock", "modificationtime", "computingsite", "cloud", "gshare",
+                "produsername", "inputfiletype", "inputfileproject", "creationtime", "starttime", "endtime"))
             .filter((F.col("jobstatus") == "finished") & (F.col("prodsourcelabel") == "user")
                     & is_phys("proddblock") & is_clean("proddblock") & (t >= F.lit(start)) & (t < F.lit(end))))
 

@@ -61,12 +61,14 @@ def job_timings(jobs: DataFrame, log: DataFrame, files: DataFrame, attempts: Dat
     resource counters.
     """
     t = F.col("modificationtime")
-    j = (consolidate_jobs(jobs)
+    lib = (files.filter(F.col("dataset").contains(".lib."))
+           .groupBy("pandaid").agg(F.max("fsize").alias("lib_size")))
+    j = (consolidate_jobs(jobs, ids=lib, columns=(
+            "jeditaskid", "jobstatus", "prodsourcelabel", "gshare", "produsername", "processingtype", "proddblock", "resource_type",
+            "cpuconsumptionunit", "specialhandling", "creationtime", "starttime", "endtime", "modificationtime", *SOFTWARE, *COUNTERS))
          .filter((F.col("jobstatus") == "finished") & (F.col("prodsourcelabel") == "user")
                  & (F.col("gshare") == "User Analysis") & is_human("produsername", "processingtype")
                  & is_phys("proddblock") & is_clean("proddblock") & (t >= F.lit(start)) & (t < F.lit(end))))
-    lib = (files.filter(F.col("dataset").contains(".lib."))
-           .groupBy("pandaid").agg(F.max("fsize").alias("lib_size")))
     a = attempts.filter(F.col("endstatus").isin(*TASK_END)).select(
         "jeditaskid", "attemptnr", F.col("starttime").alias("attempt_start"),
         F.col("endtime").alias("attempt_end"), F.col("endstatus").alias("attempt_status"))

@@ -65,9 +65,15 @@ def hour_rows(log: DataFrame, start: datetime, end: datetime,
                         .otherwise(seconds(t, F.coalesce("next_in_hour", hour_end)))))
 
 
-def _job_volumes(jobs: DataFrame, files: DataFrame | None, phys: bool) -> DataFrame:
-    """User jobs with their input volume (the files' bytes when the job's own is 0)."""
-    j = consolidate_jobs(jobs, columns=("prodsourcelabel", "proddblock", "creationtime", "starttime",
+def _changed(log: DataFrame, start: datetime, end: datetime) -> DataFrame:
+    """Log rows of [start, end): the jobs that a report of those hours looks up."""
+    t = F.col("modificationtime")
+    return log.filter((t >= F.lit(start)) & (t < F.lit(end)))
+
+
+def _job_volumes(jobs: DataFrame, files: DataFrame | None, phys: bool, ids: DataFrame) -> DataFrame:
+    """User jobs among ``ids`` with their input volume (the files' bytes when the job's own is 0)."""
+    j = consolidate_jobs(jobs, ids=ids, columns=("prodsourcelabel", "proddblock", "creationtime", "starttime",
                                        "modificationtime")).filter(F.col("prodsourcelabel") == "user")
     if phys:
         j = j.filter(is_phys("proddblock"))
@@ -120,7 +126,7 @@ def queue_volume_metrics(log: DataFrame, jobs: DataFrame, files: DataFrame | Non
     whole executing total. A zero divisor gives NULL; ratios are half up to 4 decimals.
     """
     per_job = _per_job_states(hour_rows(log, start, end), VOLUME_STATES)
-    df = per_job.join(_job_volumes(jobs, files, phys=True), "pandaid")
+    df = per_job.join(_job_volumes(jobs, files, True, _changed(log, start, end)), "pandaid")
     groups = {"queued": WAIT5, "executing": EXECUTING, "completed": JOB_END}
     out = df.groupBy("hour", "computingsite").agg(*_state_counts(VOLUME_STATES), *_group_counts(groups))
     cols = [c for c in out.columns]
@@ -144,7 +150,7 @@ def queue_start_delay_metrics(log: DataFrame, jobs: DataFrame, files: DataFrame
     means, an absent state counting 0. ``phys`` keeps physics datasets only.
     """
     per_job = _per_job_states(hour_rows(log, start, end), VOLUME_STATES)
-    jv = _job_volumes(jobs, files, phys=phys).withColumn(
+    jv = _job_volumes(jobs, files, phys, _changed(log, start, end)).withColumn(
         "delay", seconds("creationtime", F.coalesce("starttime", "job_modificationtime")))
     df = per_job.join(jv, "pandaid")
     aggs = _state_counts(VOLUME_STATES)
@@ -186,7 +192,7 @@ def queue_dwell_metrics(log: DataFrame, jobs: DataFrame, files: DataFrame | None
     """
     states = WAIT6 + EXECUTING + JOB_END
     per_job = _per_job_states(hour_rows(log, start, end), states)
-    df = per_job.join(_job_volumes(jobs, files, phys=False), "pandaid")
+    df = per_job.join(_job_volumes(jobs, files, False, _changed(log, start, end)), "pandaid")
     groups = {"queued": WAIT6, "executing": EXECUTING, "completed": JOB_END}
     aggs = _state_counts(states) + _group_counts(groups)
     aggs += [F.count(F.lit(1)).alias("jobs"), _sum0(F.col("volume")).alias("input_volume"),
@@ -228,7 +234,7 @@ def queue_phase_metrics(log: DataFrame, jobs: DataFrame, start: datetime, end: d
         F.max(F.when(s == "finished", 1).otherwise(0)).alias("fin"),
         F.max(F.when(s.isin(*NOT_COMPLETED), 1).otherwise(0)).alias("fail"))
     per_job = per_job.withColumn("fail", F.when(F.col("fin") == 1, 0).otherwise(F.col("fail")))
-    df = per_job.join(_job_volumes(jobs, None, phys=False), "pandaid")
+    df = per_job.join(_job_volumes(jobs, None, False, _changed(log, start, end)), "pandaid")
     flags = {"queued": F.col("waiting_span") > 0, "executing": F.col("executing_span") > 0,
              "finished": F.col("fin") == 1, "failed": F.col("fail") == 1,
              "completed": (F.col("fin") + F.col("fail")) == 1}
