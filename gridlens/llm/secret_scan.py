@@ -33,6 +33,14 @@ RULES = (
     Rule("assign", 1, r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
     Rule("access", 1, r"AKIA[A-Z0-9]{16,}"),
     Rule("hex", 1, r"[0-9a-f]{24,}"),
+    # A private key in PEM armour, with its headers; the longest keys in use stay far below the bound.
+    Rule("key", 1, r"-----BEGIN [A-Z0-9 ]{0,30}PRIVATE KEY-----[A-Za-z0-9+/=:,.\x09-\x0D\x20-]{1,20000}?-----END [A-Z0-9 ]{0,30}PRIVATE KEY-----"),
+    # A signed JSON web token: header and claims are JSON objects in base64, so both begin with eyJ.
+    Rule("signed", 1, r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{16,}"),
+    # An address that carries a password: scheme://user:password@host.
+    Rule("login", 1, r"""[A-Za-z][A-Za-z0-9+.-]{1,20}://[^\x00-\x20/:@"'<>]{0,200}:([^\x00-\x20/:@"'<>]+)@[A-Za-z0-9\[][A-Za-z0-9.:\]-]*""", 1, 4),
+    # Tokens with an issuer's fixed prefix: code hosting, chat, payment and map services.
+    Rule("issued", 1, r"gh[oprsu]_[A-Za-z0-9]{36,}|glpat-[A-Za-z0-9_-]{20,}|xox[abprs]-[A-Za-z0-9-]{20,}|[rs]k_live_[A-Za-z0-9]{20,}|AIza[A-Za-z0-9_-]{35}"),
 )
 SPANS = "array<struct<start:int,end:int>>"
 
