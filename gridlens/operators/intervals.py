@@ -36,6 +36,21 @@ def job_order(time_col: str = "modificationtime") -> list[Column]:
             F.col("prodsourcelabel").asc_nulls_first()]
 
 
+def points_in_ranges(points: DataFrame, ranges: DataFrame, key: str, at: Column, low: Column, high: Column,
+                     width: int = 86400) -> DataFrame:
+    """Pairs of equal ``key`` whose time ``at`` lies in a range, ``low <= at <= high``.
+
+    A range gets a row for every ``width`` seconds that it reaches into, and rows are matched by key
+    and such a bucket: a key with many ranges and many points meets only those of the same time.
+    Ranges without both ends hold nothing.
+    """
+    def bucket(time: Column) -> Column:
+        return F.floor(F.unix_timestamp(time) / width)
+
+    cut = ranges.filter(low <= high).withColumn("_bucket", F.explode(F.sequence(bucket(low), bucket(high))))
+    return points.withColumn("_bucket", bucket(at)).join(cut, [key, "_bucket"]).filter((at >= low) & (at <= high)).drop("_bucket")
+
+
 def status_intervals(log: DataFrame, states: Iterable[str] | None = None,
                      keys: Iterable[str] = ("pandaid",), dedupe: bool = True) -> DataFrame:
     """Each state change with its previous and next change of the same job.

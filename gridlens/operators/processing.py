@@ -148,6 +148,9 @@ def dataset_attempt_history(tasks: DataFrame, task_datasets: DataFrame, jobs: Da
     its latest end row, status the strictly latest end state (else ``not completed``).
     A job belongs to each attempt where (its start is at or after the attempt start, or
     its creation at or after the task's first ``ready``) and it ended by the finish.
+
+    A job meets an attempt once, so jobs are counted and not told apart by id: a task with a
+    large share of all jobs is reduced to a few rows before its groups are shuffled.
     """
     names = ("PHYS", "CLEAN") if tasktype == "anal" else ("PHYS",)
     ti = task_inputs(tasks, task_datasets, tasktype, "modificationtime", start, end,
@@ -180,7 +183,7 @@ def dataset_attempt_history(tasks: DataFrame, task_datasets: DataFrame, jobs: Da
     df = jobs_on.join(att, "jeditaskid").filter(cond)
     keys = ["jeditaskid", "datasetname", "attemptnr", "computingsite", "jobstatus"]
     out = df.groupBy(*keys, "username", "gshare", "attempt_start", "attempt_finish", "attempt_status").agg(
-        F.count_distinct("pandaid").alias("jobs"),
+        F.count("pandaid").alias("jobs"),
         F.min("starttime").alias("first_start"), F.max("endtime").alias("last_end"),
         F.sum(seconds("starttime", "endtime")).cast("long").alias("wall_time"),
         F.sum("cpuconsumptiontime").cast("long").alias("cpu_time"),

@@ -12,6 +12,7 @@ from gridlens.functions.exprs import ratio, seconds
 from gridlens.functions.names import is_clean, is_daod, is_human, is_phys
 from gridlens.functions.states import TASK_END
 from gridlens.operators.jobs import consolidate_jobs
+from gridlens.operators.running import running_totals
 
 NAME_FILTERS = {"PHYS": is_phys, "DAOD": is_daod, "CLEAN": is_clean}
 
@@ -110,11 +111,8 @@ def task_tail_fraction(tasks: DataFrame, jobs: DataFrame, start: datetime, end:
     (ties by ``pandaid``, unstarted last); the tail is the jobs numbered at least
     ``4/5 * n``. Tasks spanning less than ``min_span`` seconds drop out.
 
-    Skew: a task can own a very large share of all jobs, so jobs are never windowed
-    per task. They are first reduced to one row per task and start second (count,
-    latest end); the cumulative counts run over those rows, whose number per task is
-    bounded by the task's span in seconds. Only the start second holding the tail's
-    first job is revisited job by job, to honour the ``pandaid`` tie order.
+    Skew: a task can own a very large share of all jobs, so its jobs are numbered in ranges of
+    start time that are dealt to different tasks.
     """
     num, den = tail_share
     t = tasks.filter((F.col("tasktype") == "anal") & F.col("status").isin("finished", "done")
@@ -124,32 +122,14 @@ def task_tail_fraction(tasks: DataFrame, jobs: DataFrame, start: datetime, end:
          .filter(is_phys("proddblock"))
          .select("jeditaskid", "pandaid", "starttime", "endtime")
          .join(t.select("jeditaskid"), "jeditaskid", "left_semi"))
-    per_task = j.groupBy("jeditaskid").agg(
-        F.count(F.lit(1)).alias("n"),
-        seconds(F.min("starttime"), F.max("endtime")).alias("span"))
-    per_start = j.groupBy("jeditaskid", "starttime").agg(
-        F.count(F.lit(1)).alias("cnt"), F.max("endtime").alias("max_end"))
-    w = (Window.partitionBy("jeditaskid").orderBy(F.col("starttime").asc_nulls_last())
-         .rowsBetween(Window.unboundedPreceding, -1))
-    g = (per_start.join(per_task, "jeditaskid")
-         .withColumn("before", F.coalesce(F.sum("cnt").over(w), F.lit(0)))
-         .withColumn("r0", F.ceil(F.col("n") * num / F.lit(den)).cast("long")))
-    after = (g.filter(F.col("before") >= F.col("r0"))
-             .groupBy("jeditaskid").agg(F.max("max_end").alias("after_end")))
-    boundary = g.filter((F.col("before") < F.col("r0")) & (F.col("before") + F.col("cnt") >= F.col("r0")))
-    b = boundary.select(F.col("jeditaskid").alias("b_task"), F.col("starttime").alias("b_start"),
-                        "before", "r0")
-    bjobs = j.join(b, (F.col("jeditaskid") == F.col("b_task"))
-                   & F.col("starttime").eqNullSafe(F.col("b_start")))
-    bw = Window.partitionBy("jeditaskid").orderBy("pandaid")
-    tail_in_boundary = (bjobs.withColumn("k", F.col("before") + F.row_number().over(bw))
-                        .filter(F.col("k") >= F.col("r0"))
-                        .groupBy("jeditaskid")
-                        .agg(F.max("endtime").alias("b_end"), F.first("b_start").alias("tail_start")))
-    out = (per_task.filter(F.col("span").isNotNull() & (F.col("span") >= min_span))
-           .join(tail_in_boundary, "jeditaskid").join(after, "jeditaskid", "left")
-           .withColumn("tail_span", seconds("tail_start", F.greatest("b_end", "after_end"))))
-    out = out.filter(F.col("tail_span").isNotNull())
+    per_task = (j.groupBy("jeditaskid")
+                .agg(F.count(F.lit(1)).alias("n"), seconds(F.min("starttime"), F.max("endtime")).alias("span"))
+                .filter(F.col("span") >= min_span))
+    numbered = running_totals(j.join(per_task, "jeditaskid"), ["jeditaskid"], [F.col("starttime").asc_nulls_last(), F.col("pandaid")],
+                              {"k": F.lit(1)})
+    out = (numbered.filter(F.col("k") >= F.ceil(F.col("n") * num / F.lit(den))).groupBy("jeditaskid", "n", "span")
+           .agg(seconds(F.min_by("starttime", "k"), F.max("endtime")).alias("tail_span"))
+           .filter(F.col("tail_span").isNotNull()))
     return out.select(
         "jeditaskid", F.col("span").cast("double").alias("all_jobs_duration"),
         F.col("n").alias("max_job_number"),

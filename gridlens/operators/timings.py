@@ -1,10 +1,9 @@
 """Job and task timings: where finished work spent its time.
 
 Job timings join each finished analysis job to the task attempt that contains it and
-to its own state log; task timings join the task log to attempts. Attempt tables are
-small per task (a handful of rows), so the range conditions are residual filters on
-equi-joins by ``jeditaskid`` and never fan out beyond a task's attempts. Adaptive
-execution splits the join partition of a task that owns a very large share of jobs.
+to its own state log; task timings join the task log to attempts. Attempts are matched
+by task and day, so neither a task with thousands of attempts nor one with a large share
+of all jobs meets all of its rows in one place.
 """
 
 from __future__ import annotations
@@ -19,8 +18,9 @@ from gridlens.functions.exprs import round_half_up, seconds
 from gridlens.functions.frames import left_join_null_safe
 from gridlens.functions.names import dataset_fields, is_clean, is_human, is_phys
 from gridlens.functions.states import TASK_END
-from gridlens.operators.intervals import status_intervals
+from gridlens.operators.intervals import points_in_ranges, status_intervals
 from gridlens.operators.jobs import consolidate_jobs
+from gridlens.operators.running import running_totals
 from gridlens.operators.tasks import primary_inputs, renumber_attempts
 
 # Markers of the job types in a job's special-handling list, in order of precedence.
@@ -72,8 +72,8 @@ def job_timings(jobs: DataFrame, log: DataFrame, files: DataFrame, attempts: Dat
     a = attempts.filter(F.col("endstatus").isin(*TASK_END)).select(
         "jeditaskid", "attemptnr", F.col("starttime").alias("attempt_start"),
         F.col("endtime").alias("attempt_end"), F.col("endstatus").alias("attempt_status"))
-    inside = (j.join(lib, "pandaid").join(a, "jeditaskid")
-              .filter((F.col("creationtime") >= F.col("attempt_start")) & (F.col("endtime") <= F.col("attempt_end"))))
+    inside = (points_in_ranges(j.join(lib, "pandaid"), a, "jeditaskid", F.col("creationtime"), F.col("attempt_start"), F.col("attempt_end"))
+              .filter(F.col("endtime") <= F.col("attempt_end")))
     iv = status_intervals(log.join(inside.select("pandaid"), "pandaid", "left_semi"))
     s = F.col("jobstatus")
     prof = iv.groupBy("pandaid", "computingsite").agg(
@@ -165,9 +165,8 @@ def task_timings(tasks: DataFrame, task_datasets: DataFrame, task_log: DataFrame
     rows = _task_log_seconds(task_log.join(tk.select("jeditaskid"), "jeditaskid", "left_semi"))
     a = attempts.select("jeditaskid", "attemptnr", F.col("starttime").alias("attempt_start"),
                         F.col("endtime").alias("attempt_end"), "endstatus")
-    joined = rows.drop("attemptnr").join(a, "jeditaskid").filter(
-        (t >= F.col("attempt_start"))
-        & (t <= F.col("attempt_end") + F.expr("INTERVAL 1 SECOND")))
+    joined = points_in_ranges(rows.drop("attemptnr"), a, "jeditaskid", t, F.col("attempt_start"),
+                              F.col("attempt_end") + F.expr("INTERVAL 1 SECOND"))
     per = joined.groupBy("jeditaskid", "attemptnr", "attempt_start", "attempt_end", "endstatus").agg(
         *_task_rows_profile(TASK_TIMED + STATUS_PRIORITY, TASK_ENTRIES))
     next_secs = F.coalesce(*[F.when(F.col(f"{st}_seconds") > 0, F.col(f"{st}_seconds"))
@@ -294,12 +293,8 @@ def long_task_jobs(tasks: DataFrame, jobs: DataFrame, start: datetime, end: date
     the running maximum end; rows are kept from where it reaches ``min_seconds``.
     Numeric NULLs become 0.
 
-    Skew: one task may own a large share of all jobs, so no window runs over a task's
-    jobs. Jobs are grouped by task and start second first (count, latest end, and the
-    last job of the second); the running counts, running maximum and the previous job
-    come from a window over those groups, whose number per task is bounded by its span
-    in seconds. Within one start second, a window over the few jobs that share it
-    orders them by ``pandaid``.
+    Skew: one task may own a large share of all jobs, so its jobs are dealt to tasks by ranges of
+    start time, and running counts and maxima carry over from one range to the next.
     """
     t = F.col("modificationtime")
     tk = tasks.filter((F.col("tasktype") == "anal") & F.col("status").isin("finished", "done")
@@ -313,25 +308,11 @@ def long_task_jobs(tasks: DataFrame, jobs: DataFrame, start: datetime, end: date
          .select("jeditaskid", "pandaid", "computingsite", "creationtime", "starttime", "endtime", "raterbytes")
          .withColumn("duration", seconds("starttime", "endtime"))
          .withColumn("queue_time", seconds("creationtime", "starttime")))
-    last = F.struct("pandaid", "duration", "queue_time", "raterbytes")
-    per_sec = j.groupBy("jeditaskid", "starttime").agg(
-        F.count(F.lit(1)).alias("cnt"), F.max("endtime").alias("sec_end"),
-        F.max_by(last, F.col("pandaid")).alias("sec_last"))
-    w = Window.partitionBy("jeditaskid").orderBy("starttime")
-    before = w.rowsBetween(Window.unboundedPreceding, -1)
-    per_sec = (per_sec.withColumn("n_before", F.coalesce(F.sum("cnt").over(before), F.lit(0)))
-               .withColumn("end_before", F.max("sec_end").over(before))
-               .withColumn("prev_last", F.lag("sec_last").over(w))
-               .withColumn("task_start", F.first("starttime").over(w.rowsBetween(Window.unboundedPreceding, 0))))
-    ws = Window.partitionBy("jeditaskid", "starttime").orderBy("pandaid")
-    df = (j.join(per_sec, ["jeditaskid", "starttime"])
-          .withColumn("k", F.row_number().over(ws))
-          .withColumn("run_end_in_sec", F.max("endtime").over(ws.rowsBetween(Window.unboundedPreceding, 0)))
-          .withColumn("prev_in_sec", F.lag(last).over(ws)))
-    prev = F.when(F.col("k") == 1, F.col("prev_last")).otherwise(F.col("prev_in_sec"))
-    df = (df.withColumn("prev", prev)
-          .withColumn("job_number", (F.col("n_before") + F.col("k")).cast("long"))
-          .withColumn("task_end", F.greatest(F.coalesce("end_before", "run_end_in_sec"), F.col("run_end_in_sec")))
+    long_tasks = (j.groupBy("jeditaskid").agg(F.min("starttime").alias("task_start"), F.max("endtime").alias("last_end"))
+                  .filter(seconds("task_start", "last_end") >= min_seconds).drop("last_end"))
+    df = (running_totals(j.join(long_tasks, "jeditaskid"), ["jeditaskid"], [F.col("starttime"), F.col("pandaid")],
+                         {"job_number": F.lit(1)}, maxima={"task_end": F.col("endtime")},
+                         previous={"prev": F.struct("duration", "queue_time", "raterbytes")})
           .withColumn("task_span", seconds("task_start", "task_end"))
           .filter(F.col("task_span") >= min_seconds))
     out = df.select(

@@ -5,7 +5,7 @@ from __future__ import annotations
 import itertools
 import random
 from collections import defaultdict
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from decimal import Decimal
 
 import pytest
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from conftest import data_dir
 from gridlens.operators import catalogs, history, lineage, placement
+from gridlens.operators.intervals import points_in_ranges
 from gridlens.operators.running import running_totals
 from gridlens.sources.sinks import scratch_path
 from gridlens.sources.tables import SCHEMAS, Tables
@@ -83,6 +84,33 @@ def test_running_totals_of_a_large_group_are_spread(spark):
     assert got == want
 
 
+def test_running_maxima_and_previous_rows_cross_ranges(spark):
+    rng = random.Random(2)
+    rows = [(k, i, rng.choice([None, *range(50)])) for k, n in (("hot", 3000), ("few", 3), ("one", 1)) for i in range(n)]
+    frame = spark.createDataFrame(rng.sample(rows, len(rows)), "k string, at int, v long")
+    found = running_totals(frame, ["k"], [F.col("at")], {"nth": F.lit(1)}, {"top": F.col("v")}, {"before": F.col("v")})
+    want, last, top, nth = {}, {}, {}, defaultdict(int)
+    for k, at, v in rows:
+        nth[k] += 1
+        top[k] = max((x for x in (top.get(k), v) if x is not None), default=None)
+        want[k, at] = (nth[k], top[k], last.get(k))
+        last[k] = v
+    assert {(r.k, r["at"]): (r.nth, r.top, r.before) for r in found.collect()} == want
+
+
+def test_points_meet_only_ranges_of_their_time(spark):
+    rng = random.Random(3)
+    day = datetime(2026, 1, 1)
+    time = lambda: day + timedelta(seconds=rng.randrange(0, 6 * 86400, 3600))
+    ranges = [(rng.choice("ab"), i, time(), rng.choice([None, time(), time()])) for i in range(120)]
+    points = [(rng.choice("abc"), i, rng.choice([None, time(), time(), time()])) for i in range(200)]
+    found = points_in_ranges(spark.createDataFrame(points, "k string, p int, at timestamp"),
+                             spark.createDataFrame(ranges, "k string, r int, low timestamp, high timestamp"),
+                             "k", F.col("at"), F.col("low"), F.col("high"))
+    want = [(p, r) for k, p, at in points for key, r, low, high in ranges if k == key and at and high and low <= at <= high]
+    assert sorted((x.p, x.r) for x in found.collect()) == sorted(want)
+
+
 def test_catalogue_history_folds_day_by_day(spark):
     catalog = catalogs.queue_catalog(Tables(spark, data_dir("sf0.001")).feed_documents)
     path = scratch_path(spark, "catalog")
