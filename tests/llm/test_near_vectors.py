@@ -22,7 +22,7 @@ def brute(rows, cosine):
     return {i: (len(links[i]), group[i], group[i] == i) for i in links}
 
 
-@pytest.mark.parametrize("part, pivots, size", [(1024, 8, 4), (7, 3, 4), (16, 1, 12)])
+@pytest.mark.parametrize("part, pivots, size", [(1024, 8, 4), (7, 60, 4), (16, 30, 12), (16, 1, 12)])
 def test_equals_all_pairs(spark, monkeypatch, part, pivots, size):
     monkeypatch.setattr(near_vectors, "PART", part)
     rng, rows = np.random.default_rng(3), []
