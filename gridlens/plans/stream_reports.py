@@ -1,7 +1,8 @@
 """Ready-to-run backfill and streaming jobs over a folder of input tables.
 
-The job log is read as a stream from its folder (the ``job_status_log`` files, in the
-order they were stored); outputs, checkpoints and the landed log go to fresh folders
+The job log is read as a stream (``job_status_log``, one file or a folder of files, in the
+order they were stored). All files that have arrived form one batch, so days that many of them
+touch are recomputed once. Outputs, checkpoints and the landed log go to fresh folders
 under the session's checkpoint directory, and each job returns its output table as
 read back.
 """
@@ -79,7 +80,7 @@ def stream_refresh_states(spark: SparkSession, folder: str) -> DataFrame:
     residency table."""
     t = Tables(spark, folder)
     residency = sinks.scratch_path(spark, "residency")
-    scheduled.refresh_states(status_stream.read_log_stream(spark, folder, LOG_GLOB, max_files=1), t,
+    scheduled.refresh_states(status_stream.read_log_stream(spark, folder, LOG_GLOB), t,
                              sinks.scratch_path(spark, "landed_log"), sinks.scratch_path(spark, "states_checkpoint"),
                              residency, sinks.scratch_path(spark, "transfers"))
     renamed = {"computingsite": "queue", "avg_running_cpu": "cpuconsumptiontime", "arch": "architecture",

@@ -10,6 +10,8 @@ neither loses nor double counts rows.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,11 +24,14 @@ GROUPS = {"queued": WAIT4, "running": ("running",), **{s: (s,) for s in JOB_END}
 
 def read_log_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet",
                     max_files: int | None = None) -> DataFrame:
-    """The job log files of ``folder`` as a stream, in landing order."""
-    r = (spark.readStream.schema(SCHEMAS["job_status_log"]).option("pathGlobFilter", file_glob))
+    """The job log files of ``folder`` as a stream, in landing order.
+
+    ``file_glob`` names files, or tables stored as folders of files; both are read.
+    """
+    r = spark.readStream.schema(SCHEMAS["job_status_log"])
     if max_files:
         r = r.option("maxFilesPerTrigger", max_files)
-    return r.parquet(folder)
+    return r.parquet(os.path.join(folder, file_glob))
 
 
 def status_counts_stream(log: DataFrame, watermark: str = "3 days", grain: str = "1 hour") -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from conftest import data_dir
 from gridlens.operators import catalogs, queues
 from gridlens.operators.catalogs import enrich_queues
-from gridlens.plans import queue_reports, reports, scheduled
+from gridlens.plans import queue_reports, reports, scheduled, stream_reports
 from gridlens.plans.sql import reference_sql
 from gridlens.sources.tables import Tables
 from gridlens.streaming import refresh, status_stream
@@ -131,6 +131,30 @@ def test_stored_states_survive_a_stop_before_they_are_written(spark, tmp_path, m
         assert rows(spark_frame(stored)) == rows(spark_frame(whole))
 
 
+@pytest.fixture
+def log_in_parts(tmp_path):
+    """The smallest tables, with the job log stored as a folder of three files."""
+    src, folder = data_dir("sf0.001"), tmp_path / "tables"
+    parts = folder / "job_status_log.parquet"
+    parts.mkdir(parents=True)
+    for name in ("jobs", "feed_documents"):
+        os.symlink(os.path.join(src, f"{name}.parquet"), folder / f"{name}.parquet")
+    log = pq.read_table(os.path.join(src, "job_status_log.parquet"))
+    size = -(-log.num_rows // 3)
+    for i in range(3):
+        pq.write_table(log.slice(i * size, size), parts / f"part-{i}.parquet")
+    return str(folder)
+
+
+def test_states_are_read_from_a_log_stored_in_parts(spark, log_in_parts):
+    whole = queue_reports.hourly_state_residency(spark, log_in_parts)
+    stored = stream_reports.stream_refresh_states(spark, log_in_parts)
+    assert stored.count() == whole.count() > 0
+    assert stored.agg(F.sum("running_jobs")).first() == whole.agg(F.sum("running_jobs")).first()
+    counts, one_file = (rows(spark_frame(stream_reports.stream_status_counts(spark, d))) for d in (log_in_parts, data_dir("sf0.001")))
+    assert counts and counts == one_file
+
+
 def test_only_days_in_reach_of_new_rows_are_recomputed():
     day = lambda n: date(2026, 1, n)
     four = timedelta(days=4)
