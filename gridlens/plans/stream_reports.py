@@ -58,10 +58,9 @@ def backfill_queue_workload(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_refresh_workload(spark: SparkSession, folder: str) -> DataFrame:
-    """Land the log stream batch by batch and keep the hourly workload of closed hours
-    current; returns the stored table."""
+    """Land the log stream and keep the hourly workload of closed hours current; returns the stored table."""
     t = Tables(spark, folder)
-    stream = status_stream.read_log_stream(spark, folder, LOG_GLOB, max_files=1)
+    stream = status_stream.read_log_stream(spark, folder, LOG_GLOB)
     target = sinks.scratch_path(spark, "workload")
     refresh.stream_refresh(stream, sinks.scratch_path(spark, "landed_log"), target,
                            sinks.scratch_path(spark, "refresh_checkpoint"), _workload_report(t))

@@ -155,6 +155,14 @@ def test_states_are_read_from_a_log_stored_in_parts(spark, log_in_parts):
     assert counts and counts == one_file
 
 
+def test_workload_is_read_from_a_log_stored_in_parts(spark, log_in_parts):
+    newest = Tables(spark, log_in_parts).job_status_log.agg(F.date_trunc("hour", F.max("modificationtime"))).first()[0]
+    closed = reports.hourly_queue_workload(spark, log_in_parts).filter(F.col("start_time") < F.lit(newest))
+    stored = stream_reports.stream_refresh_workload(spark, log_in_parts).select(*closed.columns)
+    found = rows(spark_frame(stored))
+    assert found and found == rows(spark_frame(closed))
+
+
 def test_only_days_in_reach_of_new_rows_are_recomputed():
     day = lambda n: date(2026, 1, n)
     four = timedelta(days=4)
