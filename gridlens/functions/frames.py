@@ -1,4 +1,4 @@
-"""Attaching scalar aggregates to every row of a DataFrame."""
+"""Attaching scalar aggregates to every row of a DataFrame, null-safe joins, and clustering by size."""
 
 from __future__ import annotations
 
@@ -35,3 +35,17 @@ def left_join_null_safe(left: DataFrame, right: DataFrame, keys: list[str]) -> D
         c = F.col(k).eqNullSafe(F.col(f"_r_{k}"))
         cond = c if cond is None else cond & c
     return left.join(r, cond, "left").drop(*[f"_r_{k}" for k in keys])
+
+
+def clustered(df: DataFrame, key: str, rows_per_task: int = 250_000, sized_by: DataFrame | None = None) -> DataFrame:
+    """Rows of one ``key`` in one partition, with about ``rows_per_task`` rows in each.
+
+    Narrow rows shrink to a few bytes in a shuffle, so partitions sized by bytes can hold millions
+    of them, and each row takes hundreds of bytes in the sorts and aggregates that follow. Above a
+    million rows their number therefore decides; smaller tables are left to adaptive execution.
+    ``sized_by`` is counted instead of ``df``: a table with no fewer rows that is cheaper to read.
+    """
+    tasks = -(-(df if sized_by is None else sized_by).count() // rows_per_task)
+    if tasks <= 4:
+        return df.repartition(key)
+    return df.repartition(max(tasks, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))), key)

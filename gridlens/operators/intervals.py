@@ -20,14 +20,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridlens.functions.exprs import seconds
+from gridlens.functions.frames import clustered
 from gridlens.functions.states import JOB_END, job_phase, lifecycle_rank
 
 LOG_COLUMNS = ("pandaid", "modificationtime", "jobstatus", "computingsite", "prodsourcelabel")
 
 
-def dedupe_log(log: DataFrame, key: str = "pandaid") -> DataFrame:
-    """Drop exact repeats, clustering the rows by ``key`` for the windows that follow."""
-    return log.repartition(key).dropDuplicates()
+def dedupe_log(log: DataFrame, key: str = "pandaid", sized_by: DataFrame | None = None) -> DataFrame:
+    """Drop exact repeats, clustering the rows by ``key`` for the windows that follow.
+
+    The rows are counted first, so that a task holds a bounded number of them (see ``clustered``).
+    """
+    return clustered(log, key, sized_by=sized_by).dropDuplicates()
 
 
 def job_order(time_col: str = "modificationtime") -> list[Column]:
@@ -52,15 +56,17 @@ def points_in_ranges(points: DataFrame, ranges: DataFrame, key: str, at: Column,
 
 
 def status_intervals(log: DataFrame, states: Iterable[str] | None = None,
-                     keys: Iterable[str] = ("pandaid",), dedupe: bool = True) -> DataFrame:
+                     keys: Iterable[str] = ("pandaid",), dedupe: bool = True,
+                     sized_by: DataFrame | None = None) -> DataFrame:
     """Each state change with its previous and next change of the same job.
 
     A ``states`` filter applies before the window, so neighbours are the neighbouring
     kept rows. Adds ``prev_time``, ``next_time``, ``seconds_from_prev`` and
-    ``seconds_to_next`` (whole seconds, NULL at the ends).
+    ``seconds_to_next`` (whole seconds, NULL at the ends). ``sized_by`` is a table to count in
+    place of a ``log`` that is costly to compute.
     """
     keys = list(keys)
-    df = dedupe_log(log, keys[0]) if dedupe else log
+    df = dedupe_log(log, keys[0], sized_by) if dedupe else log
     if states is not None:
         df = df.filter(F.col("jobstatus").isin(*list(states)))
     w = Window.partitionBy(*keys).orderBy(*job_order())

@@ -29,7 +29,7 @@ DAILY_STATES = ("activated", "running", "finished", "failed")
 def _running_rows(log: DataFrame, jobs: DataFrame, states) -> DataFrame:
     """Running rows of the given jobs, with seconds from the previous and to the next
     row among ``states`` (the state filter applies before the window)."""
-    iv = status_intervals(log.join(jobs.select("pandaid"), "pandaid", "left_semi"), states=states)
+    iv = status_intervals(log.join(jobs.select("pandaid"), "pandaid", "left_semi"), states=states, sized_by=log)
     return iv.filter(F.col("jobstatus") == "running").select(
         "pandaid", F.col("computingsite").alias("log_queue"), F.col("modificationtime").alias("running_time"),
         F.col("seconds_from_prev").alias("queue_time"), F.col("seconds_to_next").alias("running_seconds"))

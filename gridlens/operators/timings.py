@@ -74,7 +74,7 @@ def job_timings(jobs: DataFrame, log: DataFrame, files: DataFrame, attempts: Dat
         F.col("endtime").alias("attempt_end"), F.col("endstatus").alias("attempt_status"))
     inside = (points_in_ranges(j.join(lib, "pandaid"), a, "jeditaskid", F.col("creationtime"), F.col("attempt_start"), F.col("attempt_end"))
               .filter(F.col("endtime") <= F.col("attempt_end")))
-    iv = status_intervals(log.join(inside.select("pandaid"), "pandaid", "left_semi"))
+    iv = status_intervals(log.join(inside.select("pandaid"), "pandaid", "left_semi"), sized_by=log)
     s = F.col("jobstatus")
     prof = iv.groupBy("pandaid", "computingsite").agg(
         *[F.min(F.when(s == st, F.col("modificationtime"))).alias(f"{st}_start") for st in ("transferring", "merging")],

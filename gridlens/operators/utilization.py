@@ -279,7 +279,7 @@ def queue_runtime_weighted(log: DataFrame, start: datetime, end: datetime, hours
     user = log.filter((F.col("prodsourcelabel") == "user") & (t < F.lit(end)))
     # only jobs with a change in some window need their history
     active = user.filter(t >= F.lit(start - timedelta(hours=hours))).select("pandaid").distinct()
-    iv = status_intervals(user.join(active, "pandaid", "left_semi")).select("pandaid", "modificationtime", "jobstatus", "computingsite",
+    iv = status_intervals(user.join(active, "pandaid", "left_semi"), sized_by=user).select("pandaid", "modificationtime", "jobstatus", "computingsite",
                                        "next_time")
     one_hour = F.expr("INTERVAL 1 HOUR")
     offsets = F.array(*[F.lit(i) for i in range(1, hours + 1)])

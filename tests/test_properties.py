@@ -13,6 +13,7 @@ from gridlens.functions.exprs import seconds
 from gridlens.functions.names import is_phys
 from gridlens.operators import timings
 from gridlens.operators.jobs import consolidate_jobs
+from gridlens.operators.intervals import dedupe_log
 from gridlens.plans import dataset_reports, queue_reports, ranking_reports, reports, stream_reports, timing_reports
 from gridlens.plans.periods import hour_bounds
 from gridlens.sources.tables import Tables
@@ -171,3 +172,9 @@ def test_placement_candidates_are_distinct(spark):
 def test_trailing_window_of_runtime_weighted_is_one_hour(spark):
     df = queue_reports.queue_runtime_weighted(spark, data_dir(SF))
     assert df.filter(F.col("tend") - F.col("tstart") != F.lit(timedelta(hours=1))).count() == 0
+
+
+def test_a_task_holds_a_bounded_number_of_log_rows(spark):
+    log = spark.range(4_000_000).select(F.floor(F.col("id") / 4).alias("pandaid"), "id")
+    sizes = dedupe_log(log).groupBy(F.spark_partition_id()).count()
+    assert sizes.agg(F.sum("count"), F.max("count") < 300_000).first() == (4_000_000, True)
