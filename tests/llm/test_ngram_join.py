@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pytest
 
 from gridlens.llm import ngram_join
@@ -56,3 +57,13 @@ def test_empty_and_repeated_rows(spark):
     assert similar_documents(docs.limit(0)).collect() == []
     got = sorted((r.doc_id or 0, r.n_shingles, r.component_id) for r in similar_documents(docs).collect())
     assert got == [(0, 1, None), (2, 2, 2), (4, 2, 2), (4, 2, 2)]
+
+
+@pytest.mark.parametrize("size", [9, 63, 1000, 1024, 20_000])
+def test_only_sets_that_could_link_send_their_ngrams(size):
+    rnd = np.random.default_rng(size)
+    base, other, longer = (rnd.integers(-2**62, 2**62, n) for n in (size, size, size * 9 // 8))
+    part = np.concatenate([base, longer[:size // 4]])  # shares 80 % with base, the least that links
+    sets = [base, other, longer, part]
+    found = ngram_join.could_link(np.array([len(s) for s in sets]), [ngram_join.sketch(s) for s in sets], 80)
+    assert found.tolist() == [True, False, False, True]
